@@ -9,7 +9,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ratewise.operators import scoring
+from ratewise.operators import breakdowns, distributions, scoring, shifts
+from ratewise.plans import breakdown_job, scoring_job
+from ratewise.session import scratch_dir
+from ratewise.sources import tuple_text
 from ratewise.sources.tables import read_table
 
 
@@ -82,3 +85,206 @@ def product_scores_smooth(spark: SparkSession, root: str) -> DataFrame:
 def scoring_model_comparison(spark: SparkSession, root: str) -> DataFrame:
     """Weighted ratings under the normal and the uniform model side by side."""
     return scoring.scoring_model_comparison(_reviews(spark, root))
+
+
+# Distributions
+
+def _product_scores(spark: SparkSession, root: str) -> DataFrame:
+    return scoring.product_scores(_reviews(spark, root))
+
+
+def rating_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Reviews per exact rating value."""
+    return distributions.rating_counts(_reviews(spark, root))
+
+
+def rating_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Count, share, total and weighted mean of the rating values."""
+    return distributions.rating_summary(_reviews(spark, root))
+
+
+def product_averages(spark: SparkSession, root: str) -> DataFrame:
+    """Every product's mean rating and count, also exported as text."""
+    out = scratch_dir(spark, "product_averages")
+    return scoring_job.product_averages_job(spark, f"{root}/raw_reviews.parquet", out)
+
+
+def half_star_distribution(spark: SparkSession, root: str) -> DataFrame:
+    """Products per displayed half-star value of their mean rating."""
+    return distributions.half_star_distribution(
+        distributions.product_averages(_reviews(spark, root)))
+
+
+def share_at_or_above(spark: SparkSession, root: str) -> DataFrame:
+    """Share of products displaying at least each half-star value."""
+    return distributions.share_at_or_above(half_star_distribution(spark, root))
+
+
+def half_star_comparison(spark: SparkSession, root: str) -> DataFrame:
+    """Half-star counts of plain and weighted product ratings."""
+    return distributions.half_star_comparison(_product_scores(spark, root))
+
+
+def score_change_histogram(spark: SparkSession, root: str) -> DataFrame:
+    """Rating change under trust weighting in 100 equal bins."""
+    return distributions.score_change_histogram(_product_scores(spark, root))
+
+
+def rating_series_histogram(spark: SparkSession, root: str) -> DataFrame:
+    """Plain and weighted ratings in 25 equal bins each."""
+    return distributions.rating_series_histogram(_product_scores(spark, root))
+
+
+def product_histogram_shares(spark: SparkSession, root: str) -> DataFrame:
+    """Each product's star histograms as shares."""
+    return distributions.product_histogram_shares(_product_scores(spark, root))
+
+
+def reviewer_histogram_shares(spark: SparkSession, root: str) -> DataFrame:
+    """Each reviewer's star histogram as shares."""
+    return distributions.reviewer_histogram_shares(
+        scoring.reviewer_histograms(_reviews(spark, root)))
+
+
+# Rating shift
+
+def score_shift(spark: SparkSession, root: str) -> DataFrame:
+    """Inflation and change of every product's rating."""
+    return shifts.score_shift(_product_scores(spark, root))
+
+
+def products_with_min_reviews(spark: SparkSession, root: str) -> DataFrame:
+    """Products with at least five valid-star reviews."""
+    return shifts.products_with_min_reviews(_product_scores(spark, root))
+
+
+def largest_rating_drops(spark: SparkSession, root: str) -> DataFrame:
+    """Products ranked by how far trust weighting lowers their rating."""
+    return shifts.largest_rating_drops(_product_scores(spark, root))
+
+
+def zero_weight_products(spark: SparkSession, root: str) -> DataFrame:
+    """Products none of whose reviewers carries trust weight."""
+    reviews = _reviews(spark, root)
+    return shifts.zero_weight_products(reviews, scoring.product_scores(reviews))
+
+
+# Scoring job
+
+def alternate_scores(spark: SparkSession, root: str) -> DataFrame:
+    """The whole scoring run, writing reviewer and product score tables."""
+    out = scratch_dir(spark, "alternate_scores")
+    return scoring_job.alternate_scores(spark, f"{root}/raw_reviews.parquet", out)
+
+
+# Breakdowns
+
+def _catalog(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "catalog")
+
+
+def explode_categories(spark: SparkSession, root: str) -> DataFrame:
+    """One row per name on each product's first category path."""
+    return breakdowns.explode_categories(_catalog(spark, root))
+
+
+def primary_category_path(spark: SparkSession, root: str) -> DataFrame:
+    """Catalog rows keeping only their first category path."""
+    return breakdowns.primary_category_path(_catalog(spark, root))
+
+
+def attach_product_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Catalog rows with their product's ratings."""
+    return breakdowns.attach_product_scores(_catalog(spark, root), _product_scores(spark, root))
+
+
+def _scores_on_disk(spark: SparkSession, root: str) -> str:
+    out = scratch_dir(spark, "scores")
+    scoring_job.alternate_scores(spark, f"{root}/raw_reviews.parquet", out)
+    return f"{out}/product_scores"
+
+
+def brand_breakdown(spark: SparkSession, root: str) -> DataFrame:
+    """Mean rating inflation per brand, written in order of support."""
+    scores = _scores_on_disk(spark, root)
+    return breakdown_job.brand_breakdown_job(spark, f"{root}/catalog.parquet", scores,
+                                             scratch_dir(spark, "brand_breakdown"))
+
+
+def category_breakdown(spark: SparkSession, root: str) -> DataFrame:
+    """Mean rating inflation per category name, written in order of support."""
+    scores = _scores_on_disk(spark, root)
+    return breakdown_job.category_breakdown_job(spark, f"{root}/catalog.parquet", scores,
+                                                scratch_dir(spark, "category_breakdown"))
+
+
+def brand_extremes(spark: SparkSession, root: str) -> DataFrame:
+    """Brands whose ratings shift least and most, among well-supported brands."""
+    groups = breakdowns.brand_shift(_catalog(spark, root), _product_scores(spark, root))
+    return breakdowns.extreme_groups(groups, "brand")
+
+
+def category_extremes(spark: SparkSession, root: str) -> DataFrame:
+    """Category names whose ratings shift least and most."""
+    groups = breakdowns.category_shift(_catalog(spark, root), _product_scores(spark, root))
+    return breakdowns.extreme_groups(groups, "category")
+
+
+# Text interchange
+
+def export_rating_counts_text(spark: SparkSession, root: str) -> DataFrame:
+    """Rating counts as tuple text lines."""
+    lines = tuple_text.rating_count_lines(distributions.rating_counts(_reviews(spark, root)))
+    tuple_text.write_lines(lines, scratch_dir(spark, "rating_counts_text"))
+    return lines
+
+
+def export_product_averages_text(spark: SparkSession, root: str) -> DataFrame:
+    """Product means and counts in the comma-separated averages layout."""
+    lines = tuple_text.product_average_lines(distributions.product_averages(_reviews(spark, root)))
+    tuple_text.write_lines(lines, scratch_dir(spark, "product_averages_text"))
+    return lines
+
+
+def export_reviewer_scores_text(spark: SparkSession, root: str) -> DataFrame:
+    """Reviewer scores with histograms as tuple text lines."""
+    lines = tuple_text.reviewer_score_lines(scoring.reviewer_scores(_reviews(spark, root)))
+    tuple_text.write_lines(lines, scratch_dir(spark, "reviewer_scores_text"))
+    return lines
+
+
+def export_product_scores_text(spark: SparkSession, root: str) -> DataFrame:
+    """Product scores with both histograms as tuple text lines."""
+    lines = tuple_text.product_score_lines(_product_scores(spark, root))
+    tuple_text.write_lines(lines, scratch_dir(spark, "product_scores_text"))
+    return lines
+
+
+def export_group_shift_text(spark: SparkSession, root: str) -> DataFrame:
+    """Brand breakdown rows as tuple text lines in order of support."""
+    groups = breakdowns.brand_shift(_catalog(spark, root), _product_scores(spark, root))
+    lines = tuple_text.group_shift_lines(groups, "brand")
+    tuple_text.write_lines(lines, scratch_dir(spark, "group_shift_text"), order_by="position")
+    return lines
+
+
+def import_product_scores_text(spark: SparkSession, root: str) -> DataFrame:
+    """Product scores read back from the scoring job's tuple text."""
+    out = scratch_dir(spark, "scores_text")
+    scoring_job.alternate_scores(spark, f"{root}/raw_reviews.parquet", out)
+    return tuple_text.read_product_score_lines(spark, f"{out}/product_scores_text")
+
+
+def import_reviewer_scores_text(spark: SparkSession, root: str) -> DataFrame:
+    """Reviewer scores read back from the scoring job's tuple text."""
+    out = scratch_dir(spark, "scores_text")
+    scoring_job.alternate_scores(spark, f"{root}/raw_reviews.parquet", out)
+    return tuple_text.read_reviewer_score_lines(spark, f"{out}/reviewer_scores_text")
+
+
+def import_group_shift_text(spark: SparkSession, root: str) -> DataFrame:
+    """Brand breakdown rows read back from the breakdown job's tuple text."""
+    scores = _scores_on_disk(spark, root)
+    out = scratch_dir(spark, "brand_breakdown")
+    breakdown_job.brand_breakdown_job(spark, f"{root}/catalog.parquet", scores, out)
+    return tuple_text.read_group_shift_lines(spark, f"{out}/brand_shift_text", "brand")

@@ -38,15 +38,18 @@ def get_session(app_name: str = "ratewise", master: str | None = None,
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    Raises when the setting is absent, since any other default would be a
-    folder on one machine.
+    When the session names none, the work folder goes below the session's
+    warehouse folder (the storage root the deployment configures for managed
+    tables) and is recorded as the session's checkpoint folder, so later jobs
+    of the same session agree on it.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder all executors share")
+        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        root = f"{warehouse}/_ratewise_work"
+        spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 
