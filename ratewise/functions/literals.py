@@ -17,6 +17,7 @@ import math
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 
 # Writing ---------------------------------------------------------------
@@ -91,7 +92,7 @@ def literal_to_json(text: str | None) -> str | None:
         return None
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def literal_json(lines: pd.Series) -> pd.Series:
     """Arrow-batched ``literal_to_json`` over a string column."""
     return pd.Series([literal_to_json(x) if isinstance(x, str) else None for x in lines],

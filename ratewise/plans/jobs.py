@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from ratewise.operators import breakdowns, distributions, scoring, shifts
 from ratewise.plans import breakdown_job, scoring_job
 from ratewise.session import scratch_dir
+from ratewise.sources import catalog as catalog_src
+from ratewise.sources import reviews as reviews_src
 from ratewise.sources import tuple_text
 from ratewise.sources.tables import read_table
 
@@ -288,3 +290,55 @@ def import_group_shift_text(spark: SparkSession, root: str) -> DataFrame:
     out = scratch_dir(spark, "brand_breakdown")
     breakdown_job.brand_breakdown_job(spark, f"{root}/catalog.parquet", scores, out)
     return tuple_text.read_group_shift_lines(spark, f"{out}/brand_shift_text", "brand")
+
+
+# Review and catalog dumps
+
+def _lines(spark: SparkSession, root: str, name: str) -> DataFrame:
+    return read_table(spark, root, name)
+
+
+def read_reviews(spark: SparkSession, root: str) -> DataFrame:
+    """Review dump lines read against the nine-field review schema."""
+    return reviews_src.read_reviews(_lines(spark, root, "review_lines"))
+
+
+def ingest_reviews(spark: SparkSession, root: str) -> DataFrame:
+    """Review dump lines loaded into the typed review table, bad lines quarantined."""
+    return reviews_src.ingest_reviews(spark, f"{root}/review_lines.parquet",
+                                      scratch_dir(spark, "ingest_reviews"))
+
+
+def split_helpful_votes(spark: SparkSession, root: str) -> DataFrame:
+    """Reviews with the vote pair split into two integer columns."""
+    return reviews_src.split_helpful_votes(_reviews(spark, root))
+
+
+def rating_counts_from_json(spark: SparkSession, root: str) -> DataFrame:
+    """Reviews per rating value straight from the dump lines."""
+    return reviews_src.rating_counts_from_json(_lines(spark, root, "review_lines"))
+
+
+def slice_reviews(spark: SparkSession, root: str) -> DataFrame:
+    """The first readable dump lines as a strict-JSON subset, written as one file."""
+    sliced = reviews_src.slice_reviews(_lines(spark, root, "review_lines"))
+    reviews_src.write_slice(sliced, scratch_dir(spark, "slice_reviews"))
+    return sliced
+
+
+def segment_reviews(spark: SparkSession, root: str) -> DataFrame:
+    """The review table split into JSON-lines files of bounded size, read back."""
+    out = scratch_dir(spark, "segment_reviews")
+    reviews_src.segment_reviews(_reviews(spark, root), out)
+    return reviews_src.read_review_dump(spark, out)
+
+
+def read_literal_records(spark: SparkSession, root: str) -> DataFrame:
+    """Catalog dump literals parsed into typed rows, bad lines kept as text."""
+    return catalog_src.read_literal_records(_lines(spark, root, "catalog_lines"))
+
+
+def ingest_catalog(spark: SparkSession, root: str) -> DataFrame:
+    """Catalog dump literals loaded into the typed catalog table."""
+    return catalog_src.ingest_catalog(spark, f"{root}/catalog_lines.parquet",
+                                      scratch_dir(spark, "ingest_catalog"))
