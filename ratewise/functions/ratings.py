@@ -81,16 +81,23 @@ def strip_space(col: Column | str) -> Column:
     return F.regexp_replace(c, r"^\s+|\s+$", "")
 
 
-def recency_order() -> list[Column]:
+def recency_order(columns: list[str] | None = None) -> list[Column]:
     """Order of a reviewer's or product's reviews, most recent first.
 
     unix_review_time descending, then reviewer_id, asin, summary and
-    review_text ascending, nulls last.
+    review_text ascending, nulls last. Rows tied on all of these are
+    interchangeable; so that reruns pick the same row, the remaining review
+    columns present in ``columns`` (name, rating, votes, date text) break
+    such ties.
     """
-    return [
+    order = [
         F.col("unix_review_time").desc_nulls_last(),
         F.col("reviewer_id").asc_nulls_last(),
         F.col("asin").asc_nulls_last(),
         F.col("summary").asc_nulls_last(),
         F.col("review_text").asc_nulls_last(),
     ]
+    for extra in ("reviewer_name", "overall", "helpful_yes", "helpful_total", "review_time"):
+        if columns is not None and extra in columns:
+            order.append(F.col(extra).asc_nulls_last())
+    return order

@@ -8,9 +8,11 @@ results do so below the shared work folder of the session.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ratewise.operators import breakdowns, distributions, scoring, shifts
-from ratewise.plans import breakdown_job, scoring_job
+from ratewise.operators import (breakdowns, distributions, lookups, quality, scoring, serving,
+                                shifts)
+from ratewise.plans import breakdown_job, publish, scoring_job
 from ratewise.session import scratch_dir
 from ratewise.sources import catalog as catalog_src
 from ratewise.sources import reviews as reviews_src
@@ -342,3 +344,137 @@ def ingest_catalog(spark: SparkSession, root: str) -> DataFrame:
     """Catalog dump literals loaded into the typed catalog table."""
     return catalog_src.ingest_catalog(spark, f"{root}/catalog_lines.parquet",
                                       scratch_dir(spark, "ingest_catalog"))
+
+
+# Serving tables and pages
+
+def _serving_inputs(spark: SparkSession, root: str):
+    reviews = _reviews(spark, root)
+    return reviews, scoring.reviewer_scores(reviews)
+
+
+def _serving_reviews(spark: SparkSession, root: str) -> DataFrame:
+    reviews, scores = _serving_inputs(spark, root)
+    return serving.serving_reviews(reviews, scores)
+
+
+def _serving_reviewers(spark: SparkSession, root: str) -> DataFrame:
+    reviews, scores = _serving_inputs(spark, root)
+    return serving.serving_reviewers(reviews, scores)
+
+
+def _serving_products(spark: SparkSession, root: str) -> DataFrame:
+    return serving.serving_products(_catalog(spark, root), _product_scores(spark, root))
+
+
+def serving_reviews(spark: SparkSession, root: str) -> DataFrame:
+    """Every review of a scored author, carrying the author's trust score."""
+    return _serving_reviews(spark, root)
+
+
+def serving_reviewers(spark: SparkSession, root: str) -> DataFrame:
+    """Every scored reviewer with display name, histogram and score."""
+    return _serving_reviewers(spark, root)
+
+
+def serving_products(spark: SparkSession, root: str) -> DataFrame:
+    """Every catalogued, reviewed product with catalog fields and both ratings."""
+    return _serving_products(spark, root)
+
+
+def serving_reviews_collapsed(spark: SparkSession, root: str) -> DataFrame:
+    """The review store keyed by product and 32-bit author score."""
+    return serving.serving_reviews_collapsed(_serving_reviews(spark, root))
+
+
+def top_reviews_per_product(spark: SparkSession, root: str) -> DataFrame:
+    """For every product, the reviews by its ten most trusted authors."""
+    return serving.top_reviews_per_product(_serving_reviews(spark, root))
+
+
+def product_profiles(spark: SparkSession, root: str) -> DataFrame:
+    """Every product page: title, both ratings and top reviews."""
+    return serving.product_profiles(_serving_products(spark, root), _serving_reviews(spark, root))
+
+
+def reviewer_profiles(spark: SparkSession, root: str) -> DataFrame:
+    """Every reviewer page: name, score, histogram and recent reviews."""
+    return serving.reviewer_profiles(_serving_reviewers(spark, root), _serving_reviews(spark, root))
+
+
+def _most_requested(spark: SparkSession, root: str, route: str, column: str) -> str:
+    """The key the request log asks for most often on ``route`` (ties: smallest key)."""
+    requests = read_table(spark, root, "lookup_requests")
+    row = (requests.where((F.col("route") == route) & F.col(column).isNotNull())
+           .groupBy(column).agg(F.count(F.lit(1)).alias("n"))
+           .orderBy(F.col("n").desc(), F.col(column)).select(column).first())
+    return row[0] if row else ""
+
+
+def top_reviews(spark: SparkSession, root: str) -> DataFrame:
+    """The most requested product's reviews by descending author trust."""
+    asin = _most_requested(spark, root, "product", "asin")
+    return serving.top_reviews(_serving_reviews(spark, root), asin)
+
+
+def reviews_by_reviewer(spark: SparkSession, root: str) -> DataFrame:
+    """The most requested reviewer's ten most recent reviews."""
+    reviewer = _most_requested(spark, root, "reviewer", "reviewer_id")
+    return serving.reviews_by_reviewer(_serving_reviews(spark, root), reviewer)
+
+
+def publish_serving_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Score the review table and publish the three serving tables."""
+    return publish.publish_from_tables(spark, _reviews(spark, root), _catalog(spark, root),
+                                       scratch_dir(spark, "store"))
+
+
+def raw_to_serving(spark: SparkSession, root: str) -> DataFrame:
+    """From raw dump lines to score tables and serving tables."""
+    return publish.raw_to_serving(spark, f"{root}/review_lines.parquet",
+                                  f"{root}/catalog_lines.parquet", scratch_dir(spark, "raw"))
+
+
+# Request log
+
+def _requests(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "lookup_requests")
+
+
+def lookup_products(spark: SparkSession, root: str) -> DataFrame:
+    """Product searches and page requests answered from the product table."""
+    return lookups.lookup_products(_requests(spark, root), _serving_products(spark, root))
+
+
+def lookup_reviewers(spark: SparkSession, root: str) -> DataFrame:
+    """Reviewer-page requests answered from the reviewer table."""
+    return lookups.lookup_reviewers(_requests(spark, root), _serving_reviewers(spark, root))
+
+
+def lookup_reviews(spark: SparkSession, root: str) -> DataFrame:
+    """Single-review requests answered from the review table."""
+    return lookups.lookup_reviews(_requests(spark, root), _serving_reviews(spark, root))
+
+
+def resolve_lookup_requests(spark: SparkSession, root: str) -> DataFrame:
+    """Whether each logged request finds its page."""
+    return lookups.resolve_lookup_requests(_requests(spark, root), _serving_products(spark, root),
+                                           _serving_reviewers(spark, root),
+                                           _serving_reviews(spark, root))
+
+
+# Data quality
+
+def review_quality_report(spark: SparkSession, root: str) -> DataFrame:
+    """Review rows failing each validity check."""
+    return quality.review_quality_report(_reviews(spark, root), _catalog(spark, root))
+
+
+def catalog_quality_report(spark: SparkSession, root: str) -> DataFrame:
+    """Catalog rows failing each check."""
+    return quality.catalog_quality_report(_catalog(spark, root))
+
+
+def repeated_reviews(spark: SparkSession, root: str) -> DataFrame:
+    """Review rows present more than once, with their number of copies."""
+    return quality.repeated_reviews(_reviews(spark, root))
