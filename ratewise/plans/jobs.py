@@ -10,11 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratewise.operators import (breakdowns, distributions, lookups, quality, scoring, serving,
-                                shifts)
+from ratewise.operators import (breakdowns, crawl, distributions, lookups, quality, scoring,
+                                serving, shifts)
 from ratewise.plans import breakdown_job, publish, scoring_job
 from ratewise.session import scratch_dir
 from ratewise.sources import catalog as catalog_src
+from ratewise.sources import pages as pages_src
 from ratewise.sources import reviews as reviews_src
 from ratewise.sources import tuple_text
 from ratewise.sources.tables import read_table
@@ -478,3 +479,59 @@ def catalog_quality_report(spark: SparkSession, root: str) -> DataFrame:
 def repeated_reviews(spark: SparkSession, root: str) -> DataFrame:
     """Review rows present more than once, with their number of copies."""
     return quality.repeated_reviews(_reviews(spark, root))
+
+
+# Stored pages and the highlight study
+
+def _pages(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "product_pages")
+
+
+def extract_page_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Total review count and per-star counts of every stored page."""
+    return pages_src.extract_page_totals(_pages(spark, root))
+
+
+def extract_page_highlights(spark: SparkSession, root: str) -> DataFrame:
+    """Highlighted reviews per star of every stored page."""
+    return pages_src.extract_page_highlights(_pages(spark, root))
+
+
+def page_histograms(spark: SparkSession, root: str) -> DataFrame:
+    """Crawl items from stored pages, also written as one JSON array file."""
+    items = pages_src.page_histograms(_pages(spark, root))
+    pages_src.write_crawl_items(items, scratch_dir(spark, "crawl_items"))
+    return items
+
+
+def unreadable_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Fetches without a readable review histogram, with the reason."""
+    return pages_src.unreadable_pages(_pages(spark, root))
+
+
+def read_crawl(spark: SparkSession, root: str) -> DataFrame:
+    """Saved crawl items as typed rows."""
+    return crawl.read_crawl(read_table(spark, root, "crawl_items"))
+
+
+def crawl_star_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Crawl totals and highlighted counts per star."""
+    return crawl.crawl_star_totals(crawl.read_crawl(read_table(spark, root, "crawl_items")))
+
+
+def highlight_bias(spark: SparkSession, root: str) -> DataFrame:
+    """Star shares of all versus highlighted reviews over the crawl."""
+    return crawl.highlight_bias(crawl.read_crawl(read_table(spark, root, "crawl_items")))
+
+
+def page_highlight_bias(spark: SparkSession, root: str) -> DataFrame:
+    """Star shares of all versus highlighted reviews from stored pages."""
+    items = pages_src.page_histograms(_pages(spark, root), keep_fetched_at=True)
+    return crawl.page_highlight_bias(items)
+
+
+def sample_products(spark: SparkSession, root: str) -> DataFrame:
+    """The random product sample of the highlight study, written as a list."""
+    sample = crawl.sample_products(_catalog(spark, root))
+    crawl.write_sample(sample, scratch_dir(spark, "sample"))
+    return sample
