@@ -19,6 +19,8 @@ from ratewise.sources import pages as pages_src
 from ratewise.sources import reviews as reviews_src
 from ratewise.sources import tuple_text
 from ratewise.sources.tables import read_table
+from ratewise.streaming import keyed_table
+from ratewise.streaming import reviews_stream as stream
 
 
 def _reviews(spark: SparkSession, root: str) -> DataFrame:
@@ -535,3 +537,58 @@ def sample_products(spark: SparkSession, root: str) -> DataFrame:
     sample = crawl.sample_products(_catalog(spark, root))
     crawl.write_sample(sample, scratch_dir(spark, "sample"))
     return sample
+
+
+# Streaming
+
+def _await(queries) -> None:
+    for q in queries if isinstance(queries, list) else [queries]:
+        q.awaitTermination()
+
+
+def stream_ingest_reviews(spark: SparkSession, root: str) -> DataFrame:
+    """Review dump lines ingested as a stream into the typed review table."""
+    work = scratch_dir(spark, "stream_ingest")
+    lines = stream.read_stream(spark, root, stream.REVIEW_LINE_SCHEMA, "review_lines.parquet")
+    _await(stream.stream_ingest_reviews(lines, f"{work}/out", f"{work}/checkpoint"))
+    return spark.read.parquet(f"{work}/out/reviews")
+
+
+def _review_stream(spark: SparkSession, root: str) -> DataFrame:
+    return stream.read_stream(spark, root, stream.RAW_REVIEW_SCHEMA, "raw_reviews.parquet")
+
+
+def stream_rating_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Per-rating review counts kept up to date over a review stream."""
+    work = scratch_dir(spark, "stream_counts")
+    _await(stream.stream_rating_counts(_review_stream(spark, root), f"{work}/table",
+                                       f"{work}/checkpoint"))
+    return keyed_table.read_current(spark, f"{work}/table", ["overall"]).select("overall", "n")
+
+
+def stream_product_averages(spark: SparkSession, root: str) -> DataFrame:
+    """Product means and counts upserted as reviews stream in."""
+    work = scratch_dir(spark, "stream_averages")
+    _await(stream.stream_product_averages(_review_stream(spark, root), f"{work}/table",
+                                          f"{work}/checkpoint"))
+    return keyed_table.read_current(spark, f"{work}/table", ["asin"]).select(
+        "asin", "avg_rating", "n_reviews")
+
+
+def stream_reviewer_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Reviewer histograms and trust scores upserted as reviews stream in."""
+    work = scratch_dir(spark, "stream_reviewers")
+    _await(stream.stream_reviewer_scores(_review_stream(spark, root), f"{work}/table",
+                                         f"{work}/checkpoint"))
+    return keyed_table.read_current(spark, f"{work}/table", ["reviewer_id"]).select(
+        "reviewer_id", "score", "units", "c1", "c2", "c3", "c4", "c5", "n_reviews")
+
+
+def stream_product_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Trust-weighted product ratings revised as reviews stream in."""
+    work = scratch_dir(spark, "stream_products")
+    _await(stream.stream_product_scores(_review_stream(spark, root), f"{work}/store",
+                                        f"{work}/checkpoint"))
+    return keyed_table.read_current(spark, f"{work}/store/product_scores", ["asin"]).select(
+        "asin", "avg_rating", "weighted_rating", "c1", "c2", "c3", "c4", "c5",
+        "w1", "w2", "w3", "w4", "w5", "n_reviews", "total_weight")
