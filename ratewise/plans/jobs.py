@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ratewise.operators import (breakdowns, crawl, distributions, lookups, quality, scoring,
                                 serving, shifts)
-from ratewise.plans import breakdown_job, publish, scoring_job
+from ratewise.plans import breakdown_job, incremental, publish, scoring_job
 from ratewise.session import scratch_dir
 from ratewise.sources import catalog as catalog_src
 from ratewise.sources import pages as pages_src
@@ -592,3 +592,14 @@ def stream_product_scores(spark: SparkSession, root: str) -> DataFrame:
     return keyed_table.read_current(spark, f"{work}/store/product_scores", ["asin"]).select(
         "asin", "avg_rating", "weighted_rating", "c1", "c2", "c3", "c4", "c5",
         "w1", "w2", "w3", "w4", "w5", "n_reviews", "total_weight")
+
+
+def incremental_serving_upsert(spark: SparkSession, root: str) -> DataFrame:
+    """Publish from the review table, then merge the newly arrived dump lines (twice).
+
+    The second merge of the same lines changes nothing.
+    """
+    store = scratch_dir(spark, "incremental_store")
+    publish.publish_from_tables(spark, _reviews(spark, root), _catalog(spark, root), store)
+    incremental.merge_review_batch(spark, store, f"{root}/review_lines.parquet")
+    return incremental.merge_review_batch(spark, store, f"{root}/review_lines.parquet")
