@@ -4,6 +4,10 @@
 partition. Instead the rows are range-partitioned on the order, sorted inside
 each partition, and numbered locally; a table with one row per partition
 (bounded by the partition count) turns local numbers into global ones.
+
+Both the partition sizes and the numbering must see the very same
+partitions, so the sorted partitions are written once to the session's
+reliable checkpoint folder and read back by both.
 """
 
 from __future__ import annotations
@@ -11,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ratewise.session import checkpoint_root
+
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
 
 
@@ -19,14 +25,15 @@ def with_position(df: DataFrame, order: list[Column], name: str = "position",
     """Add ``name`` = 1, 2, ... following ``order`` over the whole DataFrame.
 
     Rows tied on every order column are numbered in an arbitrary but distinct
-    way. The numbering uses an explicit range partitioning (which adaptive
-    execution leaves alone), so both uses of the sorted data agree.
+    way. Runs one job at call time (the checkpoint of the sorted rows).
     """
     spark = df.sparkSession
     if partitions is None:
         partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    checkpoint_root(spark)
     ranged = (df.repartitionByRange(partitions, *order)
                 .sortWithinPartitions(*order)
+                .checkpoint(eager=True)
                 .withColumn("_pid", F.spark_partition_id())
                 .withColumn("_mid", F.monotonically_increasing_id()))
     ranged = ranged.withColumn(
