@@ -20,19 +20,46 @@ def _as_rows(one_row: DataFrame, names: list[str]) -> DataFrame:
     return one_row.select(F.explode(pairs).alias("p")).select("p.check", "p.n_rows")
 
 
+# Most hash pairs of repeated rows broadcast to every task (about 12 bytes each).
+BROADCAST_CANDIDATES = 2_000_000
+
+
+def copy_groups(df: DataFrame, columns: list[str]) -> DataFrame:
+    """Groups of rows equal in ``columns`` (null equal to null) with two or more members.
+
+    Exact grouping on whole review rows would shuffle every row, texts
+    included, since unique rows do not combine map-side. So rows are first
+    grouped by a 96-bit hash of their values, which moves only the hashes.
+    When the hashes seen more than once are few enough (counted first), they
+    are broadcast and only rows carrying them, a superset of all copies, go on
+    to the exact grouping; otherwise every row does. Either way the result is
+    exact. Columns: ``columns``, copies.
+    """
+    exact = F.count(F.lit(1)).alias("copies")
+    if len(columns) == 1:
+        return df.groupBy(*columns).agg(exact).where(F.col("copies") >= 2)
+    hashed = df.select(*columns, F.xxhash64(*columns).alias("_h1"), F.hash(*columns).alias("_h2"))
+    candidates = (hashed.groupBy("_h1", "_h2").agg(F.count(F.lit(1)).alias("_n"))
+                  .where(F.col("_n") > 1).select("_h1", "_h2"))
+    if candidates.count() <= BROADCAST_CANDIDATES:
+        rows = hashed.join(F.broadcast(candidates), ["_h1", "_h2"], "left_semi")
+    else:
+        rows = hashed
+    return rows.groupBy(*columns).agg(exact).where(F.col("copies") >= 2)
+
+
 def repeated_reviews(reviews: DataFrame) -> DataFrame:
     """Groups of review rows equal in all nine columns, with their size.
 
     Null equals null and helpful compares element by element. Only groups of
     two or more appear. Columns: the nine review columns, copies.
     """
-    return (reviews.groupBy(*REVIEW_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
-            .where(F.col("copies") >= 2))
+    return copy_groups(reviews, REVIEW_COLUMNS)
 
 
 def _extra_copies(df: DataFrame, keys: list[str], name: str) -> DataFrame:
-    grouped = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-    return grouped.agg(F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)).alias(name))
+    grouped = copy_groups(df, keys)
+    return grouped.agg(F.coalesce(F.sum(F.col("copies") - 1), F.lit(0)).alias(name))
 
 
 def review_quality_report(reviews: DataFrame, catalog: DataFrame) -> DataFrame:

@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ratewise.session import checkpoint_root
+
 # Dump keys and the columns they fill, in dump order.
 REVIEW_FIELDS = (
     ("reviewerID", "reviewer_id", "string"),
@@ -114,7 +116,11 @@ def ingest_review_lines(review_lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     Typed columns: line_id, then the review columns with the vote pair split.
     Unreadable columns: line_id, source_file, line.
     """
-    parsed = parse_review_lines(review_lines)
+    return split_parsed(parse_review_lines(review_lines))
+
+
+def split_parsed(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(typed rows, unreadable lines) of ``parse_review_lines`` output."""
     typed = split_helpful_votes(parsed.where("readable").select("line_id", *REVIEW_COLUMNS))
     bad = parsed.where(~F.col("readable")).select("line_id", "source_file", "line")
     return typed, bad
@@ -129,12 +135,34 @@ def ingest_reviews(spark: SparkSession, lines_path: str, out_dir: str) -> DataFr
     """
     out_dir = out_dir.rstrip("/")
     lines = spark.read.parquet(lines_path).select("line_id", "source_file", "line")
-    typed, bad = ingest_review_lines(lines)
+    # Parse once: both outputs read the parsed lines from the session's
+    # reliable checkpoint folder instead of decompressing and parsing twice.
+    checkpoint_root(spark)
+    parsed = parse_review_lines(lines).checkpoint(eager=True)
+    typed, bad = split_parsed(parsed)
     typed.write.mode("overwrite").parquet(f"{out_dir}/reviews")
     bad.write.mode("overwrite").parquet(f"{out_dir}/quarantine")
     return spark.read.parquet(f"{out_dir}/reviews")
 
 
+def rating_counts_from_dump(spark: SparkSession, path: str,
+                            partitions: int | None = None) -> DataFrame:
+    """Reviews per rating straight from review JSON-lines files (gzip included)."""
+    text = spark.read.text(path)
+    if partitions:
+        text = text.repartition(partitions)
+    return rating_counts_from_json(text.withColumnRenamed("value", "line"))
+
+
+def convert_to_parquet(spark: SparkSession, src: str, dst: str) -> DataFrame:
+    """Ingest review JSON-lines files into a Parquet review table at ``dst``.
+
+    Unreadable lines are dropped; returns the written table.
+    """
+    read_review_dump(spark, src).write.mode("overwrite").parquet(dst)
+    return spark.read.parquet(dst)
+
+
 def rating_counts_from_json(review_lines: DataFrame) -> DataFrame:
     """Reviews per rating straight from dump lines, without a typed table.
 

@@ -165,3 +165,13 @@ def test_publish_writes_clustered_tables(spark, sf_odd, scratch):
         F.countDistinct("f").alias("n"))
     # Range clustering keeps almost every product inside one file.
     assert spread.where("n > 1").count() <= 8
+
+
+def test_copy_groups_both_paths_agree(spark, sf_odd, monkeypatch):
+    reviews = read_table(spark, sf_odd, "raw_reviews")
+    cols = ["reviewer_id", "asin", "reviewer_name", "helpful", "review_text", "overall", "summary",
+            "unix_review_time", "review_time", "copies"]
+    broadcast = quality.repeated_reviews(reviews)
+    monkeypatch.setattr(quality, "BROADCAST_CANDIDATES", 0)
+    assert_same_rows(quality.repeated_reviews(reviews), broadcast, cols)
+    assert broadcast.count() > 0
