@@ -115,6 +115,11 @@ def category_shift(catalog: DataFrame, product_scores: DataFrame, min_reviews: i
     return _ranked_groups(entries, "category")
 
 
+def order_by_support(groups: DataFrame, group: str) -> DataFrame:
+    """Groups sorted by ascending product count, ties by name (null last)."""
+    return groups.orderBy(F.col("n_products").asc(), F.col(group).asc_nulls_last())
+
+
 def extreme_groups(groups: DataFrame, group: str, min_products: int = 101, k: int = 15) -> DataFrame:
     """The ``k`` groups with the least and the greatest mean inflation.
 

@@ -204,3 +204,23 @@ def reviewer_histogram_shares(histograms: DataFrame) -> DataFrame:
              for s in (5, 4, 3, 2, 1)]
     return (histograms.select("reviewer_id", F.explode(F.array(*parts)).alias("s"))
             .select("reviewer_id", "s.star", F.col("s.share").cast("double").alias("share")))
+
+
+def reviewer_weight_distribution(reviewer_scores: DataFrame) -> DataFrame:
+    """How many reviewers, and how many of their reviews, carry each weight.
+
+    One row per weight unit 0..100 (a score of exactly 1 gives 100), empty
+    units with 0; share_of_reviews is the units' part of all valid-star
+    reviews. Shows how much of the data trust weighting sets aside (unit 0).
+    Columns: units, n_reviewers, n_reviews, share_of_reviews.
+    """
+    counts = reviewer_scores.groupBy("units").agg(F.count(F.lit(1)).alias("_r"),
+                                                  F.sum("n_reviews").alias("_n"))
+    grid = reviewer_scores.sparkSession.range(0, 101).select(F.col("id").alias("units"))
+    # 101 rows: a bounded table.
+    out = F.broadcast(grid).join(counts, "units", "left")
+    n = F.coalesce("_n", F.lit(0)).cast("bigint")
+    return out.select("units", F.coalesce("_r", F.lit(0)).cast("bigint").alias("n_reviewers"),
+                      n.alias("n_reviews"),
+                      F.try_divide(n, F.sum(n).over(Window.partitionBy())).cast("double")
+                       .alias("share_of_reviews"))

@@ -3,7 +3,7 @@
 Views: ``raw_reviews``. Product scores come from the scoring CTE ``ps``.
 """
 
-from ratewise.operators.scoring_sql import PRODUCT_SCORES_CTE
+from ratewise.operators.scoring_sql import NORMAL_SCORES_CTE, PRODUCT_SCORES_CTE
 
 RATING_COUNTS_SQL = """
 SELECT overall, count(*) AS n FROM raw_reviews GROUP BY overall
@@ -135,3 +135,13 @@ SELECT ps.asin, ps.avg_rating, ps.n_reviews, CAST(nr.n_reviewers AS BIGINT) AS n
 FROM ps JOIN nr ON ps.asin IS NOT DISTINCT FROM nr.asin
 WHERE ps.total_weight = 0
 """
+
+REVIEWER_WEIGHT_DISTRIBUTION_SQL = f"""
+WITH {NORMAL_SCORES_CTE},
+c AS (SELECT units, count(*) AS r, sum(n_reviews) AS n FROM rs GROUP BY units),
+g AS (SELECT range AS units FROM range(0, 101))
+SELECT g.units, CAST(coalesce(c.r, 0) AS BIGINT) AS n_reviewers,
+       CAST(coalesce(c.n, 0) AS BIGINT) AS n_reviews,
+       coalesce(c.n, 0) / nullif(CAST(sum(coalesce(c.n, 0)) OVER () AS DOUBLE), 0) AS share_of_reviews
+FROM g LEFT JOIN c ON c.units = g.units
+"""

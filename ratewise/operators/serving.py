@@ -104,6 +104,11 @@ def _top_k(df: DataFrame, keys: list[str], order: list[Column], k: int) -> DataF
              .withColumn("rank", F.col("rank").cast("int"))
 
 
+def latest_per_key(df: DataFrame, keys: list[str], order: list[Column]) -> DataFrame:
+    """One survivor per key: the first row in ``order`` (the effect of loading by upsert)."""
+    return _top_k(df, keys, order, 1).drop("rank")
+
+
 def trust_order(columns: list[str] | None = None) -> list[Column]:
     """Author trust descending, then recency order."""
     return [F.col("reviewer_score").desc_nulls_last(), *R.recency_order(columns)]
@@ -116,7 +121,7 @@ def serving_reviews_collapsed(serving: DataFrame) -> DataFrame:
     survivor is the first in recency order. Columns as serving_reviews.
     """
     keyed = serving.withColumn("_score32", F.col("reviewer_score").cast("float"))
-    first = _top_k(keyed, ["asin", "_score32"], R.recency_order(keyed.columns), 1)
+    first = latest_per_key(keyed, ["asin", "_score32"], R.recency_order(keyed.columns))
     return first.select(*SERVING_REVIEW_COLUMNS)
 
 

@@ -153,6 +153,12 @@ def reviewer_histogram_shares(spark: SparkSession, root: str) -> DataFrame:
         scoring.reviewer_histograms(_reviews(spark, root)))
 
 
+def reviewer_weight_distribution(spark: SparkSession, root: str) -> DataFrame:
+    """Reviewers and reviews per weight unit of the trust model."""
+    return distributions.reviewer_weight_distribution(
+        scoring.reviewer_scores(_reviews(spark, root)))
+
+
 # Rating shift
 
 def score_shift(spark: SparkSession, root: str) -> DataFrame:

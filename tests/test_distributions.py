@@ -111,6 +111,10 @@ CASES = [
      lambda s, d: D.reviewer_histogram_shares(
          scoring.reviewer_histograms(read_table(s, d, "raw_reviews"))),
      Q.REVIEWER_HISTOGRAM_SHARES_SQL, ["reviewer_id", "star", "share"]),
+    ("reviewer_weight_distribution",
+     lambda s, d: D.reviewer_weight_distribution(
+         scoring.reviewer_scores(read_table(s, d, "raw_reviews"))),
+     Q.REVIEWER_WEIGHT_DISTRIBUTION_SQL, ["units", "n_reviewers", "n_reviews", "share_of_reviews"]),
     ("score_shift", lambda s, d: shifts.score_shift(_ps(s, d)), Q.SCORE_SHIFT_SQL,
      ["asin", "avg_rating", "weighted_rating", "inflation", "change", "n_reviews"]),
     ("products_with_min_reviews", lambda s, d: shifts.products_with_min_reviews(_ps(s, d)),
