@@ -9,7 +9,6 @@ import re
 from html.parser import HTMLParser
 
 import pytest
-from pyspark.sql import functions as F
 
 from ratewise.operators import crawl
 from ratewise.operators import crawl_sql as Q
