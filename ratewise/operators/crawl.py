@@ -107,4 +107,4 @@ def sample_products(catalog: DataFrame, n: int = 2000, seed: int = 0) -> DataFra
 def write_sample(sample: DataFrame, path: str) -> None:
     """Write a sample list as one text file, one asin per line (a bounded result)."""
     sample.orderBy("asin").select(F.col("asin").alias("value")).coalesce(1) \
-        .write.mode("overwrite").text(path)
+        .write.mode("errorifexists").text(path)

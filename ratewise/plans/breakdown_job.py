@@ -16,7 +16,7 @@ from ratewise.sources import tuple_text
 def _run(spark: SparkSession, groups: DataFrame, group: str, out_dir: str,
          single_file: bool) -> DataFrame:
     out_dir = out_dir.rstrip("/")
-    groups.write.mode("overwrite").parquet(f"{out_dir}/{group}_shift")
+    groups.write.mode("errorifexists").parquet(f"{out_dir}/{group}_shift")
     written = spark.read.parquet(f"{out_dir}/{group}_shift")
     tuple_text.write_lines(tuple_text.group_shift_lines(written, group),
                            f"{out_dir}/{group}_shift_text", order_by="position",

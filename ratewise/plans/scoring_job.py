@@ -24,10 +24,10 @@ def alternate_scores(spark: SparkSession, reviews_path: str, out_dir: str,
     """
     out_dir = out_dir.rstrip("/")
     reviews = spark.read.parquet(reviews_path)
-    scoring.reviewer_scores(reviews, model).write.mode("overwrite").parquet(
+    scoring.reviewer_scores(reviews, model).write.mode("errorifexists").parquet(
         f"{out_dir}/reviewer_scores")
     reviewers = spark.read.parquet(f"{out_dir}/reviewer_scores")
-    scoring.product_scores(reviews, reviewers).write.mode("overwrite").parquet(
+    scoring.product_scores(reviews, reviewers).write.mode("errorifexists").parquet(
         f"{out_dir}/product_scores")
     products = spark.read.parquet(f"{out_dir}/product_scores")
     tuple_text.write_lines(tuple_text.reviewer_score_lines(reviewers),
@@ -46,7 +46,7 @@ def product_averages_job(spark: SparkSession, reviews_path: str, out_dir: str,
     """
     out_dir = out_dir.rstrip("/")
     averages = distributions.product_averages(spark.read.parquet(reviews_path))
-    averages.write.mode("overwrite").parquet(f"{out_dir}/product_averages")
+    averages.write.mode("errorifexists").parquet(f"{out_dir}/product_averages")
     written = spark.read.parquet(f"{out_dir}/product_averages")
     tuple_text.write_lines(tuple_text.product_average_lines(written),
                            f"{out_dir}/product_averages_text", single_file=single_file)

@@ -104,10 +104,10 @@ def ingest_catalog(spark: SparkSession, lines_path: str, out_dir: str) -> DataFr
     checkpoint_root(spark)
     records = _records(lines).checkpoint(eager=True)
     typed, bad = split_records(records)
-    typed.write.mode("overwrite").parquet(f"{out_dir}/catalog")
+    typed.write.mode("errorifexists").parquet(f"{out_dir}/catalog")
     written = spark.read.parquet(f"{out_dir}/catalog")
-    catalog_json_lines(written).write.mode("overwrite").text(f"{out_dir}/catalog_json")
-    bad.write.mode("overwrite").parquet(f"{out_dir}/quarantine")
+    catalog_json_lines(written).write.mode("errorifexists").text(f"{out_dir}/catalog_json")
+    bad.write.mode("errorifexists").parquet(f"{out_dir}/quarantine")
     return written
 
 

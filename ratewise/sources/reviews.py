@@ -140,8 +140,8 @@ def ingest_reviews(spark: SparkSession, lines_path: str, out_dir: str) -> DataFr
     checkpoint_root(spark)
     parsed = parse_review_lines(lines).checkpoint(eager=True)
     typed, bad = split_parsed(parsed)
-    typed.write.mode("overwrite").parquet(f"{out_dir}/reviews")
-    bad.write.mode("overwrite").parquet(f"{out_dir}/quarantine")
+    typed.write.mode("errorifexists").parquet(f"{out_dir}/reviews")
+    bad.write.mode("errorifexists").parquet(f"{out_dir}/quarantine")
     return spark.read.parquet(f"{out_dir}/reviews")
 
 
@@ -159,7 +159,7 @@ def convert_to_parquet(spark: SparkSession, src: str, dst: str) -> DataFrame:
 
     Unreadable lines are dropped; returns the written table.
     """
-    read_review_dump(spark, src).write.mode("overwrite").parquet(dst)
+    read_review_dump(spark, src).write.mode("errorifexists").parquet(dst)
     return spark.read.parquet(dst)
 
 
@@ -190,7 +190,7 @@ def slice_reviews(review_lines: DataFrame, n: int = 10000) -> DataFrame:
 def write_slice(slice_: DataFrame, path: str) -> None:
     """Write a slice as one JSON-lines file in line order (a bounded result)."""
     slice_.orderBy("line_id").select(F.col("json").alias("value")).coalesce(1) \
-        .write.mode("overwrite").text(path)
+        .write.mode("errorifexists").text(path)
 
 
 def segment_reviews(reviews: DataFrame, path: str, rows_per_file: int = 100000) -> None:
@@ -199,4 +199,4 @@ def segment_reviews(reviews: DataFrame, path: str, rows_per_file: int = 100000)
     Keys are the dump's (reviewerID, asin, ...); null fields are omitted.
     """
     renamed = reviews.select(*[F.col(col).alias(key) for key, col, _ in REVIEW_FIELDS])
-    renamed.write.mode("overwrite").option("maxRecordsPerFile", rows_per_file).json(path)
+    renamed.write.mode("errorifexists").option("maxRecordsPerFile", rows_per_file).json(path)

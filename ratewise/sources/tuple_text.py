@@ -66,7 +66,7 @@ def group_shift_lines(groups: DataFrame, group: str = "brand") -> DataFrame:
 
 def write_lines(lines: DataFrame, path: str, order_by: str | None = None,
                 single_file: bool = False) -> None:
-    """Write the ``line`` column as text files, replacing what ``path`` held.
+    """Write the ``line`` column as text files at ``path``, which must not exist yet.
 
     With ``order_by`` the files follow that order (part files in range order);
     ``single_file`` funnels the rows through one writer and is meant for small
@@ -78,7 +78,7 @@ def write_lines(lines: DataFrame, path: str, order_by: str | None = None,
     out = out.select("line")
     if single_file:
         out = out.coalesce(1)
-    out.write.mode("overwrite").text(path)
+    out.write.mode("errorifexists").text(path)
 
 
 # Parsing ---------------------------------------------------------------

@@ -128,7 +128,7 @@ def stream_reviewer_scores(reviews: DataFrame, table: str, checkpoint: str,
     return _run(writer, available_now)
 
 
-PAIR_SCHEMA = "reviewer_id string, asin string, star int, n bigint, batch_id int"
+PAIR_SCHEMA = "reviewer_id string, asin string, star int, n bigint, batch_id int, attempt bigint"
 
 
 def _product_batch(store: str):
@@ -143,7 +143,7 @@ def _product_batch(store: str):
                      .groupBy("reviewer_id", "asin", "star").agg(F.count(F.lit(1)).alias("n")))
         # The pair log is additive: every batch folder holds that batch's counts.
         keyed_table.upsert(new_pairs, pairs_dir, batch_id)
-        pairs = spark.read.schema(PAIR_SCHEMA).parquet(pairs_dir)
+        pairs = keyed_table.read_log(spark, pairs_dir, PAIR_SCHEMA)
         touched = new_pairs.select(F.col("reviewer_id").alias("_rid")).distinct()
         theirs = pairs.join(touched, pairs["reviewer_id"].eqNullSafe(touched["_rid"]), "left_semi")
         hist = (theirs.groupBy("reviewer_id")

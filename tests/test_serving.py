@@ -155,11 +155,12 @@ def test_publish_writes_clustered_tables(spark, sf_odd, scratch):
              publish.publish_from_tables(spark, reviews, read_table(spark, sf_odd, "catalog"),
                                          store).collect()}
     assert again == counts
-    by_reviewer = spark.read.parquet(os.path.join(store, "serving_reviews_by_reviewer"))
+    current = publish.current_generation(spark, store)
+    by_reviewer = spark.read.parquet(os.path.join(current, "serving_reviews_by_reviewer"))
     assert by_reviewer.count() == counts["serving_reviews"]
-    unscored = spark.read.parquet(os.path.join(store, "unscored_reviews")).count()
+    unscored = spark.read.parquet(os.path.join(current, "unscored_reviews")).count()
     assert unscored + counts["serving_reviews"] == reviews.count()
-    files = spark.read.parquet(os.path.join(store, "serving_reviews")).select(
+    files = spark.read.parquet(os.path.join(current, "serving_reviews")).select(
         F.input_file_name().alias("f"), "asin")
     spread = files.where(F.col("asin").isNotNull()).groupBy("asin").agg(
         F.countDistinct("f").alias("n"))
