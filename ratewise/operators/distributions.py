@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratewise.functions import ratings as R
+from ratewise.session import checkpoint_root
 
 
 def rating_counts(reviews: DataFrame) -> DataFrame:
@@ -27,8 +28,10 @@ def rating_summary(reviews: DataFrame) -> DataFrame:
     Rows with a null rating are left out. mean = sum(overall * n) / total, the
     same on every row. Columns: overall, n, share, total, mean.
     """
+    checkpoint_root(reviews.sparkSession)
+    # One row per rating value, kept so the totals below do not rescan the reviews.
     counts = (reviews.where(F.col("overall").isNotNull())
-              .groupBy("overall").agg(F.count(F.lit(1)).alias("n")))
+              .groupBy("overall").agg(F.count(F.lit(1)).alias("n"))).checkpoint(eager=True)
     total = counts.agg(F.sum("n")).scalar()
     weighted = counts.agg(F.sum(F.col("overall").cast("double") * F.col("n"))).scalar()
     return counts.select(
@@ -122,9 +125,14 @@ def equal_width_histogram(df: DataFrame, value: str, bins: int,
     w = (hi - lo) / bins, and a value falls in bin min(bins, 1 + floor((v - lo) / w)).
     Every bin 1..bins appears, empty ones with 0; a series without values
     gives no rows. Columns: [series,] bin, lower, upper, n_products.
+
+    The values are read twice (extremes, then bins), so the narrow value
+    column is first kept in the session's reliable checkpoint folder rather
+    than computing its upstream twice.
     """
+    checkpoint_root(df.sparkSession)
     vals = df.select(*([series] if series else []), F.col(value).cast("double").alias("_v")) \
-             .where(F.col("_v").isNotNull())
+             .where(F.col("_v").isNotNull()).checkpoint(eager=True)
     keys = [series] if series else []
     stats = (vals.groupBy(*keys).agg(F.min("_v").alias("_lo0"), F.max("_v").alias("_hi0"))
              .where(F.col("_lo0").isNotNull()))

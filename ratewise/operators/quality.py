@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ratewise.session import checkpoint_root
 from ratewise.sources.reviews import REVIEW_COLUMNS
 
 
@@ -39,8 +40,9 @@ def copy_groups(df: DataFrame, columns: list[str]) -> DataFrame:
     if len(columns) == 1:
         return df.groupBy(*columns).agg(exact).where(F.col("copies") >= 2)
     hashed = df.select(*columns, F.xxhash64(*columns).alias("_h1"), F.hash(*columns).alias("_h2"))
+    checkpoint_root(df.sparkSession)
     candidates = (hashed.groupBy("_h1", "_h2").agg(F.count(F.lit(1)).alias("_n"))
-                  .where(F.col("_n") > 1).select("_h1", "_h2"))
+                  .where(F.col("_n") > 1).select("_h1", "_h2")).checkpoint(eager=True)
     if candidates.count() <= BROADCAST_CANDIDATES:
         rows = hashed.join(F.broadcast(candidates), ["_h1", "_h2"], "left_semi")
     else:

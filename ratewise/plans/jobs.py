@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from ratewise.operators import (breakdowns, crawl, distributions, lookups, quality, scoring,
                                 serving, shifts)
 from ratewise.plans import breakdown_job, incremental, publish, scoring_job
-from ratewise.session import scratch_dir
+from ratewise.session import checkpoint_root, scratch_dir
 from ratewise.sources import catalog as catalog_src
 from ratewise.sources import pages as pages_src
 from ratewise.sources import reviews as reviews_src
@@ -245,30 +245,37 @@ def category_extremes(spark: SparkSession, root: str) -> DataFrame:
 
 # Text interchange
 
+def _kept(df: DataFrame) -> DataFrame:
+    """``df`` computed once into the reliable checkpoint folder, for writing and returning."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def export_rating_counts_text(spark: SparkSession, root: str) -> DataFrame:
     """Rating counts as tuple text lines."""
-    lines = tuple_text.rating_count_lines(distributions.rating_counts(_reviews(spark, root)))
+    lines = _kept(tuple_text.rating_count_lines(distributions.rating_counts(_reviews(spark, root))))
     tuple_text.write_lines(lines, scratch_dir(spark, "rating_counts_text"))
     return lines
 
 
 def export_product_averages_text(spark: SparkSession, root: str) -> DataFrame:
     """Product means and counts in the comma-separated averages layout."""
-    lines = tuple_text.product_average_lines(distributions.product_averages(_reviews(spark, root)))
+    lines = _kept(tuple_text.product_average_lines(
+        distributions.product_averages(_reviews(spark, root))))
     tuple_text.write_lines(lines, scratch_dir(spark, "product_averages_text"))
     return lines
 
 
 def export_reviewer_scores_text(spark: SparkSession, root: str) -> DataFrame:
     """Reviewer scores with histograms as tuple text lines."""
-    lines = tuple_text.reviewer_score_lines(scoring.reviewer_scores(_reviews(spark, root)))
+    lines = _kept(tuple_text.reviewer_score_lines(scoring.reviewer_scores(_reviews(spark, root))))
     tuple_text.write_lines(lines, scratch_dir(spark, "reviewer_scores_text"))
     return lines
 
 
 def export_product_scores_text(spark: SparkSession, root: str) -> DataFrame:
     """Product scores with both histograms as tuple text lines."""
-    lines = tuple_text.product_score_lines(_product_scores(spark, root))
+    lines = _kept(tuple_text.product_score_lines(_product_scores(spark, root)))
     tuple_text.write_lines(lines, scratch_dir(spark, "product_scores_text"))
     return lines
 
@@ -276,7 +283,7 @@ def export_product_scores_text(spark: SparkSession, root: str) -> DataFrame:
 def export_group_shift_text(spark: SparkSession, root: str) -> DataFrame:
     """Brand breakdown rows as tuple text lines in order of support."""
     groups = breakdowns.brand_shift(_catalog(spark, root), _product_scores(spark, root))
-    lines = tuple_text.group_shift_lines(groups, "brand")
+    lines = _kept(tuple_text.group_shift_lines(groups, "brand"))
     tuple_text.write_lines(lines, scratch_dir(spark, "group_shift_text"), order_by="position")
     return lines
 
@@ -332,7 +339,7 @@ def rating_counts_from_json(spark: SparkSession, root: str) -> DataFrame:
 
 def slice_reviews(spark: SparkSession, root: str) -> DataFrame:
     """The first readable dump lines as a strict-JSON subset, written as one file."""
-    sliced = reviews_src.slice_reviews(_lines(spark, root, "review_lines"))
+    sliced = _kept(reviews_src.slice_reviews(_lines(spark, root, "review_lines")))
     reviews_src.write_slice(sliced, scratch_dir(spark, "slice_reviews"))
     return sliced
 
@@ -507,7 +514,7 @@ def extract_page_highlights(spark: SparkSession, root: str) -> DataFrame:
 
 def page_histograms(spark: SparkSession, root: str) -> DataFrame:
     """Crawl items from stored pages, also written as one JSON array file."""
-    items = pages_src.page_histograms(_pages(spark, root))
+    items = _kept(pages_src.page_histograms(_pages(spark, root)))
     pages_src.write_crawl_items(items, scratch_dir(spark, "crawl_items"))
     return items
 
@@ -540,7 +547,7 @@ def page_highlight_bias(spark: SparkSession, root: str) -> DataFrame:
 
 def sample_products(spark: SparkSession, root: str) -> DataFrame:
     """The random product sample of the highlight study, written as a list."""
-    sample = crawl.sample_products(_catalog(spark, root))
+    sample = _kept(crawl.sample_products(_catalog(spark, root)))
     crawl.write_sample(sample, scratch_dir(spark, "sample"))
     return sample
 

@@ -13,11 +13,15 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: adaptive execution (runtime coalescing, skew
-# joins), UTC session time and Arrow batches for the few Pandas UDFs.
+# joins), UTC session time and Arrow batches for the few Pandas UDFs. The
+# scoring joins have a per-reviewer side far smaller than the review side;
+# letting adaptive execution hash-join partitions whose build side stays under
+# 256 MB skips sorting the review rows.
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "256m",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
