@@ -616,3 +616,11 @@ def incremental_serving_upsert(spark: SparkSession, root: str) -> DataFrame:
     publish.publish_from_tables(spark, _reviews(spark, root), _catalog(spark, root), store)
     incremental.merge_review_batch(spark, store, f"{root}/review_lines.parquet")
     return incremental.merge_review_batch(spark, store, f"{root}/review_lines.parquet")
+
+
+def compact_serving_store(spark: SparkSession, root: str) -> DataFrame:
+    """Publish, merge the newly arrived dump lines, then fold the merge into a new generation."""
+    store = scratch_dir(spark, "compacted_store")
+    publish.publish_from_tables(spark, _reviews(spark, root), _catalog(spark, root), store)
+    incremental.merge_review_batch(spark, store, f"{root}/review_lines.parquet")
+    return incremental.compact_store(spark, store)

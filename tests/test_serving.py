@@ -100,6 +100,7 @@ def test_serving_products_and_reviewers(spark, sf_odd):
 
 
 def test_latest_name_rules(spark):
+    # Made-up reviewers and names for the test.
     rows = [("u", "p1", "Old", None, None, 5.0, None, 10, None),
             ("u", "p2", None, None, None, 5.0, None, 30, None),
             ("u", "p3", "Ann", None, None, 1.0, None, 20, None),
