@@ -23,7 +23,8 @@ def first_rank_per_category(sales_rank: Column) -> Column:
     kept = F.filter(
         sales_rank,
         lambda x, i: x["category"].isNotNull()
-        & ~F.exists(F.slice(sales_rank, F.lit(1), i), lambda y: y["category"] == x["category"]))
+        & ~F.exists(F.slice(sales_rank, F.lit(1), i),
+                    lambda y: y["category"].eqNullSafe(x["category"])))
     return F.map_from_entries(F.transform(
         kept, lambda x: F.struct(x["category"].alias("key"), x["rank"].cast("int").alias("value"))))
 

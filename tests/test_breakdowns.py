@@ -102,3 +102,10 @@ CASES = [
 def test_matches_reference_sql(request, spark, name, fn, sql, columns, which):
     sf_dir = request.getfixturevalue(which)
     assert_same_rows(fn(spark, sf_dir), duck(sf_dir, sql), columns)
+
+
+def test_sales_rank_without_category_is_dropped(spark):
+    df = spark.createDataFrame([("a", None, None, [(None, 3), ("Toys", 5), ("Toys", 7)], None, None)],
+                               CATALOG_SCHEMA)
+    (row,) = B.primary_category_path(df).collect()
+    assert row.sales_rank == {"Toys": 5}

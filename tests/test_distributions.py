@@ -142,3 +142,15 @@ def test_positions_survive_repartitioning(spark, sf_mid):
     b = {r.asin: r.rank for r in shifts.largest_rating_drops(ps.repartition(3)).collect()}
     assert a == b
     assert sorted(a.values()) == list(range(1, len(a) + 1))
+
+
+def test_positions_with_ties_and_empty_input(spark):
+    from ratewise.functions.ordering import with_position
+    df = spark.createDataFrame([(1, "b"), (1, "a"), (0, None), (2, "c"), (1, "a")], "k int, v string")
+    rows = with_position(df, [F.col("k"), F.col("v").asc_nulls_last()], partitions=3).collect()
+    assert sorted(r.position for r in rows) == [1, 2, 3, 4, 5]
+    by_pos = sorted(rows, key=lambda r: r.position)
+    assert [(r.k, r.v) for r in by_pos][:1] == [(0, None)] and by_pos[-1].k == 2
+    assert [r.v for r in by_pos[1:4]] == ["a", "a", "b"]
+    empty = spark.createDataFrame([], "k int")
+    assert with_position(empty, [F.col("k")]).count() == 0
