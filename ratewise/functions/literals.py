@@ -13,12 +13,18 @@ from __future__ import annotations
 import ast
 import json
 import math
+import sys
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+# Tasks receive the literal parser by value, so executors need not have the
+# package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 # Writing ---------------------------------------------------------------
 
