@@ -513,7 +513,7 @@ def extract_page_highlights(spark: SparkSession, root: str) -> DataFrame:
 
 
 def page_histograms(spark: SparkSession, root: str) -> DataFrame:
-    """Crawl items from stored pages, also written as one JSON array file."""
+    """Crawl items from stored pages, also written as JSON array files."""
     items = _kept(pages_src.page_histograms(_pages(spark, root)))
     pages_src.write_crawl_items(items, scratch_dir(spark, "crawl_items"))
     return items

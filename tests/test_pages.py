@@ -133,10 +133,15 @@ def test_crawl_file_round_trip(spark, sf_odd, scratch):
     items = P.page_histograms(pages)
     path = os.path.join(scratch, "crawl_file")
     P.write_crawl_items(items, path)
-    files = glob.glob(os.path.join(path, "part-*"))
-    assert len(files) == 1
-    parsed = json.loads(open(files[0], encoding="utf-8").read())
+    files = sorted(glob.glob(os.path.join(path, "part-*")))
+    parsed = []
+    for f in files:
+        text = open(f, encoding="utf-8").read()
+        if text.strip():
+            parsed += json.loads(text)
     assert len(parsed) == items.count()
+    ids = [item["fetch_id"] for item in parsed]
+    assert ids == sorted(ids)
     back = P.read_crawl_file(spark, path)
     assert_same_rows(back, items.select("asin", "total", "highlighted"),
                      ["asin", "total", "highlighted"])
