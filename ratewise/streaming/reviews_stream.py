@@ -13,8 +13,8 @@ already seen) count fully, and state keeps every key.
 * ``stream_product_scores``: a reviewer's new review changes the weight of
   every product that reviewer rated, which no single streaming aggregation
   expresses. Each batch appends its (reviewer, product, star) counts to a
-  pair log, rescores the touched reviewers from their whole history and
-  recomputes every product those reviewers rated.
+  pair log, rescores the touched reviewers from their stored histograms and
+  adds exact integer deltas to every product those reviewers rated.
 """
 
 from __future__ import annotations
@@ -131,7 +131,28 @@ def stream_reviewer_scores(reviews: DataFrame, table: str, checkpoint: str,
 PAIR_SCHEMA = "reviewer_id string, asin string, star int, n bigint, batch_id int, attempt bigint"
 
 
+REVIEWER_SCHEMA = ("reviewer_id string, score double, units bigint, c1 bigint, c2 bigint, "
+                   "c3 bigint, c4 bigint, c5 bigint, n_reviews bigint")
+PRODUCT_SCHEMA = ("asin string, avg_rating double, weighted_rating double, c1 bigint, c2 bigint, "
+                  "c3 bigint, c4 bigint, c5 bigint, w1 bigint, w2 bigint, w3 bigint, w4 bigint, "
+                  "w5 bigint, n_reviews bigint, total_weight bigint")
+
+
+def _per_star(value, prefix: str) -> list:
+    return [F.coalesce(F.sum(F.when(F.col("star") == s, value)), F.lit(0)).cast("bigint")
+            .alias(f"{prefix}{s}") for s in R.STARS]
+
+
 def _product_batch(store: str):
+    """Batch function keeping product scores exact with integer deltas.
+
+    For the batch's new (reviewer, product, star) counts and the touched
+    reviewers' units before (u) and after (u'): a new count n adds n to c_s
+    and n * u' to w_s of its product; every earlier count n of a touched
+    reviewer adds n * (u' - u) to w_s. Only the touched reviewers' pairs are
+    read, so a heavily reviewed product is not rescanned on every batch. All
+    state is read as it was before the batch, so a replay computes the same.
+    """
     store = store.rstrip("/")
     pairs_dir, reviewers_dir, products_dir = (f"{store}/pairs", f"{store}/reviewer_scores",
                                               f"{store}/product_scores")
@@ -143,27 +164,40 @@ def _product_batch(store: str):
                      .groupBy("reviewer_id", "asin", "star").agg(F.count(F.lit(1)).alias("n")))
         # The pair log is additive: every batch folder holds that batch's counts.
         keyed_table.upsert(new_pairs, pairs_dir, batch_id)
-        pairs = keyed_table.read_log(spark, pairs_dir, PAIR_SCHEMA)
-        touched = new_pairs.select(F.col("reviewer_id").alias("_rid")).distinct()
-        theirs = pairs.join(touched, pairs["reviewer_id"].eqNullSafe(touched["_rid"]), "left_semi")
-        hist = (theirs.groupBy("reviewer_id")
-                .agg(*[F.coalesce(F.sum(F.when(F.col("star") == s, F.col("n"))), F.lit(0))
-                       .cast("bigint").alias(f"c{s}") for s in R.STARS])
-                .withColumn("n_reviews", R.total_of("c")))
-        keyed_table.upsert(_scored(hist), reviewers_dir, batch_id)
-        # Every product any touched reviewer rated gets new weights.
-        products = theirs.select(F.col("asin").alias("_asin")).distinct()
-        affected = pairs.join(products, pairs["asin"].eqNullSafe(products["_asin"]), "left_semi")
-        units = keyed_table.read_current(spark, reviewers_dir, ["reviewer_id"]).select(
-            F.col("reviewer_id").alias("_rid"), "units")
-        weighted = affected.join(units, affected["reviewer_id"].eqNullSafe(units["_rid"]), "left")
-        ph = weighted.groupBy("asin").agg(
-            *[F.coalesce(F.sum(F.when(F.col("star") == s, F.col("n"))), F.lit(0))
-              .cast("bigint").alias(f"c{s}") for s in R.STARS],
-            *[F.coalesce(F.sum(F.when(F.col("star") == s, F.col("n") * F.coalesce("units", F.lit(0)))),
-                         F.lit(0)).cast("bigint").alias(f"w{s}") for s in R.STARS])
-        ph = ph.withColumns({"n_reviews": R.total_of("c"), "total_weight": R.total_of("w")})
-        keyed_table.upsert(ratings_from_histograms(ph), products_dir, batch_id)
+        new_pairs = keyed_table.read_log(spark, pairs_dir, PAIR_SCHEMA, batch=batch_id).select(
+            "reviewer_id", "asin", "star", "n")
+        touched = new_pairs.select("reviewer_id").distinct()
+
+        old = keyed_table.read_current(spark, reviewers_dir, ["reviewer_id"], REVIEWER_SCHEMA,
+                                       before=batch_id, only=touched)
+        added = new_pairs.groupBy("reviewer_id").agg(*_per_star(F.col("n"), "d"))
+        hist = added.join(old, added["reviewer_id"].eqNullSafe(old["reviewer_id"]), "left").select(
+            added["reviewer_id"],
+            *[(F.col(f"d{s}") + F.coalesce(old[f"c{s}"], F.lit(0))).alias(f"c{s}") for s in R.STARS],
+            F.coalesce(old["units"], F.lit(0)).alias("_old_units"))
+        hist = hist.withColumn("n_reviews", R.total_of("c"))
+        scored = _scored(hist).join(hist.select(F.col("reviewer_id").alias("_r"), "_old_units"),
+                                    F.col("reviewer_id").eqNullSafe(F.col("_r")))
+        keyed_table.upsert(scored.drop("_r", "_old_units"), reviewers_dir, batch_id)
+        units = scored.select(F.col("reviewer_id").alias("_rid"), F.col("units").alias("_new"),
+                              "_old_units")
+
+        earlier = keyed_table.read_log(spark, pairs_dir, PAIR_SCHEMA, before=batch_id)
+        earlier = earlier.join(units, earlier["reviewer_id"].eqNullSafe(units["_rid"]), "inner")
+        fresh = new_pairs.join(units, new_pairs["reviewer_id"].eqNullSafe(units["_rid"]), "inner")
+        deltas = (earlier.select("asin", "star", F.lit(0).cast("bigint").alias("dc"),
+                                 (F.col("n") * (F.col("_new") - F.col("_old_units"))).alias("dw"))
+                  .unionByName(fresh.select("asin", "star", F.col("n").alias("dc"),
+                                            (F.col("n") * F.col("_new")).alias("dw"))))
+        delta = deltas.groupBy("asin").agg(*_per_star(F.col("dc"), "dc"), *_per_star(F.col("dw"), "dw"))
+        prev = keyed_table.read_current(spark, products_dir, ["asin"], PRODUCT_SCHEMA,
+                                        before=batch_id, only=delta.select("asin"))
+        merged = delta.join(prev, delta["asin"].eqNullSafe(prev["asin"]), "left").select(
+            delta["asin"],
+            *[(F.col(f"dc{s}") + F.coalesce(prev[f"c{s}"], F.lit(0))).alias(f"c{s}") for s in R.STARS],
+            *[(F.col(f"dw{s}") + F.coalesce(prev[f"w{s}"], F.lit(0))).alias(f"w{s}") for s in R.STARS])
+        merged = merged.withColumns({"n_reviews": R.total_of("c"), "total_weight": R.total_of("w")})
+        keyed_table.upsert(ratings_from_histograms(merged), products_dir, batch_id)
 
     return each_batch
 
