@@ -169,10 +169,18 @@ def rating_counts_from_json(review_lines: DataFrame) -> DataFrame:
     Every JSON-object line counts once; its rating is overall when a JSON
     number, otherwise the null group. 5 and 5.0 are one group.
     Columns: overall (double), n.
+
+    Only one field is needed, so lines are not turned into full variants:
+    a streaming object check and a one-field parse are cheaper on long
+    review texts. The one-field parse reads the quoted strings "NaN" and
+    "Infinity" as doubles; a JSON number is never NaN or infinite, so those
+    fall in the null group like every other non-number.
     """
-    v = parsed_line("line")
-    staged = review_lines.select(v.alias("_v")).where(is_object(F.col("_v")))
-    return (staged.select(json_field(F.col("_v"), "overall", "double").alias("overall"))
+    line = F.trim(F.col("line"))
+    objects = review_lines.where(F.json_object_keys(line).isNotNull())
+    value = F.from_json(line, "overall double")["overall"]
+    overall = F.when(~F.isnan(value) & (F.abs(value) != F.lit(float("inf"))), value)
+    return (objects.select(overall.alias("overall"))
             .groupBy("overall").agg(F.count(F.lit(1)).alias("n")))
 
 

@@ -253,3 +253,14 @@ def test_rating_counts_text(spark, sf_odd):
     total = sum(ast.literal_eval(r.line)[1] for r in T.rating_count_lines(counts).collect())
     assert total == read_table(spark, sf_odd, "raw_reviews").count()
     assert counts.agg(F.sum("n")).first()[0] == total
+
+
+def test_rating_counts_from_json_non_numbers(spark):
+    # Made-up dump lines for the test.
+    rows = [(1, "f", '{"overall": "NaN"}'), (2, "f", '{"overall": "Infinity"}'),
+            (3, "f", '{"overall": 5}'), (4, "f", '{"overall": "5.0"}'),
+            (5, "f", '{"overall": true}'), (6, "f", '{"overall": [5]}'),
+            (7, "f", '  {"overall": 5.0}  '), (8, "f", '{"overall": 4.0'), (9, "f", "")]
+    df = spark.createDataFrame(rows, "line_id long, source_file string, line string")
+    got = {r.overall: r.n for r in R.rating_counts_from_json(df).collect()}
+    assert got == {None: 5, 5.0: 2}
