@@ -264,3 +264,16 @@ def test_rating_counts_from_json_non_numbers(spark):
     df = spark.createDataFrame(rows, "line_id long, source_file string, line string")
     got = {r.overall: r.n for r in R.rating_counts_from_json(df).collect()}
     assert got == {None: 5, 5.0: 2}
+
+
+def test_dump_files_convert_and_count(spark, sf_odd, scratch):
+    reviews = read_table(spark, sf_odd, "raw_reviews")
+    dump = os.path.join(scratch, "dump_for_convert")
+    R.segment_reviews(reviews, dump, rows_per_file=1000)
+    table = R.convert_to_parquet(spark, dump, os.path.join(scratch, "converted"))
+    assert_same_rows(table, reviews, R.REVIEW_COLUMNS, rel=1e-6)
+    from ratewise.operators.distributions import rating_counts
+    expected = {(None if r.overall is None else float(r.overall)): r.n
+                for r in rating_counts(reviews).collect()}
+    got = {r.overall: r.n for r in R.rating_counts_from_dump(spark, dump, partitions=4).collect()}
+    assert got == expected
