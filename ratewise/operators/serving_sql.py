@@ -105,3 +105,37 @@ UNION ALL SELECT 'zero_price', count(*) FILTER (WHERE price = 0) FROM catalog
 UNION ALL SELECT 'repeated_asin', CAST(coalesce(sum(n - 1), 0) AS BIGINT)
           FROM (SELECT count(*) AS n FROM catalog GROUP BY asin)
 """
+
+PUBLISH_SERVING_TABLES_SQL = f"""
+WITH {_PRODUCT_KEYS}, sr AS ({_SERVING_REVIEWS})
+SELECT 'serving_reviews' AS "table", CAST(count(*) AS BIGINT) AS n_rows FROM sr
+UNION ALL SELECT 'serving_reviewers', CAST(count(*) AS BIGINT) FROM rs
+UNION ALL SELECT 'serving_products', CAST(count(*) AS BIGINT) FROM sp
+"""
+
+
+def _most_requested(route: str, column: str) -> str:
+    return f"""(SELECT {column} FROM lookup_requests
+   WHERE route = '{route}' AND {column} IS NOT NULL
+   GROUP BY {column} ORDER BY count(*) DESC, {column} ASC LIMIT 1)"""
+
+
+TOP_REVIEWS_SQL = f"""
+WITH {NORMAL_SCORES_CTE}, sr AS ({_SERVING_REVIEWS}),
+ranked AS (
+  SELECT *, CAST(row_number() OVER (ORDER BY reviewer_score DESC, {_RECENCY}) AS INTEGER) AS rank
+  FROM sr WHERE asin = {_most_requested('product', 'asin')}
+)
+SELECT rank, reviewer_id, reviewer_name, overall, summary, review_text, reviewer_score
+FROM ranked WHERE rank <= 10
+"""
+
+REVIEWS_BY_REVIEWER_SQL = f"""
+WITH {NORMAL_SCORES_CTE}, sr AS ({_SERVING_REVIEWS}),
+ranked AS (
+  SELECT *, CAST(row_number() OVER (ORDER BY {_RECENCY}) AS INTEGER) AS rank
+  FROM sr WHERE reviewer_id = {_most_requested('reviewer', 'reviewer_id')}
+)
+SELECT rank, asin, overall, summary, review_text, unix_review_time, reviewer_score
+FROM ranked WHERE rank <= 10
+"""
