@@ -164,3 +164,8 @@ SELECT n.asin, n.avg_rating, n.n_reviews, n.weighted_rating AS normal_rating,
        u.weighted_rating AS uniform_rating, u.weighted_rating - n.weighted_rating AS difference
 FROM normal n JOIN uniform u ON n.asin IS NOT DISTINCT FROM u.asin
 """
+
+
+def product_scores_cte_over(source: str) -> str:
+    """``PRODUCT_SCORES_CTE`` reading the reviews from view or CTE ``source``."""
+    return PRODUCT_SCORES_CTE.replace("  FROM raw_reviews\n", f"  FROM {source}\n", 1)

@@ -6,6 +6,8 @@ a line counts when, trimmed, it is a JSON object, and each field is kept
 only when its JSON type fits.
 """
 
+from ratewise.operators.scoring_sql import product_scores_cte_over
+
 _LINE = "trim(line)"
 _NUMBER = "('BIGINT', 'UBIGINT', 'DOUBLE')"
 _INTEGER = "('BIGINT', 'UBIGINT')"
@@ -63,3 +65,19 @@ SELECT reviewer_id, asin, reviewer_name, helpful, review_text, overall, summary,
        unix_review_time, review_time
 FROM raw_reviews
 """
+
+# Reviews after merging the dump lines into the review table, as the
+# incremental merge sees them (reviewer, product and rating are all it needs).
+_MERGED_REVIEWS = f"""merged AS (
+  SELECT reviewer_id, asin, overall FROM raw_reviews
+  UNION ALL
+  SELECT reviewer_id, asin, overall FROM ({READ_REVIEWS_SQL})
+)"""
+
+
+INCREMENTAL_SERVING_UPSERT_SQL = f"""
+WITH {_MERGED_REVIEWS},
+{product_scores_cte_over('merged')}
+SELECT asin, avg_rating, weighted_rating, n_reviews FROM ps
+WHERE asin IN (SELECT asin FROM catalog)
+"""

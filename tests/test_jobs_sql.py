@@ -28,6 +28,8 @@ CASES = [
     ("import_group_shift_text", tuple_text_sql.IMPORT_GROUP_SHIFT_TEXT_SQL,
      ["brand", "avg_inflation", "n_products"]),
     ("publish_serving_tables", serving_sql.PUBLISH_SERVING_TABLES_SQL, ["table", "n_rows"]),
+    ("incremental_serving_upsert", reviews_sql.INCREMENTAL_SERVING_UPSERT_SQL,
+     ["asin", "avg_rating", "weighted_rating", "n_reviews"]),
     ("top_reviews", serving_sql.TOP_REVIEWS_SQL,
      ["rank", "reviewer_id", "reviewer_name", "overall", "summary", "review_text",
       "reviewer_score"]),
