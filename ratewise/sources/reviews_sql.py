@@ -81,3 +81,13 @@ WITH {_MERGED_REVIEWS},
 SELECT asin, avg_rating, weighted_rating, n_reviews FROM ps
 WHERE asin IN (SELECT asin FROM catalog)
 """
+
+COMPACT_SERVING_STORE_SQL = f"""
+WITH {_MERGED_REVIEWS},
+{product_scores_cte_over('merged')},
+sp AS (SELECT DISTINCT c.asin FROM catalog c JOIN ps ON c.asin = ps.asin)
+SELECT 'serving_reviews' AS "table", CAST(count(*) AS BIGINT) AS n_rows
+FROM merged m JOIN rs ON m.reviewer_id IS NOT DISTINCT FROM rs.reviewer_id
+UNION ALL SELECT 'serving_reviewers', CAST(count(*) AS BIGINT) FROM rs
+UNION ALL SELECT 'serving_products', CAST(count(*) AS BIGINT) FROM sp
+"""

@@ -30,6 +30,7 @@ CASES = [
     ("publish_serving_tables", serving_sql.PUBLISH_SERVING_TABLES_SQL, ["table", "n_rows"]),
     ("incremental_serving_upsert", reviews_sql.INCREMENTAL_SERVING_UPSERT_SQL,
      ["asin", "avg_rating", "weighted_rating", "n_reviews"]),
+    ("compact_serving_store", reviews_sql.COMPACT_SERVING_STORE_SQL, ["table", "n_rows"]),
     ("top_reviews", serving_sql.TOP_REVIEWS_SQL,
      ["rank", "reviewer_id", "reviewer_name", "overall", "summary", "review_text",
       "reviewer_score"]),
