@@ -2,8 +2,9 @@
 
 Jobs that cut lineage or stage intermediate tables write below the folder the
 cluster names in ``spark.checkpoint.dir``: it is shared by all executors and
-survives the loss of any one of them. Nothing here falls back to a
-machine-local temporary folder; a caller without that setting must provide one.
+survives the loss of any one of them. Without that setting the folder goes
+below the session's warehouse folder, never to a machine-local temporary
+folder.
 """
 
 from __future__ import annotations
