@@ -128,7 +128,15 @@ def stream_reviewer_scores(reviews: DataFrame, table: str, checkpoint: str,
     return _run(writer, available_now)
 
 
-PAIR_SCHEMA = "reviewer_id string, asin string, star int, n bigint, batch_id int, attempt bigint"
+PAIR_SCHEMA = ("reviewer_id string, asin string, star int, n bigint, batch_id int, attempt bigint, "
+               "bucket int")
+# The pair log is laid out by a hash of reviewer_id so that a micro-batch
+# reads only the buckets of the reviewers it touched.
+PAIR_BUCKETS = 64
+
+
+def _bucket(reviewer_id):
+    return F.pmod(F.xxhash64(reviewer_id), F.lit(PAIR_BUCKETS)).cast("int")
 
 
 REVIEWER_SCHEMA = ("reviewer_id string, score double, units bigint, c1 bigint, c2 bigint, "
@@ -150,8 +158,9 @@ def _product_batch(store: str):
     reviewers' units before (u) and after (u'): a new count n adds n to c_s
     and n * u' to w_s of its product; every earlier count n of a touched
     reviewer adds n * (u' - u) to w_s. Only the touched reviewers' pairs are
-    read, so a heavily reviewed product is not rescanned on every batch. All
-    state is read as it was before the batch, so a replay computes the same.
+    used, and only the pair-log buckets holding them are read, so a heavily
+    reviewed product is not rescanned on every batch. All state is read as it
+    was before the batch, so a replay computes the same.
     """
     store = store.rstrip("/")
     pairs_dir, reviewers_dir, products_dir = (f"{store}/pairs", f"{store}/reviewer_scores",
@@ -163,7 +172,8 @@ def _product_batch(store: str):
                      .where(F.col("star").isNotNull())
                      .groupBy("reviewer_id", "asin", "star").agg(F.count(F.lit(1)).alias("n")))
         # The pair log is additive: every batch folder holds that batch's counts.
-        keyed_table.upsert(new_pairs, pairs_dir, batch_id)
+        keyed_table.upsert(new_pairs.withColumn("bucket", _bucket(F.col("reviewer_id"))),
+                           pairs_dir, batch_id, partition_by="bucket")
         new_pairs = keyed_table.read_log(spark, pairs_dir, PAIR_SCHEMA, batch=batch_id).select(
             "reviewer_id", "asin", "star", "n")
         touched = new_pairs.select("reviewer_id").distinct()
@@ -182,7 +192,11 @@ def _product_batch(store: str):
         units = scored.select(F.col("reviewer_id").alias("_rid"), F.col("units").alias("_new"),
                               "_old_units")
 
-        earlier = keyed_table.read_log(spark, pairs_dir, PAIR_SCHEMA, before=batch_id)
+        # At most PAIR_BUCKETS values come back: the buckets to read.
+        buckets = [r[0] for r in keyed_table.read_log(spark, pairs_dir, PAIR_SCHEMA, batch=batch_id)
+                   .select("bucket").distinct().collect()]
+        earlier = keyed_table.read_log(spark, pairs_dir, PAIR_SCHEMA, before=batch_id,
+                                       where=F.col("bucket").isin(buckets))
         earlier = earlier.join(units, earlier["reviewer_id"].eqNullSafe(units["_rid"]), "inner")
         fresh = new_pairs.join(units, new_pairs["reviewer_id"].eqNullSafe(units["_rid"]), "inner")
         deltas = (earlier.select("asin", "star", F.lit(0).cast("bigint").alias("dc"),
