@@ -364,23 +364,39 @@ def ingest_catalog(spark: SparkSession, root: str) -> DataFrame:
 
 # Serving tables and pages
 
-def _serving_inputs(spark: SparkSession, root: str):
-    reviews = _reviews(spark, root)
-    return reviews, scoring.reviewer_scores(reviews)
+class _Serving:
+    """The serving tables of one table folder, built on one reviewer-score plan.
+
+    Queries that combine several serving tables share that plan, so Spark
+    can reuse its shuffles instead of scoring the reviewers again.
+    """
+
+    def __init__(self, spark: SparkSession, root: str) -> None:
+        self.reviews = _reviews(spark, root)
+        self.scores = scoring.reviewer_scores(self.reviews)
+        self.catalog = _catalog(spark, root)
+
+    def reviews_table(self) -> DataFrame:
+        return serving.serving_reviews(self.reviews, self.scores)
+
+    def reviewers_table(self) -> DataFrame:
+        return serving.serving_reviewers(self.reviews, self.scores)
+
+    def products_table(self) -> DataFrame:
+        return serving.serving_products(self.catalog,
+                                        scoring.product_scores(self.reviews, self.scores))
 
 
 def _serving_reviews(spark: SparkSession, root: str) -> DataFrame:
-    reviews, scores = _serving_inputs(spark, root)
-    return serving.serving_reviews(reviews, scores)
+    return _Serving(spark, root).reviews_table()
 
 
 def _serving_reviewers(spark: SparkSession, root: str) -> DataFrame:
-    reviews, scores = _serving_inputs(spark, root)
-    return serving.serving_reviewers(reviews, scores)
+    return _Serving(spark, root).reviewers_table()
 
 
 def _serving_products(spark: SparkSession, root: str) -> DataFrame:
-    return serving.serving_products(_catalog(spark, root), _product_scores(spark, root))
+    return _Serving(spark, root).products_table()
 
 
 def serving_reviews(spark: SparkSession, root: str) -> DataFrame:
@@ -410,12 +426,14 @@ def top_reviews_per_product(spark: SparkSession, root: str) -> DataFrame:
 
 def product_profiles(spark: SparkSession, root: str) -> DataFrame:
     """Every product page: title, both ratings and top reviews."""
-    return serving.product_profiles(_serving_products(spark, root), _serving_reviews(spark, root))
+    tables = _Serving(spark, root)
+    return serving.product_profiles(tables.products_table(), tables.reviews_table())
 
 
 def reviewer_profiles(spark: SparkSession, root: str) -> DataFrame:
     """Every reviewer page: name, score, histogram and recent reviews."""
-    return serving.reviewer_profiles(_serving_reviewers(spark, root), _serving_reviews(spark, root))
+    tables = _Serving(spark, root)
+    return serving.reviewer_profiles(tables.reviewers_table(), tables.reviews_table())
 
 
 def _most_requested(spark: SparkSession, root: str, route: str, column: str) -> str:
@@ -474,9 +492,9 @@ def lookup_reviews(spark: SparkSession, root: str) -> DataFrame:
 
 def resolve_lookup_requests(spark: SparkSession, root: str) -> DataFrame:
     """Whether each logged request finds its page."""
-    return lookups.resolve_lookup_requests(_requests(spark, root), _serving_products(spark, root),
-                                           _serving_reviewers(spark, root),
-                                           _serving_reviews(spark, root))
+    tables = _Serving(spark, root)
+    return lookups.resolve_lookup_requests(_requests(spark, root), tables.products_table(),
+                                           tables.reviewers_table(), tables.reviews_table())
 
 
 # Data quality
