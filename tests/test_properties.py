@@ -58,6 +58,31 @@ def test_scores_match_plain_python(spark, many):
         assert r.n_reviews == sum(counts)
 
 
+names = st.one_of(st.none(), st.text(
+    alphabet=st.characters(blacklist_categories=("Cs",)), max_size=30))
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(names, min_size=1, max_size=20, unique=True))
+def test_tuple_text_round_trips_any_name(spark, scratch, brands):
+    import ast
+    import os
+    import uuid
+
+    from ratewise.sources import tuple_text as T
+    rows = [(b, 0.1 * i, i + 1, i + 1) for i, b in enumerate(brands)]
+    groups = spark.createDataFrame(
+        rows, "brand string, avg_inflation double, n_products long, position long")
+    lines = T.group_shift_lines(groups).collect()
+    for r in lines:
+        brand, inflation, n = ast.literal_eval(r.line)
+        assert brand == brands[r.position - 1] and n == r.position
+    path = os.path.join(scratch, f"names-{uuid.uuid4().hex}")
+    T.write_lines(T.group_shift_lines(groups), path)
+    back = {r.n_products: r.brand for r in T.read_group_shift_lines(spark, path).collect()}
+    assert back == {i + 1: b for i, b in enumerate(brands)}
+
+
 def test_equal_weights_give_the_plain_mean(spark):
     # Every reviewer has the same balanced ten-review history, so every review
     # weighs the same positive number of units.
