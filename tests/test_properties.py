@@ -83,6 +83,40 @@ def test_tuple_text_round_trips_any_name(spark, scratch, brands):
     assert back == {i + 1: b for i, b in enumerate(brands)}
 
 
+_json_values = st.one_of(
+    st.none(), st.booleans(), st.text(max_size=12),
+    st.integers(min_value=-2 ** 31, max_value=2 ** 31 - 1),
+    st.floats(allow_nan=False, allow_infinity=False, width=32),
+    st.lists(st.integers(min_value=0, max_value=1000), max_size=3))
+_review_keys = ["reviewerID", "asin", "reviewerName", "helpful", "reviewText", "overall",
+                "summary", "unixReviewTime", "reviewTime", "verified"]
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.dictionaries(st.sampled_from(_review_keys), _json_values, max_size=10),
+                min_size=1, max_size=15), st.booleans())
+def test_review_lines_read_like_python_json(spark, objects, ascii_only):
+    import json
+
+    from ratewise.sources import reviews as R
+    from tests.test_sources import py_review
+
+    lines = [json.dumps(o, ensure_ascii=ascii_only) for o in objects]
+    df = spark.createDataFrame([(i, "f", line) for i, line in enumerate(lines)],
+                               "line_id long, source_file string, line string")
+    got = {r.line_id: r for r in R.read_reviews(df).collect()}
+    assert set(got) == set(range(len(lines)))
+    for i, line in enumerate(lines):
+        expected = py_review(line)
+        row = got[i]
+        actual = tuple(row[c] for c in R.REVIEW_COLUMNS)
+        for a, e in zip(actual, expected):
+            if isinstance(e, float) and a is not None:
+                assert math.isclose(a, e, rel_tol=1e-6, abs_tol=1e-30)
+            else:
+                assert a == e, (line, actual, expected)
+
+
 def test_equal_weights_give_the_plain_mean(spark):
     # Every reviewer has the same balanced ten-review history, so every review
     # weighs the same positive number of units.
