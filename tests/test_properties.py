@@ -117,6 +117,39 @@ def test_review_lines_read_like_python_json(spark, objects, ascii_only):
                 assert a == e, (line, actual, expected)
 
 
+_catalog_records = st.fixed_dictionaries({}, optional={
+    "asin": st.text(max_size=10),
+    "title": st.one_of(st.none(), st.text(max_size=20)),
+    "brand": st.one_of(st.none(), st.text(max_size=10)),
+    "price": st.one_of(st.none(), st.floats(allow_nan=False, allow_infinity=False, width=32)),
+    "salesRank": st.dictionaries(st.text(min_size=1, max_size=8),
+                                 st.integers(min_value=0, max_value=10 ** 6), max_size=3),
+    "categories": st.lists(st.lists(st.text(max_size=8), max_size=3), max_size=3),
+})
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(_catalog_records, min_size=1, max_size=12))
+def test_catalog_literals_read_like_python(spark, records):
+    from ratewise.sources import catalog as C
+
+    lines = [repr(r) for r in records]
+    df = spark.createDataFrame([(i, "m", line) for i, line in enumerate(lines)],
+                               "line_id long, source_file string, line string")
+    got = {r.line_id: r for r in C.read_literal_records(df).collect()}
+    for i, record in enumerate(records):
+        row = got[i]
+        assert row.corrupt_record is None
+        assert row.asin == record.get("asin") and row.title == record.get("title")
+        assert row.brand == record.get("brand")
+        assert row.categories == record.get("categories")
+        assert (row.sales_rank if row.sales_rank is not None else None) == record.get("salesRank")
+        price = record.get("price")
+        assert (row.price is None) == (price is None)
+        if price is not None:
+            assert math.isclose(row.price, price, rel_tol=1e-12, abs_tol=1e-300)
+
+
 def test_equal_weights_give_the_plain_mean(spark):
     # Every reviewer has the same balanced ten-review history, so every review
     # weighs the same positive number of units.
