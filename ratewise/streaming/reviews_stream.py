@@ -28,6 +28,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ratewise.functions import ratings as R
 from ratewise.functions import trust as T
 from ratewise.operators.scoring import ratings_from_histograms
+from ratewise.session import checkpoint_root
 from ratewise.sources.reviews import ingest_review_lines
 from ratewise.streaming import keyed_table
 
@@ -130,8 +131,8 @@ def stream_reviewer_scores(reviews: DataFrame, table: str, checkpoint: str,
 
 PAIR_SCHEMA = ("reviewer_id string, asin string, star int, n bigint, batch_id int, attempt bigint, "
                "bucket int")
-# The pair log is laid out by a hash of reviewer_id so that a micro-batch
-# reads only the buckets of the reviewers it touched.
+# The pair log and the reviewer and product tables are laid out by a hash of
+# their key, so that a micro-batch reads only the buckets of the keys it touched.
 PAIR_BUCKETS = 64
 
 
@@ -168,6 +169,7 @@ def _product_batch(store: str):
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        checkpoint_root(spark)
         new_pairs = (batch.select("reviewer_id", "asin", R.star("overall").alias("star"))
                      .where(F.col("star").isNotNull())
                      .groupBy("reviewer_id", "asin", "star").agg(F.count(F.lit(1)).alias("n")))
@@ -177,9 +179,13 @@ def _product_batch(store: str):
         new_pairs = keyed_table.read_log(spark, pairs_dir, PAIR_SCHEMA, batch=batch_id).select(
             "reviewer_id", "asin", "star", "n")
         touched = new_pairs.select("reviewer_id").distinct()
+        # At most PAIR_BUCKETS values come back: the reviewer buckets to read.
+        buckets = [r[0] for r in keyed_table.read_log(spark, pairs_dir, PAIR_SCHEMA, batch=batch_id)
+                   .select("bucket").distinct().collect()]
+        in_buckets = F.col("bucket").isin(buckets)
 
         old = keyed_table.read_current(spark, reviewers_dir, ["reviewer_id"], REVIEWER_SCHEMA,
-                                       before=batch_id, only=touched)
+                                       before=batch_id, only=touched, where=in_buckets)
         added = new_pairs.groupBy("reviewer_id").agg(*_per_star(F.col("n"), "d"))
         hist = added.join(old, added["reviewer_id"].eqNullSafe(old["reviewer_id"]), "left").select(
             added["reviewer_id"],
@@ -188,30 +194,34 @@ def _product_batch(store: str):
         hist = hist.withColumn("n_reviews", R.total_of("c"))
         scored = _scored(hist).join(hist.select(F.col("reviewer_id").alias("_r"), "_old_units"),
                                     F.col("reviewer_id").eqNullSafe(F.col("_r")))
-        keyed_table.upsert(scored.drop("_r", "_old_units"), reviewers_dir, batch_id)
+        keyed_table.upsert(scored.drop("_r", "_old_units")
+                           .withColumn("bucket", _bucket(F.col("reviewer_id"))),
+                           reviewers_dir, batch_id, partition_by="bucket")
         units = scored.select(F.col("reviewer_id").alias("_rid"), F.col("units").alias("_new"),
                               "_old_units")
 
-        # At most PAIR_BUCKETS values come back: the buckets to read.
-        buckets = [r[0] for r in keyed_table.read_log(spark, pairs_dir, PAIR_SCHEMA, batch=batch_id)
-                   .select("bucket").distinct().collect()]
         earlier = keyed_table.read_log(spark, pairs_dir, PAIR_SCHEMA, before=batch_id,
-                                       where=F.col("bucket").isin(buckets))
+                                       where=in_buckets)
         earlier = earlier.join(units, earlier["reviewer_id"].eqNullSafe(units["_rid"]), "inner")
         fresh = new_pairs.join(units, new_pairs["reviewer_id"].eqNullSafe(units["_rid"]), "inner")
         deltas = (earlier.select("asin", "star", F.lit(0).cast("bigint").alias("dc"),
                                  (F.col("n") * (F.col("_new") - F.col("_old_units"))).alias("dw"))
                   .unionByName(fresh.select("asin", "star", F.col("n").alias("dc"),
                                             (F.col("n") * F.col("_new")).alias("dw"))))
-        delta = deltas.groupBy("asin").agg(*_per_star(F.col("dc"), "dc"), *_per_star(F.col("dw"), "dw"))
+        delta = (deltas.groupBy("asin").agg(*_per_star(F.col("dc"), "dc"), *_per_star(F.col("dw"), "dw"))
+                 .withColumn("bucket", _bucket(F.col("asin"))).checkpoint(eager=True))
+        # At most PAIR_BUCKETS values come back: the product buckets to read.
+        product_buckets = [r[0] for r in delta.select("bucket").distinct().collect()]
         prev = keyed_table.read_current(spark, products_dir, ["asin"], PRODUCT_SCHEMA,
-                                        before=batch_id, only=delta.select("asin"))
+                                        before=batch_id, only=delta.select("asin"),
+                                        where=F.col("bucket").isin(product_buckets))
         merged = delta.join(prev, delta["asin"].eqNullSafe(prev["asin"]), "left").select(
             delta["asin"],
             *[(F.col(f"dc{s}") + F.coalesce(prev[f"c{s}"], F.lit(0))).alias(f"c{s}") for s in R.STARS],
             *[(F.col(f"dw{s}") + F.coalesce(prev[f"w{s}"], F.lit(0))).alias(f"w{s}") for s in R.STARS])
         merged = merged.withColumns({"n_reviews": R.total_of("c"), "total_weight": R.total_of("w")})
-        keyed_table.upsert(ratings_from_histograms(merged), products_dir, batch_id)
+        keyed_table.upsert(ratings_from_histograms(merged).withColumn("bucket", _bucket(F.col("asin"))),
+                           products_dir, batch_id, partition_by="bucket")
 
     return each_batch
 
