@@ -201,3 +201,15 @@ def test_page_bias_uses_latest_readable_fetch(spark):
     items = P.page_histograms(pages, keep_fetched_at=True)
     rows = {r.star: r.total for r in crawl.page_highlight_bias(items).collect()}
     assert rows == {1: 25, 2: 0, 3: 0, 4: 25, 5: 50}
+
+
+def test_single_quoted_markup(spark):
+    from datetime import datetime
+    page = (EXAMPLE_PAGE.replace('class="a-link-normal a-text-normal product-reviews-link"',
+                                 "class='a-link-normal a-text-normal product-reviews-link'")
+            .replace('id="histogramTable"', "id='histogramTable'")
+            .replace('title="5 stars represent 50% of rating"', "title='5 stars represent 50% of rating'"))
+    pages = spark.createDataFrame([(1, "P1", datetime(2015, 4, 12), 200, page)], PAGE_SCHEMA)
+    (t,) = P.extract_page_totals(pages).collect()
+    assert (t.total_count, t.t1, t.t4, t.t5) == (1250, 313, 313, 625)
+    assert brute_totals(page) == (1250, [313, 0, 0, 313, 625])
