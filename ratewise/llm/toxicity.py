@@ -46,12 +46,9 @@ IDENTITY_TERMS = (
     ("old", "young"),
 )
 
-_BREAKS = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
-
-
 def _word_hashes(texts: words.Texts) -> tuple[np.ndarray, np.ndarray]:
     """Hash and text number of every word of letters and digits."""
-    start, end, owner = texts.spans(_BREAKS[texts.data])
+    start, end, owner = texts.plain_words()
     return texts.hashes(start, end), owner
 
 

@@ -52,6 +52,7 @@ def _table(holds) -> np.ndarray:
 
 
 _SPACE = _table(lambda b: b == 0x20 or 0x09 <= b <= 0x0D)
+_PUNCTUATION = _table(lambda b: b < 128 and not chr(b).isalnum())
 _LOWER = _table(lambda b: b + 32 if 65 <= b <= 90 else b).astype(np.uint8)
 _VALUES = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(_BASE))
 
@@ -97,6 +98,10 @@ class Texts:
         """Start, end and text number of every word."""
         return self.spans(_SPACE[self.data])
 
+    def plain_words(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The same for words of letters and digits, without ASCII punctuation."""
+        return self.spans(_PUNCTUATION[self.data])
+
     def lines(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Start, end and text number of every line that has a word."""
         start, end, owner = self.spans(self.data == 10)
@@ -117,13 +122,13 @@ def shingles(hashes: np.ndarray, owner: np.ndarray, k: int) -> tuple[np.ndarray,
     return mix(total[first]), first
 
 
-def shingle_sets(texts: Texts, k: int) -> Iterator[np.ndarray]:
+def shingle_sets(texts: Texts, k: int, plain: bool = False) -> Iterator[np.ndarray]:
     """For each text, the sorted distinct hashes of its runs of ``k`` words.
 
-    A text of fewer than ``k`` words has its whole sequence as the only
-    element; a text without words has an empty set.
+    ``plain`` words have no punctuation. A text of fewer than ``k`` words has its
+    whole sequence as the only element; a text without words has an empty set.
     """
-    start, end, owner = texts.words()
+    start, end, owner = texts.plain_words() if plain else texts.words()
     words = texts.hashes(start, end)
     found, first = shingles(words, owner, k)
     bounds = np.searchsorted(owner[first], np.arange(texts.n + 1))
