@@ -64,8 +64,8 @@ def tiles(elements: np.ndarray, percent: int) -> np.ndarray:
 
 
 def bitmap(elements: np.ndarray) -> bytes:
-    """A bit for each hashed element, in about as many bits as there are elements."""
-    bits = 1 << max(6, (len(elements) - 1).bit_length())
+    """A bit for each hashed element, in at least eight times as many bits."""
+    bits = 8 << max(3, (len(elements) - 1).bit_length())
     held = np.zeros(bits, dtype=bool)
     held[(elements >> np.uint64(13)) & np.uint64(bits - 1)] = True
     return np.packbits(held).tobytes()
@@ -152,44 +152,64 @@ def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return with_sets(possible_pairs, "elements").mapInPandas(similar, "a long, b long")
 
 
-# Sets of a tile that one task compares with as many others.
-BLOCK_SETS = 2000
+# Elements of a tile's sets that one task compares with as many others.
+BLOCK_ELEMENTS = 1_000_000
+
+
+def _join_groups(component: np.ndarray, node: np.ndarray, elements: list[np.ndarray],
+                 own: np.ndarray | None, percent: int) -> list[tuple[int, int]]:
+    """Similar pairs that join different components, each joined once.
+
+    Sets are in order of size. With ``own``, only sets of different blocks meet.
+    """
+    n = np.array([len(e) for e in elements])
+    maps = [np.frombuffer(bitmap(e), np.uint8) for e in elements]
+    size = min(map(len, maps))
+    bits = np.concatenate([_fold(m[None], size) for m in maps])
+    component, found = component.copy(), []
+    for i in range(len(n) - 1):
+        rest = np.arange(i + 1, np.searchsorted(n, n[i] * 100 // percent, side="right"))
+        rest = rest[component[rest] != component[i]]
+        if own is not None:
+            rest = rest[own[rest] != own[i]]
+        if len(rest):
+            rest = rest[may_be_similar(n[i], bits[i:i + 1], n[rest], bits[rest], percent)]
+        for j in rest:
+            if component[j] != component[i]:
+                both = len(np.intersect1d(elements[i], elements[j], assume_unique=True))
+                if 100 * both >= percent * (n[i] + n[j] - both):
+                    found.append((int(node[i]), int(node[j])))
+                    component[component == component[j]] = component[i]
+    return found
 
 
 def _across_groups(shared: DataFrame, groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Pairs of nodes in one tile but in different connected groups that may be similar."""
+    """Links between different connected groups that have sets in one tile."""
     placed = shared.join(groups, "node", "left").select(
-        "tile", "node", F.coalesce("component", "node").alias("component"))
+        "tile", "node", F.coalesce("component", "node").alias("component")).join(
+        sets.select("node", "n"), "node")
     mixed = placed.groupBy("tile").agg(
-        F.count("*").alias("members"), F.min("component").alias("low"), F.max("component").alias("high")
+        F.count("*").alias("members"), F.sum("n").alias("size"),
+        F.min("component").alias("low"), F.max("component").alias("high")
     ).where("members > 2 AND low < high")
-    blocks = F.ceil(F.col("members") / BLOCK_SETS).cast("int")
-    own = F.pmod(F.xxhash64("node"), blocks).cast("int")
+    blocks = F.ceil(F.col("size") / BLOCK_ELEMENTS).cast("int")
     # A large tile is cut into blocks, and every two blocks meet in one task.
-    rows = (placed.join(mixed, "tile").join(sets.select("node", "n", "bits"), "node")
-            .select("tile", "node", "component", "n", "bits", own.alias("own"),
-                    F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other"))
-            .withColumn("first", F.least("own", "other")).withColumn("second", F.greatest("own", "other")))
+    rows = (placed.join(mixed.select("tile", "size"), "tile")
+            .withColumn("own", F.pmod(F.xxhash64("node"), blocks).cast("int"))
+            .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
+            .select("tile", "node", "component", "own", F.least("own", "other").alias("first"),
+                    F.greatest("own", "other").alias("second"))
+            .join(sets.select("node", "elements"), "node"))
 
     def compare(block: pd.DataFrame) -> pd.DataFrame:
-        block = block.sort_values(["n", "node"], ignore_index=True)
-        node, component, n = (block[c].to_numpy() for c in ("node", "component", "n"))
-        own, within = block["own"].to_numpy(), block["first"].iloc[0] == block["second"].iloc[0]
-        size = min(map(len, block["bits"]))
-        bits = np.concatenate([_fold(np.frombuffer(b, np.uint8)[None], size) for b in block["bits"]])
-        found = []
-        for i in range(len(block) - 1):
-            past = np.searchsorted(n, n[i] * 100 // percent, side="right")
-            rest = np.arange(i + 1, past)
-            rest = rest[(component[rest] != component[i]) & (within | (own[rest] != own[i]))]
-            if len(rest):
-                rest = rest[may_be_similar(n[i], bits[i:i + 1], n[rest], bits[rest], percent)]
-                found.append(np.stack([np.minimum(node[rest], node[i]),
-                                       np.maximum(node[rest], node[i])], axis=1))
-        return pd.DataFrame(np.concatenate(found) if found else np.zeros((0, 2), np.int64),
-                            columns=["a", "b"])
-
-    return rows.groupBy("tile", "first", "second").applyInPandas(compare, "a long, b long").distinct()
+        block = block.iloc[np.argsort(block["elements"].map(len), kind="stable")]
+        across = block["first"].iloc[0] != block["second"].iloc[0]
+        found = _join_groups(block["component"].to_numpy(), block["node"].to_numpy(),
+                             [e.view(np.uint64) for e in block["elements"]],
+                             block["own"].to_numpy() if across else None, percent)
+        return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
+
+    return rows.groupBy("tile", "first", "second").applyInPandas(compare, "a long, b long")
 
 
 def similar_groups(docs: DataFrame, work_dir: str, shingle_words: int = 5, percent: int = 80,
@@ -227,7 +247,7 @@ def similar_groups(docs: DataFrame, work_dir: str, shingle_words: int = 5, perce
     stars = shared.where("node != least").select(F.col("least").alias("a"), F.col("node").alias("b"))
     links = kept(_links(stars.distinct(), sets, percent), "links")
     groups = connected_components(links, f"{work_dir}/groups")
-    more = kept(_links(_across_groups(shared, groups, sets, percent), sets, percent), "more-links")
+    more = kept(_across_groups(shared, groups, sets, percent), "more-links")
     groups = connected_components(links.unionByName(more), f"{work_dir}/all-groups")
 
     placed = signed.join(groups, "node", "left").select(
