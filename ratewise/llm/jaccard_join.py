@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from ratewise.llm import words
 from ratewise.llm.components import connected_components
+from ratewise.llm.grouping import links_by_group, lists
 from ratewise.session import scratch_dir
 from ratewise.sources.tables import read_table
 
@@ -32,7 +33,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # A band's largest set has about so many times the elements of its smallest.
 BAND_RATIO = 1.5
-# Parts beyond those that must agree; up to so many may be empty without being tiles.
+# Least number of parts beyond those that must agree. Their number also allows for
+# parts that are empty by chance: up to so many are no tiles, as all sets share them.
 SPARE_PARTS = 2
 
 
@@ -50,13 +52,15 @@ def tiles(elements: np.ndarray, percent: int) -> np.ndarray:
         most = 2 * (past - 1) * (100 - percent) // (100 + percent)
         if not n or not most:
             continue
-        parts = most + 1 + SPARE_PARTS
+        fullness = (past - 1) / BAND_RATIO / (most + 1)
+        spare = SPARE_PARTS + int(2 * np.exp(-fullness) * (most + 1))
+        parts = most + 1 + spare
         edges = np.searchsorted(elements, (np.arange(1, parts, dtype=np.uint64)
                                            * np.uint64((1 << 64) // parts)))
         edges = np.concatenate(([0], edges, [n]))
         sums = np.concatenate(([np.uint64(0)], np.cumsum(words.mix(elements))))
         full = edges[1:] > edges[:-1]
-        if parts - full.sum() > SPARE_PARTS:
+        if parts - full.sum() > spare:
             full[:] = True
         name = np.arange(parts, dtype=np.uint64) + np.uint64(past << 32)
         found.append(words.mix((sums[edges[1:]] - sums[edges[:-1]]) ^ words.mix(name))[full])
@@ -201,15 +205,16 @@ def _across_groups(shared: DataFrame, groups: DataFrame, sets: DataFrame, percen
                     F.greatest("own", "other").alias("second"))
             .join(sets.select("node", "elements"), "node"))
 
-    def compare(block: pd.DataFrame) -> pd.DataFrame:
-        block = block.iloc[np.argsort(block["elements"].map(len), kind="stable")]
-        across = block["first"].iloc[0] != block["second"].iloc[0]
-        found = _join_groups(block["component"].to_numpy(), block["node"].to_numpy(),
-                             [e.view(np.uint64) for e in block["elements"]],
-                             block["own"].to_numpy() if across else None, percent)
-        return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
+    def link(group: pa.RecordBatch) -> list[tuple[int, int]]:
+        elements = lists(group.column("elements"))
+        order = np.argsort([len(e) for e in elements], kind="stable")
+        across = group.column("first")[0].as_py() != group.column("second")[0].as_py()
+        own, component, node = (group.column(c).to_numpy()[order] for c in ("own", "component", "node"))
+        return _join_groups(component, node, [elements[i].view(np.uint64) for i in order],
+                            own if across else None, percent)
 
-    return rows.groupBy("tile", "first", "second").applyInPandas(compare, "a long, b long")
+    keys = ["tile", "first", "second"]
+    return links_by_group(rows.select(*keys, "own", "component", "node", "elements"), keys, link)
 
 
 def similar_groups(docs: DataFrame, work_dir: str, shingle_words: int = 5, percent: int = 80,

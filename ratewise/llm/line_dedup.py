@@ -15,7 +15,6 @@ import sys
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +22,7 @@ from pyspark.sql import functions as F
 
 from ratewise.llm import words
 from ratewise.llm.components import connected_components
+from ratewise.llm.grouping import links_by_group, lists
 from ratewise.session import scratch_dir
 from ratewise.sources.tables import read_table
 
@@ -41,11 +41,18 @@ def simhash_blocks(hashes: np.ndarray, first: np.ndarray) -> np.ndarray:
 
     ``hashes`` are those of all words, ``first`` the index of each line's first one.
     """
-    both = np.stack([words.mix(hashes), words.mix(hashes + np.uint64(1))], axis=1)
-    bits = np.unpackbits(both.view(np.uint8), axis=1)[:, :BITS]
     counts = np.diff(np.append(first, len(hashes)))
-    ones = np.add.reduceat(bits, first, axis=0, dtype=np.int32)
-    packed = np.packbits(2 * ones > counts[:, None], axis=1)
+    # Every 64-bit number holds several counters, wide enough for the longest line.
+    width = 16 if counts.max(initial=0) < 1 << 16 else 32
+    unit = np.uint64(sum(1 << at for at in range(0, 64, width)))
+    signs = np.zeros((2, len(first)), dtype=np.uint64)
+    for half, values in zip(signs, (words.mix(hashes), words.mix(hashes + np.uint64(1)))):
+        for shift in range(width):
+            ones = np.add.reduceat((values >> np.uint64(shift)) & unit, first)
+            for at in range(0, 64, width):
+                ones_here = (ones >> np.uint64(at)) & np.uint64((1 << width) - 1)
+                half |= (2 * ones_here > counts).astype(np.uint64) << np.uint64(at + shift)
+    packed = np.ascontiguousarray(signs.T).view(np.uint8)[:, :BITS // 8]
     weights = np.uint64(256) ** np.arange(BLOCK_BITS // 8, dtype=np.uint64)
     return packed.reshape(len(first), BITS // BLOCK_BITS, -1).astype(np.uint64) @ weights
 
@@ -114,28 +121,31 @@ def edit_distances(one: np.ndarray, others: np.ndarray) -> np.ndarray:
     return row[:, -1]
 
 
-def _compare(block: pd.DataFrame) -> pd.DataFrame:
-    """Similar lines that join different groups within one tile or two of its blocks."""
-    across = block["first"].iloc[0] != block["second"].iloc[0]
-    own, line = block["own"].to_numpy(), block["line"].to_numpy()
-    length = block["words"].map(len)
-    found, group = [], np.arange(len(block))
-    for _, rows in block.groupby(length).indices.items():
-        table = np.stack(block["words"].iloc[rows].to_list())
+def _link(group: pa.RecordBatch) -> list[tuple[int, int]]:
+    """Similar lines within one tile, or across two blocks of it, as joining links."""
+    across = group.column("first")[0].as_py() != group.column("second")[0].as_py()
+    own, line = group.column("own").to_numpy(), group.column("line").to_numpy()
+    lines = lists(group.column("words"))
+    by_length: dict[int, list[int]] = {}
+    for i, found in enumerate(lines):
+        by_length.setdefault(len(found), []).append(i)
+    links = []
+    for length, rows in by_length.items():
+        table, rows = np.stack([lines[i] for i in rows]), np.array(rows)
+        joined = np.arange(len(rows))
         for i in range(len(rows) - 1):
-            rest = np.arange(i + 1, len(rows))
-            rest = rest[group[rows[rest]] != group[rows[i]]]
+            rest = np.flatnonzero(joined[i + 1:] != joined[i]) + i + 1
             if across:
                 rest = rest[own[rows[rest]] != own[rows[i]]]
             # Similar lines have most words in common, in whatever place.
             rest = rest[np.isin(table[rest], table[i]).mean(axis=1) >= MIN_SIMILARITY]
             if len(rest):
-                near = edit_distances(table[i], table[rest]) <= (1 - MIN_SIMILARITY) * table.shape[1] + 1e-9
-                for j in rows[rest[near]]:
-                    if group[j] != group[rows[i]]:
-                        found.append((line[rows[i]], line[j]))
-                        group[group == group[j]] = group[rows[i]]
-    return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
+                near = edit_distances(table[i], table[rest]) <= (1 - MIN_SIMILARITY) * length + 1e-9
+                for j in rest[near]:
+                    if joined[j] != joined[i]:
+                        links.append((line[rows[i]], line[rows[j]]))
+                        joined[joined == joined[j]] = joined[i]
+    return links
 
 
 def repeated_lines(docs: DataFrame, work_dir: str) -> DataFrame:
@@ -168,7 +178,8 @@ def repeated_lines(docs: DataFrame, work_dir: str) -> DataFrame:
             .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
             .select("tile", "line", "own", F.least("own", "other").alias("first"),
                     F.greatest("own", "other").alias("second")).join(read, "line"))
-    links = rows.groupBy("tile", "first", "second").applyInPandas(_compare, "a long, b long")
+    keys = ["tile", "first", "second"]
+    links = links_by_group(rows.select(*keys, "own", "line", "words"), keys, _link)
     groups = connected_components(links, f"{work_dir}/groups")
 
     grouped = occurrences.join(groups.withColumnRenamed("node", "line"), "line", "left").where(
