@@ -67,9 +67,9 @@ def tiles(elements: np.ndarray, percent: int) -> np.ndarray:
     return np.concatenate(found) if found else np.zeros(0, dtype=np.uint64)
 
 
-def bitmap(elements: np.ndarray) -> bytes:
-    """A bit for each hashed element, in at least eight times as many bits."""
-    bits = 8 << max(3, (len(elements) - 1).bit_length())
+def bitmap(elements: np.ndarray, room: int = 8) -> bytes:
+    """A bit for each hashed element, in at least ``room`` times as many bits."""
+    bits = room << max(6, (len(elements) - 1).bit_length())
     held = np.zeros(bits, dtype=bool)
     held[(elements >> np.uint64(13)) & np.uint64(bits - 1)] = True
     return np.packbits(held).tobytes()
@@ -121,7 +121,7 @@ def _elements(docs: DataFrame, size: int) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([
                     batch.column(0).slice(row, texts.n),
                     pa.array([len(s) for s in sets], pa.int64()),
-                    pa.array(map(bitmap, sets), pa.binary()),
+                    pa.array([bitmap(s, room=1) for s in sets], pa.binary()),
                     pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64())),
                 ], names=["node", "n", "bits", "elements"])
 
