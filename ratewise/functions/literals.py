@@ -81,7 +81,7 @@ def _jsonable(value):
 
 
 def literal_to_json(text: str | None) -> str | None:
-    """Strict JSON for one Python literal, or None when ``text`` is not one.
+    """Strict ASCII JSON for one Python literal, or None when ``text`` is not one.
 
     Surrounding white space is ignored. Tuples and sets become arrays and
     non-string dict keys their text (``{1: 2}`` becomes ``{"1": 2}``).
@@ -93,7 +93,7 @@ def literal_to_json(text: str | None) -> str | None:
         return None
     try:
         value = ast.literal_eval(stripped)
-        return json.dumps(_jsonable(value), ensure_ascii=False, allow_nan=False)
+        return json.dumps(_jsonable(value), allow_nan=False)
     except (ValueError, SyntaxError, TypeError, MemoryError, RecursionError, OverflowError):
         return None
 

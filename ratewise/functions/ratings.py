@@ -14,8 +14,7 @@ def star(overall: Column | str = "overall") -> Column:
     4.9 counts as a four-star review; 0.0, 6.0 and null have no star.
     """
     col = F.col(overall) if isinstance(overall, str) else overall
-    s = F.floor(col).cast("int")
-    return F.when(s.between(1, 5), s)
+    return F.when((col >= 1) & (col < 6), F.floor(col).cast("int"))
 
 
 def star_counts(star_col: Column | str = "star", prefix: str = "c") -> list[Column]:

@@ -106,11 +106,12 @@ def brand_shift(catalog: DataFrame, product_scores: DataFrame, min_reviews: int
 def category_shift(catalog: DataFrame, product_scores: DataFrame, min_reviews: int = 5) -> DataFrame:
     """Each category name's mean inflation, a product counting at every level.
 
-    Catalog rows equal in asin and first path count once; each element of the
+    Catalog rows equal in asin and categories count once; each element of the
     path is one entry, equal names at any level or under any top level merge.
     Columns: category, avg_inflation, n_products, position.
     """
-    rows = catalog.select("asin", _path(catalog).alias("path")).distinct()
+    rows = (catalog.select("asin", "categories").distinct()
+            .select("asin", _path(catalog).alias("path")))
     joined = rows.join(_inflation(product_scores, min_reviews), "asin", "inner")
     entries = joined.select(F.explode("path").alias("category"), "inflation")
     return _ranked_groups(entries, "category")

@@ -34,7 +34,7 @@ FROM g
 
 CATEGORY_BREAKDOWN_SQL = f"""
 WITH {_INFLATION_CTE},
-r AS (SELECT DISTINCT asin, categories[1] AS path FROM catalog),
+r AS (SELECT asin, categories[1] AS path FROM (SELECT DISTINCT asin, categories FROM catalog)),
 e AS (SELECT unnest(r.path) AS category, s.inflation FROM r JOIN s ON r.asin = s.asin),
 g AS (SELECT category, avg(inflation) AS avg_inflation, count(*) AS n_products FROM e GROUP BY category)
 SELECT category, avg_inflation, n_products,

@@ -84,6 +84,13 @@ def resolve_lookup_requests(requests: DataFrame, products: DataFrame, reviewers:
     vk = (serving.where(F.col("reviewer_id").isNotNull() & F.col("asin").isNotNull())
           .select(F.col("reviewer_id").alias("_vr"), F.col("asin").alias("_va")).distinct()
           .withColumn("_vf", F.lit(True)))
-    out = req.join(pk, "_pk", "left").join(rk, "_rk", "left").join(vk, ["_vr", "_va"], "left")
-    found = F.coalesce(F.col("_pf"), F.col("_rf"), F.col("_vf"), F.lit(False))
-    return out.select("request_id", "route", found.alias("found"))
+    # Every request meets only the table of its route, and none joins on a null key.
+    is_pair = F.col("_vr").isNotNull() & F.col("_va").isNotNull()
+    parts = [(F.col("_pk").isNotNull(), pk, ["_pk"], "_pf"), (F.col("_rk").isNotNull(), rk, ["_rk"], "_rf"),
+             (is_pair, vk, ["_vr", "_va"], "_vf")]
+    out = req.where(F.col("_pk").isNull() & F.col("_rk").isNull() & ~is_pair).select(
+        "request_id", "route", F.lit(False).alias("found"))
+    for own, table, keys, found in parts:
+        out = out.unionByName(req.where(own).join(table, keys, "left").select(
+            "request_id", "route", F.coalesce(F.col(found), F.lit(False)).alias("found")))
+    return out

@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratewise.session import checkpoint_root
 from ratewise.sources.reviews import REVIEW_COLUMNS
 
 
@@ -21,34 +20,23 @@ def _as_rows(one_row: DataFrame, names: list[str]) -> DataFrame:
     return one_row.select(F.explode(pairs).alias("p")).select("p.check", "p.n_rows")
 
 
-# At most this many repeated-row hashes are broadcast to every task (8 bytes each).
-BROADCAST_CANDIDATES = 2_000_000
-
-
 def copy_groups(df: DataFrame, columns: list[str]) -> DataFrame:
     """Groups of rows equal in ``columns`` (null equal to null) with two or more members.
 
     Exact grouping on whole review rows would shuffle every row, texts
     included, since unique rows do not combine map-side. So rows are first
-    grouped by a 64-bit hash of their values, which moves only the hashes.
-    When the hashes seen more than once are few enough (counted first), they
-    are broadcast and only rows carrying them, a superset of all copies (a
-    hash collision only adds a candidate), go on to the exact grouping;
-    otherwise every row does. Either way the result is exact.
-    Columns: ``columns``, copies.
+    grouped by a 64-bit hash of their values, which moves only the hashes; rows
+    whose hash occurs again, a superset of all copies, go on to the exact
+    grouping. Columns: ``columns``, copies.
     """
     exact = F.count(F.lit(1)).alias("copies")
     if len(columns) == 1:
         return df.groupBy(*columns).agg(exact).where(F.col("copies") >= 2)
     hashed = df.select(*columns, F.xxhash64(*columns).alias("_h"))
-    checkpoint_root(df.sparkSession)
-    candidates = (hashed.groupBy("_h").agg(F.count(F.lit(1)).alias("_n"))
-                  .where(F.col("_n") > 1).select("_h")).checkpoint(eager=True)
-    if candidates.count() <= BROADCAST_CANDIDATES:
-        rows = hashed.join(F.broadcast(candidates), "_h", "left_semi")
-    else:
-        rows = hashed
-    return rows.groupBy(*columns).agg(exact).where(F.col("copies") >= 2)
+    again = (hashed.groupBy("_h").agg(F.count(F.lit(1)).alias("_n"))
+             .where(F.col("_n") > 1).select("_h"))
+    return (hashed.join(again, "_h", "left_semi")
+            .groupBy(*columns).agg(exact).where(F.col("copies") >= 2))
 
 
 def repeated_reviews(reviews: DataFrame) -> DataFrame:

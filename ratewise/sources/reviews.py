@@ -1,6 +1,6 @@
 """Review dumps: JSON lines in, typed review tables out.
 
-Each line is parsed once into a variant. A line counts when, ignoring
+Each line's fields are parsed once. A line counts when, ignoring
 surrounding white space, it is one JSON object; each field is read by key and
 kept only when its JSON type fits (a quoted rating or a numeric name gives null
 for that field alone). Extra keys are ignored and strings are kept exactly as
@@ -37,20 +37,22 @@ _INTEGRAL = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 _FRACTIONAL = ("FLOAT", "DOUBLE")
 
 
-def parsed_line(line: Column | str = "line") -> Column:
-    """The line as a variant, or null when it is not valid JSON."""
-    col = F.col(line) if isinstance(line, str) else line
-    return F.try_parse_json(F.trim(col))
+def parsed_line(line: Column | str = "line", keys: list[str] | None = None) -> Column:
+    """The line's object as a struct of variants, null unless it is one JSON object.
 
-
-def is_object(v: Column) -> Column:
-    """True when the parsed line is a JSON object."""
-    return F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
+    Only ``keys`` (by default those of all review fields) are parsed. The line
+    stands inside another object with a closing field, which is only reached if
+    nothing but the object stands in the line.
+    """
+    col = F.trim(F.col(line) if isinstance(line, str) else line)
+    fields = ", ".join(f"{key}: variant" for key in keys or [key for key, _, _ in REVIEW_FIELDS])
+    whole = F.from_json(F.concat(F.lit('{"doc":'), col, F.lit(',"eol":1}')),
+                        f"doc struct<{fields}>, eol int", {"allowSingleQuotes": "false"})
+    return F.when(whole["eol"] == 1, whole["doc"])
 
 
-def json_field(v: Column, key: str, type_: str) -> Column:
-    """Field ``key`` of object ``v`` as ``type_``, null when absent or of another JSON type."""
-    x = F.try_variant_get(v, f"$.{key}", "variant")
+def json_field(x: Column, type_: str) -> Column:
+    """The variant ``x`` as ``type_``, null when absent or of another JSON type."""
     kind = F.schema_of_variant(x)
     if type_ == "string":
         fits = kind == "STRING"
@@ -58,8 +60,8 @@ def json_field(v: Column, key: str, type_: str) -> Column:
         fits = kind.isin(*_INTEGRAL, *_FRACTIONAL) | kind.startswith("DECIMAL")
     elif type_ in ("bigint", "int"):
         fits = kind.isin(*_INTEGRAL)
-    elif type_.startswith("array"):
-        fits = kind.startswith("ARRAY")
+    elif type_ == "array<int>":
+        fits = kind.isin("ARRAY<VOID>", *(f"ARRAY<{name}>" for name in _INTEGRAL))
     else:
         raise ValueError(f"unsupported field type {type_}")
     return F.when(fits, F.try_variant_get(x, "$", type_))
@@ -67,10 +69,9 @@ def json_field(v: Column, key: str, type_: str) -> Column:
 
 def parse_review_lines(lines: DataFrame, line: str = "line") -> DataFrame:
     """Add the nine review columns and ``readable`` to a frame of text lines."""
-    v = parsed_line(line)
-    staged = lines.withColumn("_v", v)
-    fields = {col: json_field(F.col("_v"), key, type_) for key, col, type_ in REVIEW_FIELDS}
-    return staged.withColumns({**fields, "readable": is_object(F.col("_v"))}).drop("_v")
+    staged = lines.withColumn("_v", parsed_line(line))
+    fields = {col: json_field(F.col("_v")[key], type_) for key, col, type_ in REVIEW_FIELDS}
+    return staged.withColumns({**fields, "readable": F.col("_v").isNotNull()}).drop("_v")
 
 
 def read_reviews(review_lines: DataFrame) -> DataFrame:
@@ -170,17 +171,11 @@ def rating_counts_from_json(review_lines: DataFrame) -> DataFrame:
     number, otherwise the null group. 5 and 5.0 are one group.
     Columns: overall (double), n.
 
-    Only one field is needed, so lines are not turned into full variants:
-    a streaming object check and a one-field parse are cheaper on long
-    review texts. The one-field parse reads the quoted strings "NaN" and
-    "Infinity" as doubles; a JSON number is never NaN or infinite, so those
-    fall in the null group like every other non-number.
+    Only that field of a line is parsed.
     """
-    line = F.trim(F.col("line"))
-    objects = review_lines.where(F.json_object_keys(line).isNotNull())
-    value = F.from_json(line, "overall double")["overall"]
-    overall = F.when(~F.isnan(value) & (F.abs(value) != F.lit(float("inf"))), value)
-    return (objects.select(overall.alias("overall"))
+    lines = review_lines.select(parsed_line("line", ["overall"]).alias("_v"))
+    return (lines.where("_v IS NOT NULL")
+            .select(json_field(F.col("_v")["overall"], "double").alias("overall"))
             .groupBy("overall").agg(F.count(F.lit(1)).alias("n")))
 
 
@@ -189,10 +184,10 @@ def slice_reviews(review_lines: DataFrame, n: int = 10000) -> DataFrame:
 
     Columns: line_id, json.
     """
-    staged = review_lines.select("line_id", parsed_line("line").alias("_v"))
-    readable = staged.where(is_object(F.col("_v")))
-    first = readable.orderBy("line_id").limit(n)
-    return first.select("line_id", F.to_json(F.col("_v")).alias("json"))
+    readable = review_lines.where(parsed_line("line", ["asin"]).isNotNull())
+    first = readable.select("line_id", F.trim("line").alias("line")).orderBy("line_id").limit(n)
+    # A variant can't hold a key twice; such a line stays as it is.
+    return first.select("line_id", F.coalesce(F.to_json(F.try_parse_json("line")), "line").alias("json"))
 
 
 def write_slice(slice_: DataFrame, path: str) -> None:

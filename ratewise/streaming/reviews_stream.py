@@ -40,7 +40,15 @@ REVIEW_LINE_SCHEMA = "line_id bigint, source_file string, line string"
 
 def read_stream(spark: SparkSession, source: str, schema: str, file_pattern: str | None = None,
                 files_per_batch: int | None = None) -> DataFrame:
-    """A stream over the Parquet files arriving in folder ``source``."""
+    """A stream over the Parquet files arriving in folder ``source``.
+
+    ``file_pattern`` picks files in it, or names a table that is a folder itself.
+    """
+    if file_pattern:
+        path = spark._jvm.org.apache.hadoop.fs.Path(f"{source.rstrip('/')}/{file_pattern}")
+        files = path.getFileSystem(spark._jsc.hadoopConfiguration())
+        if files.exists(path) and files.getFileStatus(path).isDirectory():
+            source, file_pattern = path.toString(), None
     reader = spark.readStream.schema(schema)
     if file_pattern:
         reader = reader.option("pathGlobFilter", file_pattern)

@@ -169,11 +169,9 @@ def test_publish_writes_clustered_tables(spark, sf_odd, scratch):
     assert spread.where("n > 1").count() <= 8
 
 
-def test_copy_groups_both_paths_agree(spark, sf_odd, monkeypatch):
+def test_repeated_reviews_match_plain_grouping(spark, sf_odd):
     reviews = read_table(spark, sf_odd, "raw_reviews")
-    cols = ["reviewer_id", "asin", "reviewer_name", "helpful", "review_text", "overall", "summary",
-            "unix_review_time", "review_time", "copies"]
-    broadcast = quality.repeated_reviews(reviews)
-    monkeypatch.setattr(quality, "BROADCAST_CANDIDATES", 0)
-    assert_same_rows(quality.repeated_reviews(reviews), broadcast, cols)
-    assert broadcast.count() > 0
+    cols = list(reviews.columns)
+    plain = reviews.groupBy(*cols).count().where("count > 1").withColumnRenamed("count", "copies")
+    assert_same_rows(quality.repeated_reviews(reviews), plain, [*cols, "copies"])
+    assert plain.count() > 0
