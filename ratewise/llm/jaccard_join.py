@@ -194,8 +194,11 @@ def _across_groups(shared: DataFrame, groups: DataFrame, sets: DataFrame, percen
         sets.select("node", "n"), "node")
     mixed = placed.groupBy("tile").agg(
         F.count("*").alias("members"), F.sum("n").alias("size"),
-        F.min("component").alias("low"), F.max("component").alias("high")
+        F.min("component").alias("low"), F.max("component").alias("high"),
+        F.bit_xor(F.xxhash64("node")).alias("who")
     ).where("members > 2 AND low < high")
+    # Long texts share many tiles; tiles of the same sets need only one comparison.
+    mixed = mixed.groupBy("who", "members", "size").agg(F.min("tile").alias("tile"))
     blocks = F.ceil(F.col("size") / BLOCK_ELEMENTS).cast("int")
     # A large tile is cut into blocks, and every two blocks meet in one task.
     rows = (placed.join(mixed.select("tile", "size"), "tile")
