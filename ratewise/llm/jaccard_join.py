@@ -220,6 +220,21 @@ def _across_groups(shared: DataFrame, groups: DataFrame, sets: DataFrame, percen
     return links_by_group(rows.select(*keys, "own", "component", "node", "elements"), keys, link)
 
 
+def _shared_tiles(signed: DataFrame) -> DataFrame:
+    """``tile``, its ``least`` node and each ``node`` in it, for tiles of several sets."""
+    in_tiles = signed.select("node", F.explode("tiles").alias("tile"))
+    least = in_tiles.groupBy("tile").agg(F.min("node").alias("least"), F.max("node").alias("most")
+                                         ).where("least < most").select("tile", "least")
+    return in_tiles.join(least, "tile").distinct()
+
+
+def _one_text_each(docs: DataFrame, signed: DataFrame, shared: DataFrame) -> DataFrame:
+    """One text for each set that shares a tile."""
+    wanted = (signed.join(shared.select("node").distinct(), "node", "left_semi")
+              .groupBy("node").agg(F.min("id").alias("id")))
+    return docs.join(wanted, "id").dropDuplicates(["node"])
+
+
 def similar_groups(docs: DataFrame, work_dir: str, shingle_words: int = 5, percent: int = 80,
                    id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """For every row its id, ``n_shingles`` and ``component_id``.
@@ -241,16 +256,8 @@ def similar_groups(docs: DataFrame, work_dir: str, shingle_words: int = 5, perce
 
     narrow = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     signed = kept(_signatures(narrow, shingle_words, percent), "signatures")
-    in_tiles = signed.select("node", F.explode("tiles").alias("tile"))
-    least = in_tiles.groupBy("tile").agg(F.min("node").alias("least"), F.max("node").alias("most")
-                                         ).where("least < most").select("tile", "least")
-    shared = kept(in_tiles.join(least, "tile").distinct(), "shared")
-
-    # One text for each set that shares a tile.
-    wanted = (signed.join(shared.select("node").distinct(), "node", "left_semi")
-              .groupBy("node").agg(F.min("id").alias("id")))
-    texts = narrow.join(wanted, "id").dropDuplicates(["node"])
-    sets = kept(_elements(texts, shingle_words), "sets")
+    shared = kept(_shared_tiles(signed), "shared")
+    sets = kept(_elements(_one_text_each(narrow, signed, shared), shingle_words), "sets")
 
     stars = shared.where("node != least").select(F.col("least").alias("a"), F.col("node").alias("b"))
     links = kept(_links(stars.distinct(), sets, percent), "links")

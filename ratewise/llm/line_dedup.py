@@ -148,6 +148,14 @@ def _link(group: pa.RecordBatch) -> list[tuple[int, int]]:
     return links
 
 
+def _shared_tiles(lines: DataFrame) -> DataFrame:
+    """``tile`` and ``line`` for each block value that different lines have."""
+    in_tiles = lines.select("line", F.explode("tiles").alias("tile"))
+    several = in_tiles.groupBy("tile").agg(F.min("line").alias("low"), F.max("line").alias("high")
+                                           ).where("low < high").select("tile")
+    return in_tiles.join(several, "tile").distinct()
+
+
 def repeated_lines(docs: DataFrame, work_dir: str) -> DataFrame:
     """``id`` and ``number`` (from 0) of every line to remove from ``id``-``text`` rows."""
     spark = docs.sparkSession
@@ -159,10 +167,7 @@ def repeated_lines(docs: DataFrame, work_dir: str) -> DataFrame:
     kind = docs.schema["id"].dataType.simpleString()
     lines = kept(docs.where("id IS NOT NULL").mapInArrow(
         _sign, f"id {kind}, number long, line long, tiles array<long>"), "lines")
-    in_tiles = lines.select("line", F.explode("tiles").alias("tile"))
-    several = in_tiles.groupBy("tile").agg(F.min("line").alias("low"), F.max("line").alias("high")
-                                           ).where("low < high").select("tile")
-    shared = kept(in_tiles.join(several, "tile").distinct(), "shared")
+    shared = kept(_shared_tiles(lines), "shared")
 
     occurrences = lines.groupBy("line").agg(
         F.count("*").alias("n"), F.min(F.struct("id", "number")).alias("place"))
