@@ -159,6 +159,10 @@ def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 # Elements of a tile's sets that one task compares with as many others.
 BLOCK_ELEMENTS = 1_000_000
 
+# Up to so many sets, a tile's pairs are listed, and each pair is compared once for
+# all tiles. Larger tiles are compared within tasks, which returns joining links only.
+LISTED_SETS = 16
+
 
 def _join_groups(component: np.ndarray, node: np.ndarray, elements: list[np.ndarray],
                  own: np.ndarray | None, percent: int) -> list[tuple[int, int]]:
@@ -199,6 +203,15 @@ def _across_groups(shared: DataFrame, groups: DataFrame, sets: DataFrame, percen
     ).where("members > 2 AND low < high")
     # Long texts share many tiles; tiles of the same sets need only one comparison.
     mixed = mixed.groupBy("who", "members", "size").agg(F.min("tile").alias("tile"))
+    few = placed.join(mixed.where(F.col("members") <= LISTED_SETS).select("tile"), "tile")
+    one, two = few.alias("one"), few.alias("two")
+    close = 100 * F.least("one.n", "two.n") >= percent * F.greatest("one.n", "two.n")
+    pairs = one.join(two, (F.col("one.tile") == F.col("two.tile"))
+                     & (F.col("one.node") < F.col("two.node")) & close
+                     & (F.col("one.component") != F.col("two.component"))).select(
+        F.col("one.node").alias("a"), F.col("two.node").alias("b")).distinct()
+    mixed = mixed.where(F.col("members") > LISTED_SETS)
+
     blocks = F.ceil(F.col("size") / BLOCK_ELEMENTS).cast("int")
     # A large tile is cut into blocks, and every two blocks meet in one task.
     rows = (placed.join(mixed.select("tile", "size"), "tile")
@@ -217,7 +230,8 @@ def _across_groups(shared: DataFrame, groups: DataFrame, sets: DataFrame, percen
                             own if across else None, percent)
 
     keys = ["tile", "first", "second"]
-    return links_by_group(rows.select(*keys, "own", "component", "node", "elements"), keys, link)
+    within = links_by_group(rows.select(*keys, "own", "component", "node", "elements"), keys, link)
+    return within.unionByName(_links(pairs, sets, percent))
 
 
 def _shared_tiles(signed: DataFrame) -> DataFrame:
