@@ -2,9 +2,8 @@
 
 Jobs that cut lineage or stage intermediate tables write below the folder the
 cluster names in ``spark.checkpoint.dir``: it is shared by all executors and
-survives the loss of any one of them. Without that setting the folder goes
-below the session's warehouse folder, never to a machine-local temporary
-folder.
+survives the loss of any one of them. A cluster without that setting is an
+error; in local mode the folder then goes below the session's warehouse folder.
 """
 
 from __future__ import annotations
@@ -47,7 +46,7 @@ def get_session(app_name: str = "ratewise", master: str | None = None,
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    When the session names none, the work folder goes below the session's
+    A cluster must name one. In local mode without it, the work folder goes below the session's
     warehouse folder (the storage root the deployment configures for managed
     tables) and is recorded as the session's checkpoint folder, so later jobs
     of the same session agree on it.
@@ -56,6 +55,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if spark.sparkContext.master.partition("[")[0] != "local":
+            raise ValueError("spark.checkpoint.dir must name a folder that all executors share")
         warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
         root = f"{warehouse}/_ratewise_work"
     if not spark.sparkContext.getCheckpointDir():
