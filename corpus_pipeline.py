@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ratewise.llm.benchmark_leaks import drop_leaks
 from ratewise.llm.compression_bands import MIN_WORDS, keep_good
+from ratewise.llm.grouping import stored
 from ratewise.llm.jaccard_join import similar_groups
 from ratewise.llm.line_dedup import dedup_lines
 from ratewise.llm.source_mix import mix_sources
@@ -41,8 +42,9 @@ def line_dedup(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 def near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """One document of each group of near copies: the one with the least id."""
-    groups = similar_groups(docs, scratch_dir(spark, "near-copies"))
-    copies = groups.where("doc_id != component_id").select("doc_id").distinct()
+    work = scratch_dir(spark, "near-copies")
+    groups = similar_groups(docs, work)
+    copies = stored(groups.where("doc_id != component_id").select("doc_id").distinct(), f"{work}/copies")
     return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
 
 

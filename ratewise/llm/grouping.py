@@ -1,4 +1,7 @@
-"""Groups of rows as Arrow slices, for many small groups with little cost each."""
+"""Written intermediate tables, and groups of rows as Arrow slices.
+
+Arrow slices serve many small groups with little cost each.
+"""
 
 from __future__ import annotations
 
@@ -13,6 +16,15 @@ from pyspark.sql import DataFrame
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
+def stored(frame: DataFrame, path: str) -> DataFrame:
+    """``frame`` written to ``path`` and read again.
+
+    This cuts the lineage, and shows Spark the size of the table when it plans a join.
+    """
+    frame.write.parquet(path)
+    return frame.sparkSession.read.parquet(path)
+
+
 def _groups(batches: Iterator[pa.RecordBatch], keys: int) -> Iterator[list[pa.RecordBatch]]:
     """The pieces of each run of rows that agree in the first ``keys`` columns."""
     held: list[pa.RecordBatch] = []

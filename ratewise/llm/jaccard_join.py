@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from ratewise.llm import words
 from ratewise.llm.components import connected_components
-from ratewise.llm.grouping import links_by_group, lists
+from ratewise.llm.grouping import links_by_group, lists, stored
 from ratewise.session import scratch_dir
 from ratewise.sources.tables import read_table
 
@@ -121,7 +121,7 @@ def _elements(docs: DataFrame, size: int) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([
                     batch.column(0).slice(row, texts.n),
                     pa.array([len(s) for s in sets], pa.int64()),
-                    pa.array([bitmap(s, room=1) for s in sets], pa.binary()),
+                    pa.array([bitmap(s, room=2) for s in sets], pa.binary()),
                     pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64())),
                 ], names=["node", "n", "bits", "elements"])
 
@@ -129,7 +129,7 @@ def _elements(docs: DataFrame, size: int) -> DataFrame:
         read, "node long, n long, bits binary, elements array<long>")
 
 
-def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _links(pairs: DataFrame, sets: DataFrame, percent: int, work_dir: str) -> DataFrame:
     """The similar ones among distinct ``pairs`` of nodes: bit counts first, then elements."""
     def possible(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
@@ -147,12 +147,15 @@ def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             yield frame.loc[keep, ["a", "b"]]
 
     def with_sets(pairs: DataFrame, *columns: str) -> DataFrame:
+        found = pairs
         for end in ("a", "b"):
-            pairs = pairs.join(sets.select(F.col("node").alias(end), *(
+            needed = sets.join(pairs.select(F.col(end).alias("node")), "node", "left_semi")
+            found = found.join(needed.select(F.col("node").alias(end), *(
                 F.col(c).alias(f"{c}_{end}") for c in columns)), end)
-        return pairs
+        return found
 
-    possible_pairs = with_sets(pairs, "n", "bits").mapInPandas(possible, "a long, b long")
+    possible_pairs = stored(with_sets(stored(pairs, f"{work_dir}/all"), "n", "bits").mapInPandas(
+        possible, "a long, b long"), f"{work_dir}/possible")
     return with_sets(possible_pairs, "elements").mapInPandas(similar, "a long, b long")
 
 
@@ -164,24 +167,39 @@ BLOCK_ELEMENTS = 1_000_000
 LISTED_SETS = 16
 
 
-def _join_groups(component: np.ndarray, node: np.ndarray, elements: list[np.ndarray],
-                 own: np.ndarray | None, percent: int) -> list[tuple[int, int]]:
-    """Similar pairs that join different components, each joined once.
+def _partners(n: np.ndarray, bits: np.ndarray, component: np.ndarray, own: np.ndarray | None,
+              percent: int) -> Iterator[tuple[int, np.ndarray]]:
+    """Each set with those of other components that may be similar to it, each pair once.
 
-    Sets are in order of size. With ``own``, only sets of different blocks meet.
+    ``component`` may change meanwhile. With ``own``, only sets of different blocks
+    meet. A pair always has an end outside the largest component, so only such
+    sets are gone through.
     """
-    n = np.array([len(e) for e in elements])
-    maps = [np.frombuffer(bitmap(e), np.uint8) for e in elements]
-    size = min(map(len, maps))
-    bits = np.concatenate([_fold(m[None], size) for m in maps])
-    component, found = component.copy(), []
-    for i in range(len(n) - 1):
-        rest = np.arange(i + 1, np.searchsorted(n, n[i] * 100 // percent, side="right"))
-        rest = rest[component[rest] != component[i]]
+    _, group, members = np.unique(component, return_inverse=True, return_counts=True)
+    left = np.ones(len(n), dtype=bool)
+    for i in np.flatnonzero(group != members.argmax()):
+        left[i] = False
+        rest = left & (component != component[i]) & (
+            100 * np.minimum(n, n[i]) >= percent * np.maximum(n, n[i]))
         if own is not None:
-            rest = rest[own[rest] != own[i]]
+            rest &= own != own[i]
+        rest = np.flatnonzero(rest)
         if len(rest):
-            rest = rest[may_be_similar(n[i], bits[i:i + 1], n[rest], bits[rest], percent)]
+            yield i, rest[may_be_similar(n[i], bits[i:i + 1], n[rest], bits[rest], percent)]
+
+
+def _bit_table(maps: list[bytes]) -> np.ndarray:
+    """Bitmaps as rows of one table, brought down to the size of the smallest."""
+    size = min(map(len, maps))
+    return np.concatenate([_fold(np.frombuffer(m, np.uint8)[None], size) for m in maps])
+
+
+def _join_groups(component: np.ndarray, node: np.ndarray, elements: list[np.ndarray],
+                 own: np.ndarray | None, percent: int) -> list[tuple[int, int]]:
+    """Similar pairs that join different components, each joined once."""
+    n = np.array([len(e) for e in elements])
+    component, found = component.copy(), []
+    for i, rest in _partners(n, _bit_table([bitmap(e) for e in elements]), component, own, percent):
         for j in rest:
             if component[j] != component[i]:
                 both = len(np.intersect1d(elements[i], elements[j], assume_unique=True))
@@ -191,11 +209,26 @@ def _join_groups(component: np.ndarray, node: np.ndarray, elements: list[np.ndar
     return found
 
 
-def _across_groups(shared: DataFrame, groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _in_blocks(members: DataFrame) -> DataFrame:
+    """Rows of ``tile``, ``node``, ``component`` and ``n``, dealt to the tasks of their tile.
+
+    A large tile is cut into blocks, and every two blocks meet in one task.
+    """
+    sizes = members.groupBy("tile").agg(F.sum("n").alias("size"))
+    blocks = F.ceil(F.col("size") / BLOCK_ELEMENTS).cast("int")
+    return (members.join(sizes, "tile")
+            .withColumn("own", F.pmod(F.xxhash64("node"), blocks).cast("int"))
+            .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
+            .select("tile", F.least("own", "other").alias("first"),
+                    F.greatest("own", "other").alias("second"), "own", "component", "node"))
+
+
+def _across_groups(shared: DataFrame, groups: DataFrame, sets: DataFrame, percent: int,
+                   work_dir: str) -> DataFrame:
     """Links between different connected groups that have sets in one tile."""
-    placed = shared.join(groups, "node", "left").select(
+    placed = stored(shared.join(groups, "node", "left").select(
         "tile", "node", F.coalesce("component", "node").alias("component")).join(
-        sets.select("node", "n"), "node")
+        sets.select("node", "n"), "node"), f"{work_dir}/placed")
     mixed = placed.groupBy("tile").agg(
         F.count("*").alias("members"), F.sum("n").alias("size"),
         F.min("component").alias("low"), F.max("component").alias("high"),
@@ -212,40 +245,53 @@ def _across_groups(shared: DataFrame, groups: DataFrame, sets: DataFrame, percen
         F.col("one.node").alias("a"), F.col("two.node").alias("b")).distinct()
     mixed = mixed.where(F.col("members") > LISTED_SETS)
 
-    blocks = F.ceil(F.col("size") / BLOCK_ELEMENTS).cast("int")
-    # A large tile is cut into blocks, and every two blocks meet in one task.
-    rows = (placed.join(mixed.select("tile", "size"), "tile")
-            .withColumn("own", F.pmod(F.xxhash64("node"), blocks).cast("int"))
-            .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
-            .select("tile", "node", "component", "own", F.least("own", "other").alias("first"),
-                    F.greatest("own", "other").alias("second"))
-            .join(sets.select("node", "elements"), "node"))
+    def columns(group: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray | None]:
+        across = group.column("first")[0].as_py() != group.column("second")[0].as_py()
+        component, node, own = (group.column(c).to_numpy() for c in ("component", "node", "own"))
+        return component, node, own if across else None
+
+    def possible(group: pa.RecordBatch) -> list[tuple[int, int]]:
+        component, node, own = columns(group)
+        bits, met = _bit_table(group.column("bits").to_pylist()), np.zeros(len(node), dtype=bool)
+        for i, rest in _partners(group.column("n").to_numpy(), bits, component, own, percent):
+            met[rest] = True
+            met[i] |= len(rest) > 0
+        tile = group.column("tile")[0].as_py()
+        return [(tile, one) for one in node[met]]
 
     def link(group: pa.RecordBatch) -> list[tuple[int, int]]:
-        elements = lists(group.column("elements"))
-        order = np.argsort([len(e) for e in elements], kind="stable")
-        across = group.column("first")[0].as_py() != group.column("second")[0].as_py()
-        own, component, node = (group.column(c).to_numpy()[order] for c in ("own", "component", "node"))
-        return _join_groups(component, node, [elements[i].view(np.uint64) for i in order],
-                            own if across else None, percent)
+        component, node, own = columns(group)
+        elements = [e.view(np.uint64) for e in lists(group.column("elements"))]
+        return _join_groups(component, node, elements, own, percent)
 
+    # Bitmaps go to each large tile; elements only follow for sets that have a possible partner.
     keys = ["tile", "first", "second"]
+    large = placed.join(mixed.select("tile"), "tile")
+    met = stored(links_by_group(_in_blocks(large).join(sets.select("node", "n", "bits"), "node").select(
+        *keys, "own", "component", "node", "n", "bits"), keys, possible).select(
+        F.col("a").alias("tile"), F.col("b").alias("node")).distinct(), f"{work_dir}/possible")
+    needed = sets.join(met.select("node"), "node", "left_semi").select("node", "elements")
+    rows = _in_blocks(placed.join(met, ["tile", "node"])).join(needed, "node")
     within = links_by_group(rows.select(*keys, "own", "component", "node", "elements"), keys, link)
-    return within.unionByName(_links(pairs, sets, percent))
+    return within.unionByName(_links(pairs, sets, percent, f"{work_dir}/pairs"))
 
 
-def _shared_tiles(signed: DataFrame) -> DataFrame:
+def _shared_tiles(signed: DataFrame, work_dir: str) -> DataFrame:
     """``tile``, its ``least`` node and each ``node`` in it, for tiles of several sets."""
     in_tiles = signed.select("node", F.explode("tiles").alias("tile"))
-    least = in_tiles.groupBy("tile").agg(F.min("node").alias("least"), F.max("node").alias("most")
-                                         ).where("least < most").select("tile", "least")
-    return in_tiles.join(least, "tile").distinct()
+    # Nearly all tiles have one text. Counting them moves no nodes, and the few others,
+    # written first, show Spark their size before the join.
+    several = stored(in_tiles.groupBy("tile").count().where("count > 1").select("tile"), work_dir)
+    members = in_tiles.join(several, "tile").distinct()
+    least = members.groupBy("tile").agg(F.min("node").alias("least"), F.max("node").alias("most")
+                                        ).where("least < most").select("tile", "least")
+    return members.join(least, "tile")
 
 
-def _one_text_each(docs: DataFrame, signed: DataFrame, shared: DataFrame) -> DataFrame:
+def _one_text_each(docs: DataFrame, signed: DataFrame, shared: DataFrame, work_dir: str) -> DataFrame:
     """One text for each set that shares a tile."""
-    wanted = (signed.join(shared.select("node").distinct(), "node", "left_semi")
-              .groupBy("node").agg(F.min("id").alias("id")))
+    wanted = stored(signed.join(shared.select("node").distinct(), "node", "left_semi")
+                    .groupBy("node").agg(F.min("id").alias("id")), work_dir)
     return docs.join(wanted, "id").dropDuplicates(["node"])
 
 
@@ -262,21 +308,17 @@ def similar_groups(docs: DataFrame, work_dir: str, shingle_words: int = 5, perce
 
     Intermediate tables go to ``work_dir``, below the shared checkpoint folder.
     """
-    spark = docs.sparkSession
-
-    def kept(frame: DataFrame, name: str) -> DataFrame:
-        frame.write.parquet(f"{work_dir}/{name}")
-        return spark.read.parquet(f"{work_dir}/{name}")
-
     narrow = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    signed = kept(_signatures(narrow, shingle_words, percent), "signatures")
-    shared = kept(_shared_tiles(signed), "shared")
-    sets = kept(_elements(_one_text_each(narrow, signed, shared), shingle_words), "sets")
+    signed = stored(_signatures(narrow, shingle_words, percent), f"{work_dir}/signatures")
+    shared = stored(_shared_tiles(signed, f"{work_dir}/tiles"), f"{work_dir}/shared")
+    texts = _one_text_each(narrow, signed, shared, f"{work_dir}/wanted")
+    sets = stored(_elements(texts, shingle_words), f"{work_dir}/sets")
 
     stars = shared.where("node != least").select(F.col("least").alias("a"), F.col("node").alias("b"))
-    links = kept(_links(stars.distinct(), sets, percent), "links")
+    links = stored(_links(stars.distinct(), sets, percent, f"{work_dir}/stars"), f"{work_dir}/links")
     groups = connected_components(links, f"{work_dir}/groups")
-    more = kept(_across_groups(shared, groups, sets, percent), "more-links")
+    more = stored(_across_groups(shared, groups, sets, percent, f"{work_dir}/across"),
+                  f"{work_dir}/more-links")
     groups = connected_components(links.unionByName(more), f"{work_dir}/all-groups")
 
     placed = signed.join(groups, "node", "left").select(
