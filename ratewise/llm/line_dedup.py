@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from ratewise.llm import words
 from ratewise.llm.components import connected_components
-from ratewise.llm.grouping import links_by_group, lists
+from ratewise.llm.grouping import links_by_group, lists, stored
 from ratewise.session import scratch_dir
 from ratewise.sources.tables import read_table
 
@@ -148,33 +148,29 @@ def _link(group: pa.RecordBatch) -> list[tuple[int, int]]:
     return links
 
 
-def _shared_tiles(lines: DataFrame) -> DataFrame:
+def _shared_tiles(lines: DataFrame, work_dir: str) -> DataFrame:
     """``tile`` and ``line`` for each block value that different lines have."""
     in_tiles = lines.select("line", F.explode("tiles").alias("tile"))
-    several = in_tiles.groupBy("tile").agg(F.min("line").alias("low"), F.max("line").alias("high")
-                                           ).where("low < high").select("tile")
+    # Written first, the few such tiles show Spark their size before the join.
+    several = stored(in_tiles.groupBy("tile").agg(F.min("line").alias("low"), F.max("line").alias("high"))
+                     .where("low < high").select("tile"), work_dir)
     return in_tiles.join(several, "tile").distinct()
 
 
 def repeated_lines(docs: DataFrame, work_dir: str) -> DataFrame:
     """``id`` and ``number`` (from 0) of every line to remove from ``id``-``text`` rows."""
-    spark = docs.sparkSession
-
-    def kept(frame: DataFrame, name: str) -> DataFrame:
-        frame.write.parquet(f"{work_dir}/{name}")
-        return spark.read.parquet(f"{work_dir}/{name}")
-
     kind = docs.schema["id"].dataType.simpleString()
-    lines = kept(docs.where("id IS NOT NULL").mapInArrow(
-        _sign, f"id {kind}, number long, line long, tiles array<long>"), "lines")
-    shared = kept(_shared_tiles(lines), "shared")
+    lines = stored(docs.where("id IS NOT NULL").mapInArrow(
+        _sign, f"id {kind}, number long, line long, tiles array<long>"), f"{work_dir}/lines")
+    shared = stored(_shared_tiles(lines, f"{work_dir}/tiles"), f"{work_dir}/shared")
 
     occurrences = lines.groupBy("line").agg(
         F.count("*").alias("n"), F.min(F.struct("id", "number")).alias("place"))
-    wanted = (occurrences.join(shared.select("line").distinct(), "line", "left_semi")
-              .groupBy(F.col("place.id").alias("id")).agg(F.collect_list("line").alias("wanted")))
-    read = kept(docs.join(wanted, "id").select("text", "wanted").mapInArrow(
-        _read_lines, "line long, words array<long>").dropDuplicates(["line"]), "words")
+    wanted = stored(occurrences.join(shared.select("line").distinct(), "line", "left_semi")
+                    .groupBy(F.col("place.id").alias("id")).agg(F.collect_list("line").alias("wanted")),
+                    f"{work_dir}/wanted")
+    read = stored(docs.join(wanted, "id").select("text", "wanted").mapInArrow(
+        _read_lines, "line long, words array<long>").dropDuplicates(["line"]), f"{work_dir}/words")
 
     # A tile with many lines is cut into blocks, and every two blocks meet in one task.
     blocks = F.ceil(F.col("members") / BLOCK_LINES).cast("int")
@@ -203,7 +199,8 @@ def dedup_lines(docs: DataFrame, work_dir: str, id_col: str = "doc_id",
     Rows should have distinct ids; one without an id keeps all its lines.
     """
     found = repeated_lines(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")), work_dir)
-    gone = found.groupBy(F.col("id").alias("_line_id")).agg(F.collect_set("number").alias("_gone"))
+    gone = stored(found.groupBy(F.col("id").alias("_line_id")).agg(F.collect_set("number").alias("_gone")),
+                  f"{work_dir}/removed")
     joined = docs.join(gone, docs[id_col] == F.col("_line_id"), "left")
     rest = F.array_join(F.filter(F.split(docs[text_col], "\n"), lambda line, i: ~F.array_contains(
         F.col("_gone"), i.cast("long"))), "\n")
