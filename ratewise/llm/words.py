@@ -24,7 +24,6 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 RUN_BYTES = 2 << 20
 
 _BASE = 0x9E3779B97F4A7C15
-_POWERS: dict[str, np.ndarray] = {}
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -36,15 +35,28 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
-    """Powers 0..n of the hash base and of its inverse modulo 2**64."""
-    if len(_POWERS.get("up", ())) <= n:
-        size = max(n + 1, RUN_BYTES + 1)
-        for name, base in (("up", _BASE), ("down", pow(_BASE, -1, 1 << 64))):
-            steps = np.full(size, base, dtype=np.uint64)
-            steps[0] = 1
-            _POWERS[name] = np.multiply.accumulate(steps)
-    return _POWERS["up"], _POWERS["down"]
+class _Powers:
+    """Powers of the hash base and of its inverse modulo 2**64, as far as a process needed them.
+
+    They take many megabytes and are quickly made, so they stay out of what tasks receive.
+    """
+
+    up = down = np.zeros(0, dtype=np.uint64)
+
+    def __getstate__(self) -> dict:
+        return {}
+
+    def reach(self, n: int) -> tuple[np.ndarray, np.ndarray]:
+        """Powers 0..n at least, of both."""
+        if len(self.up) <= n:
+            steps = np.full((2, max(n + 1, RUN_BYTES + 1)), _BASE, dtype=np.uint64)
+            steps[1] = pow(_BASE, -1, 1 << 64)
+            steps[:, 0] = 1
+            self.up, self.down = np.multiply.accumulate(steps, axis=1)
+        return self.up, self.down
+
+
+_POWERS = _Powers()
 
 
 def _table(holds) -> np.ndarray:
@@ -86,7 +98,7 @@ class Texts:
 
     def hashes(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
         """64-bit hash of the bytes of each span."""
-        up, down = _powers(len(self.data))
+        up, down = _POWERS.reach(len(self.data))
         if self._sums is None:
             sums = np.zeros(len(self.data) + 1, dtype=np.uint64)
             np.cumsum(_VALUES[self.data] * up[:len(self.data)], out=sums[1:])
