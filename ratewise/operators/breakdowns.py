@@ -117,6 +117,21 @@ def category_shift(catalog: DataFrame, product_scores: DataFrame, min_reviews: i
     return _ranked_groups(entries, "category")
 
 
+def category_path_shift(catalog: DataFrame, product_scores: DataFrame, min_reviews: int = 5) -> DataFrame:
+    """Mean inflation per whole first category path, top level first.
+
+    Equal names under different top levels stay apart, and a product counts at
+    its whole path only. A distinct pair of product and path counts once; rows
+    without a path, or with an empty one, give none.
+    Columns: category_path, avg_inflation, n_products.
+    """
+    pairs = (catalog.select("asin", _path(catalog).alias("category_path"))
+             .where(F.size("category_path") > 0).distinct())
+    return (pairs.join(_inflation(product_scores, min_reviews), "asin")
+            .groupBy("category_path").agg(F.avg("inflation").alias("avg_inflation"),
+                                          F.count(F.lit(1)).alias("n_products")))
+
+
 def order_by_support(groups: DataFrame, group: str) -> DataFrame:
     """Groups sorted by ascending product count, ties by name (null last)."""
     return groups.orderBy(F.col("n_products").asc(), F.col(group).asc_nulls_last())

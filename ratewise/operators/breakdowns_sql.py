@@ -42,6 +42,13 @@ SELECT category, avg_inflation, n_products,
 FROM g
 """
 
+CATEGORY_PATH_BREAKDOWN_SQL = f"""
+WITH {_INFLATION_CTE},
+r AS (SELECT DISTINCT asin, categories[1] AS category_path FROM catalog WHERE len(categories[1]) > 0)
+SELECT category_path, avg(inflation) AS avg_inflation, count(*) AS n_products
+FROM r JOIN s ON r.asin = s.asin GROUP BY category_path
+"""
+
 
 def _extremes(breakdown_sql: str, group: str, min_products: int, k: int) -> str:
     return f"""

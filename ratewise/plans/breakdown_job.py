@@ -39,3 +39,13 @@ def category_breakdown_job(spark: SparkSession, catalog_path: str, scores_path:
     groups = breakdowns.category_shift(spark.read.parquet(catalog_path),
                                        spark.read.parquet(scores_path), min_reviews)
     return _run(spark, groups, "category", out_dir, single_file)
+
+
+def category_path_breakdown_job(spark: SparkSession, catalog_path: str, scores_path: str,
+                                out_dir: str, min_reviews: int = 5) -> DataFrame:
+    """Mean rating inflation per whole category path, written as Parquet in order of support."""
+    groups = breakdowns.category_path_shift(spark.read.parquet(catalog_path),
+                                            spark.read.parquet(scores_path), min_reviews)
+    path = f"{out_dir.rstrip('/')}/category_path_shift"
+    breakdowns.order_by_support(groups, "category_path").write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)

@@ -213,8 +213,8 @@ def attach_product_scores(spark: SparkSession, root: str) -> DataFrame:
 
 def _scores_on_disk(spark: SparkSession, root: str) -> str:
     out = scratch_dir(spark, "scores")
-    scoring_job.alternate_scores(spark, f"{root}/raw_reviews.parquet", out)
-    return f"{out}/product_scores"
+    _product_scores(spark, root).write.parquet(out)
+    return out
 
 
 def brand_breakdown(spark: SparkSession, root: str) -> DataFrame:
@@ -231,6 +231,13 @@ def category_breakdown(spark: SparkSession, root: str) -> DataFrame:
                                                 scratch_dir(spark, "category_breakdown"))
 
 
+def category_path_breakdown(spark: SparkSession, root: str) -> DataFrame:
+    """Mean rating inflation per whole category path, written in order of support."""
+    scores = _scores_on_disk(spark, root)
+    return breakdown_job.category_path_breakdown_job(spark, f"{root}/catalog.parquet", scores,
+                                                     scratch_dir(spark, "category_path_breakdown"))
+
+
 def brand_extremes(spark: SparkSession, root: str) -> DataFrame:
     """Brands whose ratings shift least and most, among well-supported brands."""
     groups = breakdowns.brand_shift(_catalog(spark, root), _product_scores(spark, root))

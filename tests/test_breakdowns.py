@@ -87,6 +87,9 @@ CASES = [
      Q.BRAND_BREAKDOWN_SQL, ["brand", "avg_inflation", "n_products", "position"]),
     ("category_breakdown", lambda s, d: B.category_shift(read_table(s, d, "catalog"), _ps(s, d)),
      Q.CATEGORY_BREAKDOWN_SQL, ["category", "avg_inflation", "n_products", "position"]),
+    ("category_path_breakdown",
+     lambda s, d: B.category_path_shift(read_table(s, d, "catalog"), _ps(s, d)),
+     Q.CATEGORY_PATH_BREAKDOWN_SQL, ["category_path", "avg_inflation", "n_products"]),
     ("brand_extremes",
      lambda s, d: B.extreme_groups(B.brand_shift(read_table(s, d, "catalog"), _ps(s, d)), "brand"),
      Q.BRAND_EXTREMES_SQL, ["side", "position", "brand", "avg_inflation", "n_products"]),

@@ -213,3 +213,22 @@ def test_single_quoted_markup(spark):
     (t,) = P.extract_page_totals(pages).collect()
     assert (t.total_count, t.t1, t.t4, t.t5) == (1250, 313, 313, 625)
     assert brute_totals(page) == (1250, [313, 0, 0, 313, 625])
+
+
+def test_totals_follow_the_markup(spark):
+    """Character references, comments, nested tables, other titles and unknown sections."""
+    from datetime import datetime
+    link = '<a class="a-link-normal a-text-normal product-reviews-link"> 1,250 </a>'
+    changes = [
+        (link, link.replace(" 1,250 ", "&nbsp;1&#44;250")),
+        (link, "<!-- " + link.replace("1,250", "7") + " -->" + link),
+        (link, "<![unknown section> <![ >" + link),
+        ('<tr class="a-histogram-row"><td class="a-nowrap">3</td></tr>',
+         '<tr title="3 stars represent 9% of rating"><td><table><tr><td>3</td></tr></table></td></tr>'),
+    ]
+    pages = []
+    for i, (old, new) in enumerate(changes):
+        assert old in EXAMPLE_PAGE
+        pages.append((i, "P", datetime(2015, 4, 12), 200, EXAMPLE_PAGE.replace(old, new)))
+    for t in P.extract_page_totals(spark.createDataFrame(pages, PAGE_SCHEMA)).collect():
+        assert (t.total_count, t.t1, t.t2, t.t3, t.t4, t.t5) == (1250, 313, 0, 0, 313, 625)

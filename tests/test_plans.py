@@ -30,7 +30,7 @@ def test_flagship_reads_three_columns(spark, sf_mid):
 @pytest.mark.parametrize("name", [
     "product_scores", "reviewer_scores", "product_averages", "half_star_comparison",
     "serving_reviews", "serving_products", "top_reviews_per_product", "lookup_products",
-    "resolve_lookup_requests", "review_quality_report", "read_reviews", "extract_page_totals",
+    "resolve_lookup_requests", "review_quality_report", "read_reviews",
     "reviewer_profiles", "attach_product_scores",
 ])
 def test_no_python_evaluation(spark, sf_mid, name):
@@ -39,11 +39,17 @@ def test_no_python_evaluation(spark, sf_mid, name):
 
 
 def test_literal_and_page_parsers_are_arrow_batched(spark, sf_mid):
-    for name in ("read_literal_records", "extract_page_highlights"):
+    for name in ("read_literal_records", "extract_page_highlights", "extract_page_totals",
+                 "page_highlight_bias"):
         plan = plan_of(getattr(jobs, name)(spark, sf_mid))
         assert "ArrowEvalPython" in plan and "BatchEvalPython" not in plan
 
 
+def test_pages_are_parsed_once(spark, sf_mid):
+    plan = jobs.pages_src.page_histograms(jobs._pages(spark, sf_mid))._jdf.queryExecution().executedPlan()
+    assert plan.toString().count("ArrowEvalPython") == 1
+
+
 def test_top_k_limits_before_the_shuffle(spark, sf_mid):
     plan = plan_of(jobs.top_reviews_per_product(spark, sf_mid))
     assert "WindowGroupLimit" in plan and "Partial" in plan
