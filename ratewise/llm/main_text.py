@@ -77,6 +77,8 @@ _CHROME_NAMES = re.compile(
     r"recommended|related|replies|respond|share|sharing|sidebar|signup|site-header|social|sponsor|"
     r"sponsored|subscribe|subscription|toolbar|widgets?)(?![a-z])")
 _CAMEL = re.compile(r"(?<=[a-z])(?=[A-Z])")
+# The tokenizer stops at sections of other kinds, which are comments in HTML.
+_UNKNOWN_SECTION = re.compile(r"<!\[(?!(?:cdata|if|else|endif)(?![-_.a-z0-9]))", re.IGNORECASE)
 
 
 class _Blocks(HTMLParser):
@@ -142,7 +144,7 @@ def text_blocks(html: str | None) -> list[tuple]:
     On a page with an article element, all blocks outside it count as chrome.
     """
     parser = _Blocks()
-    parser.feed(html or "")
+    parser.feed(_UNKNOWN_SECTION.sub("<! [", html or ""))
     parser.close()
     parser._end_block()
     found = parser.found

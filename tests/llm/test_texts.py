@@ -82,6 +82,12 @@ def test_main_text_of_pages(spark):
     assert [found[i].text for i in (2, 3, 5)] == ["", "", ""]
 
 
+def test_unknown_sections_are_comments():
+    for section in ("<![x y>", "<![ >", "<![iffy]>", "<![CDATA[ hidden ]]>", "<![endif]>"):
+        (block,) = main_text.text_blocks(f"<article><p>one {section}two</p></article>")
+        assert block[0] == "one two"
+
+
 def test_url_parts_rules_and_reputation(spark):
     good = [(f"http://good{i % 3}.example.org/{i}", 1) for i in range(60)]
     bad = [(f"http://bad.example.com/{i}", 0) for i in range(60)] + [(None, 1), ("x://y", None)]
