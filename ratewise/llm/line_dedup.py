@@ -121,6 +121,15 @@ def edit_distances(one: np.ndarray, others: np.ndarray) -> np.ndarray:
     return row[:, -1]
 
 
+def _near(one: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """Whether each of ``others``, with as many words as ``one``, has a small edit distance to it."""
+    most = (1 - MIN_SIMILARITY) * len(one) + 1e-9
+    # Replacing every word that differs in its place is one way to edit, and often enough.
+    near = (others != one).sum(axis=1) <= most
+    near[~near] = edit_distances(one, others[~near]) <= most
+    return near
+
+
 def _link(group: pa.RecordBatch) -> list[tuple[int, int]]:
     """Similar lines within one tile, or across two blocks of it, as joining links."""
     across = group.column("first")[0].as_py() != group.column("second")[0].as_py()
@@ -140,8 +149,7 @@ def _link(group: pa.RecordBatch) -> list[tuple[int, int]]:
             # Similar lines have most words in common, in whatever place.
             rest = rest[np.isin(table[rest], table[i]).mean(axis=1) >= MIN_SIMILARITY]
             if len(rest):
-                near = edit_distances(table[i], table[rest]) <= (1 - MIN_SIMILARITY) * length + 1e-9
-                for j in rest[near]:
+                for j in rest[_near(table[i], table[rest])]:
                     if joined[j] != joined[i]:
                         links.append((line[rows[i]], line[rows[j]]))
                         joined[joined == joined[j]] = joined[i]

@@ -94,6 +94,17 @@ def test_edit_distances_of_words():
     assert line_dedup.edit_distances(one, others).tolist() == [0, 2, 5, 2]
 
 
+def test_near_lines_are_those_with_few_edits():
+    draw = np.random.default_rng(3)
+    for length in (5, 12, 40):
+        one = draw.integers(0, 1000, length)
+        others = np.stack([np.roll(one, draw.integers(0, 3)) for _ in range(60)])
+        changed = draw.random(others.shape) < draw.random((60, 1)) / 3
+        others = np.where(changed, draw.integers(0, 1000, others.shape), others)
+        expected = line_dedup.edit_distances(one, others) <= 0.2 * length + 1e-9
+        assert line_dedup._near(one, others).tolist() == expected.tolist()
+
+
 def test_fill_reaches_the_budget():
     draw = random.Random(1)
     for _ in range(200):
