@@ -126,7 +126,12 @@ def _near(one: np.ndarray, others: np.ndarray) -> np.ndarray:
     most = (1 - MIN_SIMILARITY) * len(one) + 1e-9
     # Replacing every word that differs in its place is one way to edit, and often enough.
     near = (others != one).sum(axis=1) <= most
-    near[~near] = edit_distances(one, others[~near]) <= most
+    if not near.all():
+        # Other similar lines still have most words in common, in whatever place.
+        rest = np.flatnonzero(~near)
+        rest = rest[np.isin(others[rest], one, invert=True).sum(axis=1) <= most]
+        if len(rest):
+            near[rest] = edit_distances(one, others[rest]) <= most
     return near
 
 
@@ -146,8 +151,6 @@ def _link(group: pa.RecordBatch) -> list[tuple[int, int]]:
             rest = np.flatnonzero(joined[i + 1:] != joined[i]) + i + 1
             if across:
                 rest = rest[own[rows[rest]] != own[rows[i]]]
-            # Similar lines have most words in common, in whatever place.
-            rest = rest[np.isin(table[rest], table[i]).mean(axis=1) >= MIN_SIMILARITY]
             if len(rest):
                 for j in rest[_near(table[i], table[rest])]:
                     if joined[j] != joined[i]:
