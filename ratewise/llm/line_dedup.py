@@ -3,8 +3,8 @@
 Lines are compared by their words, lower-cased and without punctuation. Equal
 ones are grouped first. The others get a SimHash of ``BITS`` bits, cut into blocks:
 lines that differ in fewer bits than there are blocks agree in one block wholly,
-others often do. Lines of the same number of words that share a block are verified
-by edit similarity over words. Connected groups then keep the occurrence with the
+others often do. Lines that share a block are verified by edit similarity over words,
+also where one has more words than the other. Connected groups then keep the occurrence with the
 least document id and line number. Lines of few words, such as list marks and
 greetings, always stay.
 """
@@ -29,11 +29,14 @@ from ratewise.sources.tables import read_table
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 MIN_WORDS = 5
-MIN_SIMILARITY = 0.8
+# Near lines have at most one edit for so many words of the longer one: a similarity of 0.8.
+WORDS_PER_EDIT = 5
 BITS, BLOCK_BITS = 120, 24
 
 # Lines of one block value that one task compares with as many others.
 BLOCK_LINES = 2000
+# Slots in which the words of lines are counted, to rule out most pairs quickly.
+SLOTS = 256
 
 
 def simhash_blocks(hashes: np.ndarray, first: np.ndarray) -> np.ndarray:
@@ -83,11 +86,11 @@ def _long_lines(texts: words.Texts) -> tuple[np.ndarray, ...]:
 def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for row, texts in words.runs(batch.column(1), lower=True):
-            owner, number, count, first, line, hashes = _long_lines(texts)
+            owner, number, _, first, line, hashes = _long_lines(texts)
             if len(line):
                 blocks = simhash_blocks(hashes, first)
                 salt = np.arange(blocks.shape[1], dtype=np.uint64) << np.uint64(BLOCK_BITS)
-                tiles = words.mix((blocks | salt) ^ words.mix(count.astype(np.uint64))[:, None])
+                tiles = words.mix(blocks | salt)
                 yield pa.RecordBatch.from_arrays([
                     batch.column(0).take(pa.array(owner + row)), pa.array(number), pa.array(line.view(np.int64)),
                     pa.array(list(tiles.view(np.int64)), pa.list_(pa.int64()))],
@@ -110,52 +113,76 @@ def _read_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                          pa.list_(pa.int64()))], names=["line", "words"])
 
 
-def edit_distances(one: np.ndarray, others: np.ndarray) -> np.ndarray:
-    """Word insertions, deletions and replacements from one line to each of ``others``."""
+def edit_distances(one: np.ndarray, others: np.ndarray, counts: np.ndarray | None = None) -> np.ndarray:
+    """Word insertions, deletions and replacements from one line to each of ``others``.
+
+    Of each row of ``others``, the first ``counts`` values are words (all by default).
+    """
     place = np.arange(others.shape[1] + 1)
     row = np.tile(place, (len(others), 1))
     for i, word in enumerate(one, start=1):
         new = np.minimum(row[:, 1:] + 1, row[:, :-1] + (others != word))
         new = np.concatenate([np.full((len(others), 1), i), new], axis=1)
         row = np.minimum.accumulate(new - place, axis=1) + place
-    return row[:, -1]
+    return row[:, -1] if counts is None else row[np.arange(len(others)), counts]
 
 
-def _near(one: np.ndarray, others: np.ndarray) -> np.ndarray:
-    """Whether each of ``others``, with as many words as ``one``, has a small edit distance to it."""
-    most = (1 - MIN_SIMILARITY) * len(one) + 1e-9
+def _near(one: np.ndarray, others: np.ndarray, counts: np.ndarray | None = None) -> np.ndarray:
+    """Whether each of ``others`` has a small edit distance to ``one``, for the longer of both."""
+    if counts is None:
+        counts = np.full(len(others), others.shape[1])
+    most = np.maximum(counts, len(one)) // WORDS_PER_EDIT
     # Replacing every word that differs in its place is one way to edit, and often enough.
-    near = (others != one).sum(axis=1) <= most
+    both = min(len(one), others.shape[1])
+    replaced = (others[:, :both] != one[:both]).sum(axis=1)
+    near = replaced + np.maximum(counts - both, 0) + len(one) - both <= most
     if not near.all():
         # Other similar lines still have most words in common, in whatever place.
         rest = np.flatnonzero(~near)
-        rest = rest[np.isin(others[rest], one, invert=True).sum(axis=1) <= most]
+        words_only = np.arange(others.shape[1]) < counts[rest, None]
+        strange = np.isin(others[rest], one, invert=True) & words_only
+        rest = rest[strange.sum(axis=1) <= most[rest]]
         if len(rest):
-            near[rest] = edit_distances(one, others[rest]) <= most
+            near[rest] = edit_distances(one, others[rest], counts[rest]) <= most[rest]
     return near
 
 
+def _word_counts(lines: list[np.ndarray]) -> np.ndarray:
+    """How many words of each line fall into each of ``SLOTS`` slots."""
+    slots = np.concatenate(lines).view(np.uint64) % np.uint64(SLOTS)
+    owner = np.repeat(np.arange(len(lines)), [len(line) for line in lines])
+    return np.bincount(owner * SLOTS + slots.astype(np.int64), minlength=len(lines) * SLOTS).reshape(
+        len(lines), SLOTS).astype(np.int32)
+
+
 def _link(group: pa.RecordBatch) -> list[tuple[int, int]]:
     """Similar lines within one tile, or across two blocks of it, as joining links."""
     across = group.column("first")[0].as_py() != group.column("second")[0].as_py()
     own, line = group.column("own").to_numpy(), group.column("line").to_numpy()
     lines = lists(group.column("words"))
-    by_length: dict[int, list[int]] = {}
-    for i, found in enumerate(lines):
-        by_length.setdefault(len(found), []).append(i)
+    order = np.argsort([len(found) for found in lines], kind="stable")
+    own, line, lines = own[order], line[order], [lines[i] for i in order]
+    length = np.array([len(found) for found in lines])
+    # A line can be near those up to this one, which are longer by few enough words.
+    last = np.searchsorted(length, length + length // (WORDS_PER_EDIT - 1), side="right")
+    slots = _word_counts(lines)
+    joined = np.arange(len(lines))
     links = []
-    for length, rows in by_length.items():
-        table, rows = np.stack([lines[i] for i in rows]), np.array(rows)
-        joined = np.arange(len(rows))
-        for i in range(len(rows) - 1):
-            rest = np.flatnonzero(joined[i + 1:] != joined[i]) + i + 1
-            if across:
-                rest = rest[own[rows[rest]] != own[rows[i]]]
-            if len(rest):
-                for j in rest[_near(table[i], table[rest])]:
-                    if joined[j] != joined[i]:
-                        links.append((line[rows[i]], line[rows[j]]))
-                        joined[joined == joined[j]] = joined[i]
+    for i in range(len(lines) - 1):
+        rest = np.arange(i + 1, last[i])
+        rest = rest[joined[rest] != joined[i]]
+        if across:
+            rest = rest[own[rest] != own[i]]
+        # An edit takes a word from one slot at most and adds one to another.
+        rest = rest[np.abs(slots[rest] - slots[i]).sum(axis=1) <= 2 * (length[rest] // WORDS_PER_EDIT)]
+        if len(rest):
+            others = np.zeros((len(rest), length[rest[-1]]), dtype=np.int64)
+            for row, j in zip(others, rest):
+                row[:length[j]] = lines[j]
+            for j in rest[_near(lines[i], others, length[rest])]:
+                if joined[j] != joined[i]:
+                    links.append((line[i], line[j]))
+                    joined[joined == joined[j]] = joined[i]
     return links
 
 

@@ -105,6 +105,35 @@ def test_near_lines_are_those_with_few_edits():
         assert line_dedup._near(one, others).tolist() == expected.tolist()
 
 
+def edits(one, other) -> int:
+    """Edit distance by the textbook."""
+    row = list(range(len(other) + 1))
+    for i, a in enumerate(one, start=1):
+        before, row = row, [i]
+        for j, b in enumerate(other, start=1):
+            row.append(min(before[j] + 1, row[-1] + 1, before[j - 1] + (a != b)))
+    return row[-1]
+
+
+def test_near_lines_of_other_lengths():
+    draw = random.Random(4)
+    one = [draw.randrange(9) for _ in range(20)]
+    others = [one[draw.randrange(5):draw.randrange(14, 21)] + [9] * draw.randrange(6) for _ in range(80)]
+    table = np.zeros((80, 26), dtype=np.int64)
+    for row, other in zip(table, others):
+        row[:len(other)] = other
+    found = line_dedup._near(np.array(one), table, np.array([len(other) for other in others]))
+    assert found.tolist() == [5 * edits(one, other) <= max(20, len(other)) for other in others]
+    assert 0 < found.sum() < 80
+
+
+def test_lines_with_a_word_more_or_less_are_near(spark, work):
+    line = prose(24, 100).replace("\n", " ")
+    texts = [line, line + " more", line.split(" ", 1)[1]]
+    got = line_dedup.dedup_lines(documents(spark, texts), work).collect()
+    assert {r.doc_id: r.n_removed_lines for r in got} == {0: 0, 1: 1, 2: 1}
+
+
 def test_fill_reaches_the_budget():
     draw = random.Random(1)
     for _ in range(200):
