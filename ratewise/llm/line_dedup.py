@@ -5,8 +5,7 @@ ones are grouped first. The others get a SimHash of ``BITS`` bits, cut into bloc
 lines that differ in fewer bits than there are blocks agree in one block wholly,
 others often do. Lines that share a block are verified by edit similarity over words,
 also where one has more words than the other. Connected groups then keep the occurrence with the
-least document id and line number. Lines of few words, such as list marks and
-greetings, always stay.
+least document id and line number. Lines without any word always stay.
 """
 
 from __future__ import annotations
@@ -28,7 +27,6 @@ from ratewise.sources.tables import read_table
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-MIN_WORDS = 5
 # Near lines have at most one edit for so many words of the longer one: a similarity of 0.8.
 WORDS_PER_EDIT = 5
 BITS, BLOCK_BITS = 120, 24
@@ -60,8 +58,8 @@ def simhash_blocks(hashes: np.ndarray, first: np.ndarray) -> np.ndarray:
     return packed.reshape(len(first), BITS // BLOCK_BITS, -1).astype(np.uint64) @ weights
 
 
-def _long_lines(texts: words.Texts) -> tuple[np.ndarray, ...]:
-    """Text number, line number, word count, first word and hash of long enough lines.
+def _worded_lines(texts: words.Texts) -> tuple[np.ndarray, ...]:
+    """Text number, line number, word count, first word and hash of lines with a word.
 
     Also returns the hashes of the words of all of them, in order.
     """
@@ -69,9 +67,8 @@ def _long_lines(texts: words.Texts) -> tuple[np.ndarray, ...]:
     word_start, word_end, _ = texts.plain_words()
     line_of = np.searchsorted(start, word_start, side="right") - 1
     count = np.bincount(line_of, minlength=len(start))
-    full = count >= MIN_WORDS
-    chosen = full[line_of] if len(line_of) else np.zeros(0, dtype=bool)
-    hashes = texts.hashes(word_start[chosen], word_end[chosen])
+    full = count > 0
+    hashes = texts.hashes(word_start, word_end)
     count = count[full]
     first = np.concatenate(([0], np.cumsum(count)))[:-1].astype(np.int64)
     newlines = np.concatenate(([0], np.cumsum(texts.data == 10)))
@@ -86,7 +83,7 @@ def _long_lines(texts: words.Texts) -> tuple[np.ndarray, ...]:
 def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for row, texts in words.runs(batch.column(1), lower=True):
-            owner, number, _, first, line, hashes = _long_lines(texts)
+            owner, number, _, first, line, hashes = _worded_lines(texts)
             if len(line):
                 blocks = simhash_blocks(hashes, first)
                 salt = np.arange(blocks.shape[1], dtype=np.uint64) << np.uint64(BLOCK_BITS)
@@ -101,7 +98,7 @@ def _read_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The words of the wanted lines of each text."""
     for batch in batches:
         for row, texts in words.runs(batch.column(0), lower=True):
-            owner, _, count, first, line, hashes = _long_lines(texts)
+            owner, _, count, first, line, hashes = _worded_lines(texts)
             wanted = batch.column(1).slice(row, texts.n).to_pylist()
             found = {}
             for i, (text, h) in enumerate(zip(owner, line.view(np.int64))):

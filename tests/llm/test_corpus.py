@@ -82,12 +82,19 @@ def test_lines_stay_once(spark, work):
     texts = [f"{line}\nhello there\n{rest}", f"hello there\n  {line.upper()}.\nown words are in this line",
              None, "", f"\n{rest}\n{rest}\n", near, near + " added"]
     got = {r.doc_id: r for r in line_dedup.dedup_lines(documents(spark, texts), work).collect()}
-    assert [got[i].n_removed_lines for i in range(5)] == [0, 1, 0, 0, 2]
-    assert got[1].text == "hello there\nown words are in this line"
+    assert [got[i].n_removed_lines for i in range(5)] == [0, 2, 0, 0, 2]
+    assert got[1].text == "own words are in this line"
     assert got[4].text == "\n" and got[2].text is None and got[0].text == texts[0]
     assert got[5].text == near and got[0].tile == 1
 
 
+def test_short_lines_stay_once(spark, work):
+    texts = ["All rights reserved.\n* * *\nYes", "yes!\n* * *\nNo", "all rights reserved\n\nno\nrights reserved"]
+    got = line_dedup.dedup_lines(documents(spark, texts), work).collect()
+    assert {r.doc_id: r.text for r in got} == {
+        0: texts[0], 1: "* * *\nNo", 2: "\nrights reserved"}
+
+
 def test_edit_distances_of_words():
     one = np.array([1, 2, 3, 4, 5])
     others = np.array([[1, 2, 3, 4, 5], [2, 3, 4, 5, 6], [9, 9, 9, 9, 9], [1, 3, 2, 4, 5]])
