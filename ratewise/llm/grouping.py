@@ -25,7 +25,7 @@ def stored(frame: DataFrame, path: str) -> DataFrame:
     return frame.sparkSession.read.parquet(path)
 
 
-def _groups(batches: Iterator[pa.RecordBatch], keys: int) -> Iterator[list[pa.RecordBatch]]:
+def groups(batches: Iterator[pa.RecordBatch], keys: int) -> Iterator[list[pa.RecordBatch]]:
     """The pieces of each run of rows that agree in the first ``keys`` columns."""
     held: list[pa.RecordBatch] = []
     last = None
@@ -53,7 +53,7 @@ def links_by_group(rows: DataFrame, keys: list[str],
     """
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found: list[tuple[int, int]] = []
-        for pieces in _groups(batches, len(keys)):
+        for pieces in groups(batches, len(keys)):
             group = pieces[0] if len(pieces) == 1 else pa.concat_batches(pieces)
             found += link(group)
             if len(found) >= 10_000:

@@ -1,11 +1,14 @@
 """Line dedup: one occurrence of each line and its near copies stays in the corpus.
 
 Lines are compared by their words, lower-cased and without punctuation. Equal
-ones are grouped first. The others get a SimHash of ``BITS`` bits, cut into blocks:
-lines that differ in fewer bits than there are blocks agree in one block wholly,
-others often do. Lines that share a block are verified by edit similarity over words,
-also where one has more words than the other. Connected groups then keep the occurrence with the
-least document id and line number. Lines without any word always stay.
+ones are grouped first. Two others are near if they differ by at most one edit
+(a word inserted, dropped or replaced) for every five words of the longer one.
+Cut the longer one into one segment more than the edits allowed, and some segment
+is in the other line unchanged, at a place shifted by few words. So every line is
+found by its segments among the runs of words of all others, and no near pair is
+missed. Lines that meet are verified by edit distance. Connected groups then keep
+the occurrence with the least document id and line number. Lines without any word
+always stay.
 """
 
 from __future__ import annotations
@@ -21,7 +24,7 @@ from pyspark.sql import functions as F
 
 from ratewise.llm import words
 from ratewise.llm.components import connected_components
-from ratewise.llm.grouping import links_by_group, lists, stored
+from ratewise.llm.grouping import groups, links_by_group, lists, stored
 from ratewise.session import scratch_dir
 from ratewise.sources.tables import read_table
 
@@ -29,33 +32,60 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # Near lines have at most one edit for so many words of the longer one: a similarity of 0.8.
 WORDS_PER_EDIT = 5
-BITS, BLOCK_BITS = 120, 24
+# Segments are compared by so many words at most.
+LONGEST_RUN = 4
 
-# Lines of one block value that one task compares with as many others.
+# Lines of one tile that one task compares with as many others.
 BLOCK_LINES = 2000
 # Slots in which the words of lines are counted, to rule out most pairs quickly.
 SLOTS = 256
 
 
-def simhash_blocks(hashes: np.ndarray, first: np.ndarray) -> np.ndarray:
-    """SimHash blocks of lines: one row per line, one 64-bit column per block.
-
-    ``hashes`` are those of all words, ``first`` the index of each line's first one.
-    """
-    counts = np.diff(np.append(first, len(hashes)))
-    # Every 64-bit number holds several counters, wide enough for the longest line.
-    width = 16 if counts.max(initial=0) < 1 << 16 else 32
-    unit = np.uint64(sum(1 << at for at in range(0, 64, width)))
-    signs = np.zeros((2, len(first)), dtype=np.uint64)
-    for half, values in zip(signs, (words.mix(hashes), words.mix(hashes + np.uint64(1)))):
-        for shift in range(width):
-            ones = np.add.reduceat((values >> np.uint64(shift)) & unit, first)
-            for at in range(0, 64, width):
-                ones_here = (ones >> np.uint64(at)) & np.uint64((1 << width) - 1)
-                half |= (2 * ones_here > counts).astype(np.uint64) << np.uint64(at + shift)
-    packed = np.ascontiguousarray(signs.T).view(np.uint8)[:, :BITS // 8]
-    weights = np.uint64(256) ** np.arange(BLOCK_BITS // 8, dtype=np.uint64)
-    return packed.reshape(len(first), BITS // BLOCK_BITS, -1).astype(np.uint64) @ weights
+# What tasks exchange about a run of words: its hash, whose lowest bit marks segments,
+# its line, its place there and the line's number of words.
+RUN = np.dtype([("hash", "<u4"), ("line", "<i8"), ("place", "<u2"), ("count", "<u2")])
+MOST = (1 << 16) - 1
+# Runs are dealt into so many parts by other bits of their hash.
+PARTS = 1024
+# Up to so many runs of one hash are compared by place before their lines meet.
+FEW = 32
+
+
+def segment_words(count: np.ndarray) -> np.ndarray:
+    """How many words of each segment are compared, in lines of ``count`` words."""
+    return np.minimum(count // (count // WORDS_PER_EDIT + 1), LONGEST_RUN)
+
+
+def _sought_runs() -> np.ndarray:
+    """Whether a line of so many words (row) can have a segment of so many words (column) in it."""
+    sought = np.zeros((LONGEST_RUN * WORDS_PER_EDIT, LONGEST_RUN + 1), dtype=bool)
+    for count in range(len(sought)):
+        longer = np.arange(count, count + count // (WORDS_PER_EDIT - 1) + 1)
+        sought[count, segment_words(longer[longer >= WORDS_PER_EDIT])] = True
+    return sought
+
+
+def word_runs(line: np.ndarray, count: np.ndarray, first: np.ndarray, hashes: np.ndarray
+              ) -> tuple[np.ndarray, np.ndarray]:
+    """Part number and ``RUN`` of every run of words by which lines can meet."""
+    owner = np.repeat(np.arange(len(line)), count)
+    sought, parts, found = _sought_runs(), [], []
+    for size in range(2, LONGEST_RUN + 1):
+        run, at = words.shingles(hashes, owner, size)
+        chosen = sought[np.minimum(count[owner[at]], len(sought) - 1), size]
+        run, at = run[chosen], at[chosen]
+        n, place = count[owner[at]], at - first[owner[at]]
+        segments = n // WORDS_PER_EDIT + 1
+        nearest = -(-place * segments // n)
+        is_segment = ((segment_words(n) == size) & (n >= WORDS_PER_EDIT) & (nearest < segments)
+                      & (nearest * n // segments == place))
+        rows = np.empty(len(run), dtype=RUN)
+        rows["hash"] = (run & np.uint64(0xFFFFFFFE)) | is_segment
+        rows["line"] = line[owner[at]].view(np.int64)
+        rows["place"], rows["count"] = np.minimum(place, MOST), np.minimum(n, MOST)
+        parts.append((run >> np.uint64(32)).astype(np.int64) % PARTS)
+        found.append(rows)
+    return np.concatenate(parts), np.concatenate(found)
 
 
 def _worded_lines(texts: words.Texts) -> tuple[np.ndarray, ...]:
@@ -80,18 +110,81 @@ def _worded_lines(texts: words.Texts) -> tuple[np.ndarray, ...]:
     return owner, number, count, first, line, hashes
 
 
-def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _hash_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for row, texts in words.runs(batch.column(1), lower=True):
-            owner, number, _, first, line, hashes = _worded_lines(texts)
+            owner, number, _, _, line, _ = _worded_lines(texts)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0).take(pa.array(owner + row)), pa.array(number),
+                 pa.array(line.view(np.int64))], names=["id", "number", "line"])
+
+
+def _deal_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The runs of words of all lines, packed into one value for each part."""
+    for batch in batches:
+        for _, texts in words.runs(batch.column(0), lower=True):
+            _, _, count, first, line, hashes = _worded_lines(texts)
             if len(line):
-                blocks = simhash_blocks(hashes, first)
-                salt = np.arange(blocks.shape[1], dtype=np.uint64) << np.uint64(BLOCK_BITS)
-                tiles = words.mix(blocks | salt)
-                yield pa.RecordBatch.from_arrays([
-                    batch.column(0).take(pa.array(owner + row)), pa.array(number), pa.array(line.view(np.int64)),
-                    pa.array(list(tiles.view(np.int64)), pa.list_(pa.int64()))],
-                    names=["id", "number", "line", "tiles"])
+                part, rows = word_runs(line, count, first, hashes)
+                order = np.argsort(part, kind="stable")
+                part, rows = part[order], rows[order]
+                own, start = np.unique(part, return_index=True)
+                ends = np.append(start[1:], len(rows))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(own), pa.array([rows[a:b].tobytes() for a, b in zip(start, ends)], pa.binary())],
+                    names=["part", "runs"])
+
+
+def meeting_lines(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Tile and line for all lines that share a segment; ``rows`` are the ``RUN`` s of a part.
+
+    The same lines have the same tile wherever they meet.
+    """
+    def starts(*columns: np.ndarray) -> np.ndarray:
+        new = np.ones(len(columns[0]), dtype=bool)
+        new[1:] = np.any([c[1:] != c[:-1] for c in columns], axis=0)
+        return new
+
+    rows = rows[np.argsort(rows["hash"], kind="stable")]
+    new = starts(rows["hash"] >> 1)
+    rows = rows[~(new & np.append(new[1:], True))]
+    rows = rows[np.lexsort((rows["place"], rows["line"], rows["hash"] >> 1))]
+    rows = rows[starts(rows["hash"] >> 1, rows["line"], rows["place"])]
+    run, line = rows["hash"] >> 1, rows["line"]
+    segment = (rows["hash"] & 1).astype(bool)
+    place, count = rows["place"].astype(np.int64), rows["count"].astype(np.int64)
+    group = np.cumsum(starts(run)) - 1
+    size = np.bincount(group) if len(group) else np.zeros(0, dtype=np.int64)
+    meets = size[group] > FEW
+    for step in range(1, FEW):
+        low = np.flatnonzero((group[step:] == group[:-step]) & (size[group[step:]] <= FEW))
+        if not len(low):
+            break
+        high = low + step
+        # Words before the run and after it need as many edits at least as their numbers differ by.
+        shift, longer = place[high] - place[low], np.maximum(count[low], count[high])
+        edits = np.abs(shift) + np.abs(count[high] - count[low] - shift)
+        cut = (segment[low] & (count[low] == longer)) | (segment[high] & (count[high] == longer))
+        near = (line[low] != line[high]) & cut & (edits <= longer // WORDS_PER_EDIT) | (
+            (line[low] != line[high]) & (longer == MOST))
+        meets[low[near]] = meets[high[near]] = True
+    group, line = group[meets], line[meets]
+    once = starts(group, line)
+    group, line = group[once], line[once]
+    first = np.flatnonzero(starts(group))
+    if not len(first):
+        return line, line
+    sizes = np.diff(np.append(first, len(line)))
+    tile = np.repeat(np.add.reduceat(words.mix(line.view(np.uint64)), first), sizes).view(np.int64)
+    several = np.repeat(sizes, sizes) > 1
+    return tile[several], line[several]
+
+
+def _meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for pieces in groups(batches, 1):
+        data = b"".join(value for piece in pieces for value in piece.column("runs").to_pylist())
+        tile, line = meeting_lines(np.frombuffer(data, dtype=RUN))
+        yield pa.RecordBatch.from_arrays([pa.array(tile), pa.array(line)], names=["tile", "line"])
 
 
 def _read_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -183,21 +276,14 @@ def _link(group: pa.RecordBatch) -> list[tuple[int, int]]:
     return links
 
 
-def _shared_tiles(lines: DataFrame, work_dir: str) -> DataFrame:
-    """``tile`` and ``line`` for each block value that different lines have."""
-    in_tiles = lines.select("line", F.explode("tiles").alias("tile"))
-    # Written first, the few such tiles show Spark their size before the join.
-    several = stored(in_tiles.groupBy("tile").agg(F.min("line").alias("low"), F.max("line").alias("high"))
-                     .where("low < high").select("tile"), work_dir)
-    return in_tiles.join(several, "tile").distinct()
-
-
 def repeated_lines(docs: DataFrame, work_dir: str) -> DataFrame:
     """``id`` and ``number`` (from 0) of every line to remove from ``id``-``text`` rows."""
     kind = docs.schema["id"].dataType.simpleString()
-    lines = stored(docs.where("id IS NOT NULL").mapInArrow(
-        _sign, f"id {kind}, number long, line long, tiles array<long>"), f"{work_dir}/lines")
-    shared = stored(_shared_tiles(lines, f"{work_dir}/tiles"), f"{work_dir}/shared")
+    docs = docs.where("id IS NOT NULL")
+    lines = stored(docs.mapInArrow(_hash_lines, f"id {kind}, number long, line long"), f"{work_dir}/lines")
+    runs = docs.select("text").mapInArrow(_deal_runs, "part long, runs binary")
+    shared = stored(runs.repartition("part").sortWithinPartitions("part").mapInArrow(
+        _meet, "tile long, line long").distinct(), f"{work_dir}/shared")
 
     occurrences = lines.groupBy("line").agg(
         F.count("*").alias("n"), F.min(F.struct("id", "number")).alias("place"))

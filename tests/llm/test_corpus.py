@@ -141,6 +141,25 @@ def test_lines_with_a_word_more_or_less_are_near(spark, work):
     assert {r.doc_id: r.n_removed_lines for r in got} == {0: 0, 1: 1, 2: 1}
 
 
+def test_all_near_lines_are_found(spark, work):
+    draw, lines = random.Random(6), []
+    for base, length in enumerate([4, 5, 6, 7, 8, 9, 10, 11, 12, 13, 14, 15, 16, 19, 20, 24, 33, 60] * 4):
+        line = prose(100 + base, length).split()
+        lines.append(line)
+        for _ in range(3):  # about as many edits as near lines may have
+            other = list(line)
+            for _ in range(draw.randint(1, length // 5 + 1)):
+                at = draw.randrange(len(other))
+                other[at:at + draw.randint(0, 1)] = draw.choice([[], [f"new{draw.randrange(10**9)}"]])
+            lines.append(other)
+    links = [(i, j) for i, j in combinations(range(len(lines)), 2) if i // 4 == j // 4
+             and 5 * edits(lines[i], lines[j]) <= max(len(lines[i]), len(lines[j]))]
+    expected = [int(group != i) for i, group in enumerate(least_reachable(len(lines), links))]
+    got = line_dedup.dedup_lines(documents(spark, [" ".join(line) for line in lines]), work).collect()
+    assert [r.n_removed_lines for r in sorted(got, key=lambda r: r.doc_id)] == expected
+    assert sum(expected) > 50
+
+
 def test_fill_reaches_the_budget():
     draw = random.Random(1)
     for _ in range(200):
