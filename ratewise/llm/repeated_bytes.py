@@ -9,7 +9,8 @@ mostly share theirs, so there is one anchor for some eighty bytes.
 An anchor's context is all bytes that a string with this anchor can cover. Where
 anchor and context occur again, all of the context is repeated. Where only the
 anchor does, as at the ends of a shared passage, the different contexts are
-compared string by string. Matches don't cross documents.
+compared string by string: in one task while an anchor has few of them, otherwise
+by counting the hashes of their strings. Matches don't cross documents.
 """
 
 from __future__ import annotations
@@ -36,6 +37,9 @@ GRAM = 40
 # Bytes of a string beside its anchor, all of which can be on either side.
 SIDE = LENGTH - GRAM
 
+# Different contexts of one anchor that one task compares; a few megabytes.
+TASK_CONTEXTS = 10_000
+
 _PLACE = np.uint64((1 << 24) - 1)
 
 
@@ -65,12 +69,12 @@ def anchors(texts: words.Texts) -> tuple[np.ndarray, ...]:
     return owner, at - texts.offsets[owner], grams[at].view(np.int64), context.view(np.int64)
 
 
-def shared_strings(anchor: np.ndarray, before: np.ndarray, contexts: list[bytes]
-                   ) -> tuple[np.ndarray, np.ndarray]:
-    """Where repeated strings begin and end in each context, relative to its anchor.
+def string_hashes(anchor: np.ndarray, before: np.ndarray, contexts: list[bytes]
+                  ) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """For each place in the contexts, the rows with a string there and the hashes of these.
 
-    ``before`` is the number of a context's bytes before its anchor. Only contexts
-    of one anchor are compared. Without a repeated string both values are 0.
+    ``before`` is the number of a context's bytes before its anchor, and places
+    count from ``SIDE`` bytes before it. Strings of different anchors differ in hash.
     """
     n, columns = len(contexts), SIDE + LENGTH
     table = np.zeros((n, columns), dtype=np.uint8)
@@ -84,17 +88,27 @@ def shared_strings(anchor: np.ndarray, before: np.ndarray, contexts: list[bytes]
         rolling += values[table[:, i]] * np.uint64(power)
         power = power * base % (1 << 64)
     salt = words.mix(anchor.view(np.uint64))
-    first, last = np.full(n, columns), np.full(n, -1)
     for start in range(SIDE + 1):
         rows = np.flatnonzero((start >= SIDE - before) & (start + LENGTH <= end))
-        _, which, times = np.unique(words.mix(rolling[rows]) ^ salt[rows],
-                                    return_inverse=True, return_counts=True)
-        again = rows[times[which] > 1]
-        first[again] = np.minimum(first[again], start)
-        last[again] = start
+        yield start, rows, words.mix(rolling[rows]) ^ salt[rows]
         if start < SIDE:
             rolling = ((rolling - values[table[:, start]]) * inverse
                        + values[table[:, start + LENGTH]] * top)
+
+
+def shared_strings(anchor: np.ndarray, before: np.ndarray, contexts: list[bytes]
+                   ) -> tuple[np.ndarray, np.ndarray]:
+    """Where repeated strings begin and end in each context, relative to its anchor.
+
+    ``before`` is the number of a context's bytes before its anchor. Only contexts
+    of one anchor are compared. Without a repeated string both values are 0.
+    """
+    first, last = np.full(len(contexts), SIDE + LENGTH), np.full(len(contexts), -1)
+    for start, rows, hashes in string_hashes(anchor, before, contexts):
+        _, which, times = np.unique(hashes, return_inverse=True, return_counts=True)
+        again = rows[times[which] > 1]
+        first[again] = np.minimum(first[again], start)
+        last[again] = start
     found = last >= 0
     return np.where(found, first - SIDE, 0), np.where(found, last + LENGTH - SIDE, 0)
 
@@ -120,14 +134,39 @@ def _read_contexts(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Compare all contexts of a task, which has all contexts of its anchors."""
-    table = pa.Table.from_batches(list(batches)) if (batches := list(batches)) else None
-    if table is not None and len(table):
-        low, high = shared_strings(table["anchor"].to_numpy(), table["before"].to_numpy(),
-                                   table["bytes"].to_pylist())
-        yield pa.RecordBatch.from_arrays(
-            [table["anchor"].combine_chunks(), table["context"].combine_chunks(),
-             pa.array(low), pa.array(high)], names=["anchor", "context", "low", "high"])
+    """Compare the contexts of each anchor; those of one anchor follow one another."""
+    def compared(rows: pa.RecordBatch) -> pa.RecordBatch:
+        low, high = shared_strings(rows["anchor"].to_numpy(), rows["before"].to_numpy(),
+                                   rows["bytes"].to_pylist())
+        return pa.RecordBatch.from_arrays([rows["anchor"], rows["context"], pa.array(low), pa.array(high)],
+                                          names=["anchor", "context", "low", "high"])
+
+    held = None
+    for batch in batches:
+        if len(batch):
+            held = pa.concat_batches([held, batch]) if held is not None else batch
+            # The last anchor may go on in the next batch.
+            anchor = held["anchor"].to_numpy()
+            whole = len(held) - int(np.argmax(anchor[::-1] != anchor[-1])) if anchor[0] != anchor[-1] else 0
+            if whole:
+                yield compared(held.slice(0, whole))
+                held = held.slice(whole)
+    if held is not None:
+        yield compared(held)
+
+
+def _hash_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Place and hash of every string of each context."""
+    for batch in batches:
+        for at in range(0, len(batch), 1000):
+            rows = batch.slice(at, 1000)
+            for start, own, hashes in string_hashes(rows["anchor"].to_numpy(), rows["before"].to_numpy(),
+                                                    rows["bytes"].to_pylist()):
+                own = pa.array(own)
+                yield pa.RecordBatch.from_arrays(
+                    [rows["anchor"].take(own), rows["context"].take(own),
+                     pa.array(np.full(len(own), start)), pa.array(hashes.view(np.int64))],
+                    names=["anchor", "context", "start", "string"])
 
 
 def _cut(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -176,13 +215,25 @@ def remove_repeats(docs: DataFrame, work_dir: str, id_col: str = "doc_id",
     contexts = repeated.groupBy("anchor", "context").agg(
         F.count("*").alias("n"), F.min(F.struct("id", "at")).alias("place"))
     several = contexts.groupBy("anchor").agg(F.count("*").alias("kinds")).where("kinds > 1")
-    different = contexts.join(several, "anchor")
-    wanted = different.groupBy(F.col("place.id").alias("id")).agg(F.collect_list(
-        F.struct(F.col("place.at").alias("at"), "anchor", "context")).alias("wanted"))
-    read = narrow.join(wanted, "id").select("text", "wanted").mapInPandas(
-        _read_contexts, "anchor long, context long, before long, bytes binary")
-    parts = kept(read.repartition("anchor").mapInArrow(
-        _compare, "anchor long, context long, low long, high long"), "extents")
+    different = kept(contexts.join(several, "anchor").select("anchor", "context", "place", "kinds"), "different")
+
+    def read(chosen: DataFrame) -> DataFrame:
+        wanted = chosen.groupBy(F.col("place.id").alias("id")).agg(F.collect_list(
+            F.struct(F.col("place.at").alias("at"), "anchor", "context")).alias("wanted"))
+        return narrow.join(wanted, "id").select("text", "wanted").mapInPandas(
+            _read_contexts, "anchor long, context long, before long, bytes binary")
+
+    few = read(different.where(F.col("kinds") <= TASK_CONTEXTS)).repartition("anchor").sortWithinPartitions(
+        "anchor").mapInArrow(_compare, "anchor long, context long, low long, high long")
+    parts = kept(few, "extents")
+    many = different.where(F.col("kinds") > TASK_CONTEXTS)
+    if not many.isEmpty():
+        strings = kept(read(many).mapInArrow(
+            _hash_strings, "anchor long, context long, start long, string long"), "strings")
+        place = ["anchor", "start", "string"]
+        again = strings.groupBy(place).agg(F.count("*").alias("n")).where("n > 1").select(place)
+        parts = parts.unionByName(kept(strings.join(again, place).groupBy("anchor", "context").agg(
+            (F.min("start") - SIDE).alias("low"), (F.max("start") + LENGTH - SIDE).alias("high")), "counted"))
 
     # A context that occurs again is repeated as a whole; others as far as compared.
     whole = contexts.where("n > 1").select("anchor", "context", F.lit(-SIDE).cast("long").alias("low"),

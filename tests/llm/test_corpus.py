@@ -54,9 +54,12 @@ def test_near_copies_match_brute_force(spark, work, size, percent):
         (i, len(s), g) for i, (s, g) in enumerate(zip(sets, expected))]
 
 
-def test_removed_bytes_match_brute_force(spark, work):
+@pytest.mark.parametrize("task_contexts", [repeated_bytes.TASK_CONTEXTS, 2])
+def test_removed_bytes_match_brute_force(spark, work, monkeypatch, task_contexts):
+    monkeypatch.setattr(repeated_bytes, "TASK_CONTEXTS", task_contexts)
     shared = prose(9, 60)
     texts = odd_texts() + ["ab" * 180, "x" + shared + prose(10, 50), prose(11, 70) + shared,
+                           *(prose(30 + i, 40) + shared[i:] + prose(40 + i, 40) for i in range(6)),
                            shared[:199], shared[5:230] + "é" + shared[:300]]
     data = [(t or "").encode() for t in texts]
     seen: dict[bytes, int] = {}
