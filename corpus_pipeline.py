@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratewise.llm.benchmark_leaks import drop_leaks
-from ratewise.llm.compression_bands import MIN_WORDS, keep_good
+from ratewise.llm.compression_bands import keep_good
 from ratewise.llm.grouping import stored
 from ratewise.llm.jaccard_join import similar_groups
 from ratewise.llm.line_dedup import dedup_lines
@@ -29,12 +29,11 @@ def quality_rules(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 def line_dedup(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents without lines that stay elsewhere.
 
-    A document that loses lines and then has too few words for the quality rules
-    goes; all others stay.
+    A document that loses lines and then has no word left goes; all others stay.
     """
     left = dedup_lines(docs, scratch_dir(spark, "line-dedup"))
-    enough = F.size(F.split(F.trim(F.col("text")), r"[\x20\x09-\x0D]+")) >= MIN_WORDS
-    return (left.where((F.col("n_removed_lines") == 0) | enough)
+    worded = F.col("text").rlike(r"[^\x20\x09-\x0D]")
+    return (left.where((F.col("n_removed_lines") == 0) | worded)
             .withColumn("n_chars", F.when(F.col("n_removed_lines") == 0, F.col("n_chars"))
                         .otherwise(F.length("text")).cast(docs.schema["n_chars"].dataType))
             .select(docs.columns))

@@ -9,6 +9,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from ratewise.llm import jaccard_join, line_dedup, repeated_bytes, source_mix
 from ratewise.llm.components import connected_components
 from tests.llm.rows import documents, lower, odd_texts, prose, split_words
@@ -98,6 +99,14 @@ def test_short_lines_stay_once(spark, work):
         0: texts[0], 1: "* * *\nNo", 2: "\nrights reserved"}
 
 
+def test_pipeline_keeps_few_words_of_their_own(spark):
+    line = prose(26, 12)
+    docs = documents(spark, [line, line + "\nonly here", line + "\n \n", None])
+    got = corpus_pipeline.line_dedup(spark, docs, "").collect()
+    assert {r.doc_id: (r.text, r.n_chars) for r in got} == {
+        0: (line, len(line)), 1: ("only here", 9), 3: (None, None)}
+
+
 def test_edit_distances_of_words():
     one = np.array([1, 2, 3, 4, 5])
     others = np.array([[1, 2, 3, 4, 5], [2, 3, 4, 5, 6], [9, 9, 9, 9, 9], [1, 3, 2, 4, 5]])
