@@ -3,8 +3,9 @@
 A page is read into text blocks, without a tree of its elements: every tag that
 breaks lines ends a block. A block is described by its words and the share of
 them inside links, those of the blocks before and after it, and what kinds of
-elements enclose it. A decision tree, trained on the small labelled table below,
-keeps the blocks of the article. Character references are decoded, and white
+elements enclose it. What an article element holds is main text, except for adverts,
+menus and the like. Elsewhere a decision tree, trained on the small labelled table
+below, keeps the blocks of the article. Character references are decoded, and white
 space inside a block becomes one space.
 """
 
@@ -191,7 +192,8 @@ def extract_main_text(pages: DataFrame, html_col: str = "html", keep: tuple[str,
 
     is_main = train_tree(pages.sparkSession)
     found = pages.select(*keep, blocks(F.col(html_col)).alias("blocks"))
-    text = F.array_join(F.transform(F.filter("blocks", is_main), lambda b: b["text"]), " ")
+    main = F.filter("blocks", lambda b: ((b["in_article"] == 1) & (b["in_chrome"] == 0)) | is_main(b))
+    text = F.array_join(F.transform(main, lambda b: b["text"]), " ")
     return found.select(*keep, text.alias("text")).withColumn("n_chars", F.length("text").cast("long"))
 
 

@@ -82,6 +82,16 @@ def test_main_text_of_pages(spark):
     assert [found[i].text for i in (2, 3, 5)] == ["", "", ""]
 
 
+def test_short_article_blocks_before_links_are_main_text(spark):
+    page = ("<article><h1>Rivers</h1><p>" + "water runs down to the sea " * 9 + "</p><h2>See also</h2>"
+            "<p><a href='/'>lakes and other still waters</a> here</p><p>The end.</p></article>"
+            "<nav><a href='/'>Home</a></nav>")
+    table = spark.createDataFrame([(1, "u", page)], "page_id long, url string, html string")
+    (found,) = main_text.extract_main_text(table).collect()
+    assert "See also lakes and other still waters here The end." in found.text
+    assert "Home" not in found.text
+
+
 def test_unknown_sections_are_comments():
     for section in ("<![x y>", "<![ >", "<![iffy]>", "<![CDATA[ hidden ]]>", "<![endif]>"):
         (block,) = main_text.text_blocks(f"<article><p>one {section}two</p></article>")
