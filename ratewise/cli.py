@@ -6,12 +6,16 @@
     spark-submit ratewise/cli.py categories CATALOG SCORES OUT
     spark-submit ratewise/cli.py ingest-reviews LINES OUT
     spark-submit ratewise/cli.py ingest-catalog LINES OUT
+    spark-submit ratewise/cli.py ingest-dumps REVIEW_FILES CATALOG_FILES OUT [--partitions N]
+    spark-submit ratewise/cli.py rating-counts REVIEW_FILES OUT [--single-file]
+    spark-submit ratewise/cli.py extremes SHIFT_TEXT [--group NAME] [--k 15] [--min-products 101]
     spark-submit ratewise/cli.py publish REVIEWS CATALOG REVIEWER_SCORES PRODUCT_SCORES STORE
     spark-submit ratewise/cli.py raw-to-serving REVIEW_LINES CATALOG_LINES OUT
     spark-submit ratewise/cli.py merge STORE LINES
     spark-submit ratewise/cli.py compact STORE
 
-Inputs are Parquet tables (LINES: line_id, source_file, line); outputs must
+Inputs are Parquet tables (LINES: line_id, source_file, line), except dump files (text, gzipped
+or not) and SHIFT_TEXT, the tuple text that brands and categories write. Outputs must
 not exist yet, except STORE, which gains a new generation.
 """
 
@@ -50,6 +54,22 @@ def _parser() -> argparse.ArgumentParser:
         s.add_argument("lines")
         s.add_argument("out")
 
+    s = sub.add_parser("ingest-dumps", help="typed tables and quarantined lines from dump files")
+    for a in ("reviews", "catalog", "out"):
+        s.add_argument(a)
+    s.add_argument("--partitions", type=int)
+
+    s = sub.add_parser("rating-counts", help="reviews per rating of dump files, as tuple text")
+    s.add_argument("reviews")
+    s.add_argument("out")
+    s.add_argument("--single-file", action="store_true")
+
+    s = sub.add_parser("extremes", help="groups whose ratings shift least and most")
+    s.add_argument("shift_text")
+    s.add_argument("--group", default="brand")
+    s.add_argument("--k", type=int, default=15)
+    s.add_argument("--min-products", type=int, default=101)
+
     s = sub.add_parser("publish", help="serving tables from reviews, catalog and score tables")
     for a in ("reviews", "catalog", "reviewer_scores", "product_scores", "store"):
         s.add_argument(a)
@@ -72,7 +92,8 @@ def run(argv: list[str], spark=None):
     """Run one job; returns the job's result DataFrame."""
     from ratewise.plans import breakdown_job, incremental, publish, scoring_job
     from ratewise.session import get_session
-    from ratewise.sources import catalog, reviews
+    from ratewise.operators import breakdowns
+    from ratewise.sources import catalog, dumps, reviews, tuple_text
 
     args = _parser().parse_args(argv)
     spark = spark or get_session(f"ratewise-{args.job}")
@@ -91,6 +112,15 @@ def run(argv: list[str], spark=None):
         return reviews.ingest_reviews(spark, args.lines, args.out)
     if args.job == "ingest-catalog":
         return catalog.ingest_catalog(spark, args.lines, args.out)
+    if args.job == "ingest-dumps":
+        return dumps.ingest_dumps(spark, args.reviews, args.catalog, args.out, args.partitions)
+    if args.job == "rating-counts":
+        counts = reviews.rating_counts_from_dump(spark, args.reviews)
+        tuple_text.write_lines(tuple_text.rating_count_lines(counts), args.out, single_file=args.single_file)
+        return spark.read.text(args.out)
+    if args.job == "extremes":
+        groups = tuple_text.read_group_shift_lines(spark, args.shift_text, args.group)
+        return breakdowns.extreme_groups(groups, args.group, args.min_products, args.k)
     if args.job == "publish":
         return publish.publish_serving_tables(spark, args.reviews, args.catalog,
                                               args.reviewer_scores, args.product_scores, args.store)

@@ -40,7 +40,8 @@ def _field(key: str, type_: str) -> Column:
     return F.when(F.col("_ok"), F.try_variant_get(F.col("_v"), f"$.{key}", type_))
 
 
-def _records(catalog_lines: DataFrame) -> DataFrame:
+def literal_records(catalog_lines: DataFrame) -> DataFrame:
+    """The fields of every line, or its text in ``corrupt_record``; line_id and source_file stay."""
     staged = _parsed(catalog_lines, "line")
     cols = [_field(key, type_).alias(col) for key, col, type_ in CATALOG_FIELDS]
     corrupt = F.when(~F.col("_ok"), F.col("line")).alias("corrupt_record")
@@ -54,7 +55,7 @@ def read_literal_records(catalog_lines: DataFrame) -> DataFrame:
     categories holds all paths as given. Columns: line_id, asin, title, price,
     sales_rank, brand, categories, corrupt_record.
     """
-    return _records(catalog_lines.select("line_id", "line"))
+    return literal_records(catalog_lines.select("line_id", "line"))
 
 
 def split_records(records: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -75,7 +76,7 @@ def split_records(records: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def ingest_catalog_lines(catalog_lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(typed catalog rows, unreadable lines) of a staged metadata dump."""
-    return split_records(_records(catalog_lines.select("line_id", "source_file", "line")))
+    return split_records(literal_records(catalog_lines.select("line_id", "source_file", "line")))
 
 
 def catalog_json_lines(catalog: DataFrame) -> DataFrame:
@@ -102,7 +103,7 @@ def ingest_catalog(spark: SparkSession, lines_path: str, out_dir: str) -> DataFr
     # The literal parse runs in Python: do it once and keep the result in the
     # session's reliable checkpoint folder for both outputs.
     checkpoint_root(spark)
-    records = _records(lines).checkpoint(eager=True)
+    records = literal_records(lines).checkpoint(eager=True)
     typed, bad = split_records(records)
     typed.write.mode("errorifexists").parquet(f"{out_dir}/catalog")
     written = spark.read.parquet(f"{out_dir}/catalog")

@@ -37,18 +37,23 @@ _INTEGRAL = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 _FRACTIONAL = ("FLOAT", "DOUBLE")
 
 
-def parsed_line(line: Column | str = "line", keys: list[str] | None = None) -> Column:
-    """The line's object as a struct of variants, null unless it is one JSON object.
+def parsed_lines(lines: DataFrame, line: str = "line", keys: list[str] | None = None) -> DataFrame:
+    """Add ``_v``, the line's object as a struct of variants, null unless it is one JSON object.
 
     Only ``keys`` (by default those of all review fields) are parsed. The line
-    stands inside another object with a closing field, which is only reached if
-    nothing but the object stands in the line.
+    stands inside another object, before a field with the line's own hash. That field comes
+    back, with nothing but the two, only if the line is one whole object. Lines
+    leave a generator, so that later steps can't repeat the parse.
     """
-    col = F.trim(F.col(line) if isinstance(line, str) else line)
     fields = ", ".join(f"{key}: variant" for key in keys or [key for key, _, _ in REVIEW_FIELDS])
-    whole = F.from_json(F.concat(F.lit('{"doc":'), col, F.lit(',"eol":1}')),
-                        f"doc struct<{fields}>, eol int", {"allowSingleQuotes": "false"})
-    return F.when(whole["eol"] == 1, whole["doc"])
+    mark = F.xxhash64(line)
+    whole = F.concat(F.lit('{"doc":'), F.trim(F.col(line)), F.lit(',"mark":'), mark, F.lit("}"))
+    parsed = F.struct(
+        F.from_json(whole, f"doc struct<{fields}>, mark long", {"allowSingleQuotes": "false"}).alias("whole"),
+        F.json_object_keys(whole).alias("keys"))
+    complete = (F.col("_p.whole.mark") == mark) & (F.col("_p.keys") == F.array(F.lit("doc"), F.lit("mark")))
+    return (lines.select("*", F.explode(F.array(parsed)).alias("_p"))
+            .withColumn("_v", F.when(complete, F.col("_p.whole.doc"))).drop("_p"))
 
 
 def json_field(x: Column, type_: str) -> Column:
@@ -69,7 +74,7 @@ def json_field(x: Column, type_: str) -> Column:
 
 def parse_review_lines(lines: DataFrame, line: str = "line") -> DataFrame:
     """Add the nine review columns and ``readable`` to a frame of text lines."""
-    staged = lines.withColumn("_v", parsed_line(line))
+    staged = parsed_lines(lines, line)
     fields = {col: json_field(F.col("_v")[key], type_) for key, col, type_ in REVIEW_FIELDS}
     return staged.withColumns({**fields, "readable": F.col("_v").isNotNull()}).drop("_v")
 
@@ -173,7 +178,7 @@ def rating_counts_from_json(review_lines: DataFrame) -> DataFrame:
 
     Only that field of a line is parsed.
     """
-    lines = review_lines.select(parsed_line("line", ["overall"]).alias("_v"))
+    lines = parsed_lines(review_lines.select("line"), keys=["overall"])
     return (lines.where("_v IS NOT NULL")
             .select(json_field(F.col("_v")["overall"], "double").alias("overall"))
             .groupBy("overall").agg(F.count(F.lit(1)).alias("n")))
@@ -184,7 +189,7 @@ def slice_reviews(review_lines: DataFrame, n: int = 10000) -> DataFrame:
 
     Columns: line_id, json.
     """
-    readable = review_lines.where(parsed_line("line", ["asin"]).isNotNull())
+    readable = parsed_lines(review_lines.select("line_id", "line"), keys=["asin"]).where("_v IS NOT NULL")
     first = readable.select("line_id", F.trim("line").alias("line")).orderBy("line_id").limit(n)
     # A variant can't hold a key twice; such a line stays as it is.
     return first.select("line_id", F.coalesce(F.to_json(F.try_parse_json("line")), "line").alias("json"))

@@ -57,6 +57,21 @@ def test_read_reviews_matches_python(request, spark, which):
     assert_same_rows(got, pd.DataFrame(expected, columns=cols), cols, rel=1e-6)
 
 
+def test_lines_that_hold_more_than_an_object(spark):
+    """Made-up lines that would end an object around them, or only look like one."""
+    lines = ['{"asin":"A"}', ' {"asin":"A"}\t', '{"asin":"A"},"x":1', '{"asin":"A"},"eol":1} junk',
+             '{"asin":"A"},"mark":1} junk', '{"asin":"A"} x', '{"asin":"A"', "", "null", "[1]", "{}",
+             '{"asin":"A"},"doc":{"asin":"B"}', "{'asin':'A'}", '{"asin":"A","asin":"B"}', "5", '"x"',
+             '{"asin":"A"}{"asin":"B"}', '{"asin":"A"},', '{"a\\u0041":"\\ud83d\\ude00","asin":"é"}']
+    frame = spark.createDataFrame(list(enumerate(lines)), "line_id long, line string")
+    right = {i for i, line in enumerate(lines) if py_review(line) is not None}
+    assert {r.line_id for r in R.read_reviews(frame).collect()} == right
+    assert {r.line_id for r in R.slice_reviews(frame).collect()} == right
+    counted = R.rating_counts_from_json(frame)
+    assert sum(r.n for r in counted.collect()) == len(right)
+    assert counted._jdf.queryExecution().optimizedPlan().toString().count("from_json") == 1
+
+
 def test_ingest_splits_votes_and_quarantines(spark, sf_odd, scratch):
     lines = read_table(spark, sf_odd, "review_lines")
     typed, bad = R.ingest_review_lines(lines)
