@@ -156,3 +156,34 @@ def extreme_groups(groups: DataFrame, group: str, min_products: int = 101, k: in
     pos = F.row_number().over(Window.partitionBy("side").orderBy(*ascending))
     return both.select("side", pos.cast("int").alias("position"), group, "avg_inflation",
                        "n_products")
+
+
+def category_leaders(catalog: DataFrame, product_scores: DataFrame, min_reviews: int = 20,
+                     k: int = 10) -> DataFrame:
+    """Each category's ``k`` best products by weighted rating, with their place by plain rating.
+
+    A product belongs once to every name on the first path of any of its catalog rows; equal names are
+    one category. Ties go by more reviews, then asin. The plain place of a leader is one more than the
+    number of products ahead of it, which tasks count before the shuffle, so no
+    task holds a whole category. Columns: category, rank, asin, weighted_rating, avg_rating,
+    plain_rank, n_reviews.
+    """
+    scores = product_scores.where(F.col("n_reviews") >= min_reviews).select(
+        "asin", "weighted_rating", "avg_rating", "n_reviews")
+    listed = explode_categories(catalog.join(scores.select("asin"), "asin", "left_semi"))
+    members = listed.select("asin", "category").distinct().join(scores, "asin")
+    ties = [F.col("n_reviews").desc(), F.col("asin").asc()]
+    order = Window.partitionBy("category").orderBy(F.col("weighted_rating").desc(), *ties)
+    plain = F.struct(-F.col("avg_rating"), -F.col("n_reviews"), F.col("asin"))
+    # At most k leaders of a category are gathered, in order of rank.
+    leaders = (members.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+               .groupBy(F.col("category").alias("_category")).agg(F.array_sort(F.collect_list(F.struct(
+                   F.col("rank").cast("bigint").alias("rank"), "asin", "weighted_rating", "avg_rating",
+                   "n_reviews", plain.alias("plain")))).alias("leaders")))
+    met = members.withColumn("_plain", plain).join(
+        leaders, members["category"].eqNullSafe(leaders["_category"]))
+    ahead = [F.count_if(F.col("_plain") < F.get("leaders", F.lit(i))["plain"]) for i in range(k)]
+    return (met.groupBy("category").agg(F.first("leaders").alias("leaders"), F.array(*ahead).alias("ahead"))
+            .select("category", F.posexplode("leaders").alias("i", "l"), "ahead")
+            .select("category", "l.rank", "l.asin", "l.weighted_rating", "l.avg_rating",
+                    (F.get("ahead", F.col("i")) + 1).alias("plain_rank"), "l.n_reviews"))

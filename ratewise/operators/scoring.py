@@ -175,13 +175,22 @@ def product_scores_smooth(reviews: DataFrame) -> DataFrame:
 def scoring_model_comparison(reviews: DataFrame) -> DataFrame:
     """Each product's weighted rating under the normal and the uniform model.
 
+    Reviewers are scored by both models at once, so reviews meet them only once.
     Columns: asin, avg_rating, n_reviews, normal_rating, uniform_rating,
     difference (uniform - normal).
     """
-    normal = product_scores(reviews, model="normal").select(
-        "asin", "avg_rating", "n_reviews", F.col("weighted_rating").alias("normal_rating"))
-    uniform = product_scores(reviews, model="uniform").select(
-        F.col("asin").alias("_asin"), F.col("weighted_rating").alias("uniform_rating"))
-    joined = normal.join(uniform, normal["asin"].eqNullSafe(uniform["_asin"]), "inner")
-    return joined.select("asin", "avg_rating", "n_reviews", "normal_rating", "uniform_rating",
-                         (F.col("uniform_rating") - F.col("normal_rating")).alias("difference"))
+    models = ("normal", "uniform")
+    rows = star_rows(reviews)
+    units = reviewer_histograms(reviews).select(
+        F.col("reviewer_id").alias("_rid"),
+        *[T.weight_units(T.trust_score(m, "c", "n_reviews")).alias(m) for m in models])
+    star = F.col("star").cast("bigint")
+    sums = rows.join(units, rows["reviewer_id"].eqNullSafe(units["_rid"])).groupBy("asin").agg(
+        F.sum(star).alias("stars"), F.count("*").alias("n_reviews"),
+        *[F.sum(m).alias(m) for m in models], *[F.sum(star * F.col(m)).alias(f"{m}_stars") for m in models])
+    rating = {m: F.coalesce(F.try_divide(F.col(f"{m}_stars").cast("double"), F.col(m).cast("double")),
+                            F.lit(0.0)) for m in models}
+    return sums.select(
+        "asin", (F.col("stars").cast("double") / F.col("n_reviews")).alias("avg_rating"), "n_reviews",
+        *[rating[m].alias(f"{m}_rating") for m in models],
+        (rating["uniform"] - rating["normal"]).alias("difference"))

@@ -20,6 +20,8 @@ from ratewise.operators.breakdowns import first_rank_per_category, primary_path
 from ratewise.sources.reviews import SPLIT_COLUMNS, split_helpful_votes
 
 SERVING_REVIEW_COLUMNS = [*SPLIT_COLUMNS, "reviewer_score"]
+TOP_COLUMNS = ["asin", "rank", "reviewer_id", "reviewer_name", "overall", "summary", "review_text",
+               "reviewer_score", "unix_review_time"]
 
 
 def _split(reviews: DataFrame) -> DataFrame:
@@ -98,7 +100,8 @@ def serving_products(catalog: DataFrame, product_scores: DataFrame) -> DataFrame
         "weighted_rating", "weighted_histogram")
 
 
-def _top_k(df: DataFrame, keys: list[str], order: list[Column], k: int) -> DataFrame:
+def first_per_key(df: DataFrame, keys: list[str], order: list[Column], k: int) -> DataFrame:
+    """The first ``k`` rows of each key in ``order``, with their ``rank``."""
     rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return df.withColumn("rank", rank).where(F.col("rank") <= k) \
              .withColumn("rank", F.col("rank").cast("int"))
@@ -106,7 +109,7 @@ def _top_k(df: DataFrame, keys: list[str], order: list[Column], k: int) -> DataF
 
 def latest_per_key(df: DataFrame, keys: list[str], order: list[Column]) -> DataFrame:
     """One survivor per key: the first row in ``order`` (the effect of loading by upsert)."""
-    return _top_k(df, keys, order, 1).drop("rank")
+    return first_per_key(df, keys, order, 1).drop("rank")
 
 
 def trust_order(columns: list[str] | None = None) -> list[Column]:
@@ -131,9 +134,39 @@ def top_reviews_per_product(serving: DataFrame, k: int = 10) -> DataFrame:
     Columns: asin, rank, reviewer_id, reviewer_name, overall, summary,
     review_text, reviewer_score, unix_review_time.
     """
-    top = _top_k(serving, ["asin"], trust_order(serving.columns), k)
-    return top.select("asin", "rank", "reviewer_id", "reviewer_name", "overall", "summary",
-                      "review_text", "reviewer_score", "unix_review_time")
+    top = first_per_key(serving, ["asin"], trust_order(serving.columns), k)
+    return top.select(*TOP_COLUMNS)
+
+
+def best_by_trust(reviews: DataFrame, reviewer_scores: DataFrame, k: int,
+                  ties: list[Column]) -> DataFrame:
+    """Each product's first ``k`` reviews by author trust, with ``reviewer_score`` and ``rank``.
+
+    ``ties`` orders reviews of equal trust: unix_review_time descending and reviewer_id
+    ascending, nulls last, then anything. Narrow rows meet the reviewers' scores and are
+    ranked by these three. Only then the other columns are fetched, for the authors
+    and days that can be among the first ``k``, and rows tied so far are told apart.
+    Reviews of authors without a score take no part.
+    """
+    scores = reviewer_scores.select(F.col("reviewer_id").alias("_rid"), F.col("score").alias("reviewer_score"))
+    narrow = reviews.select("asin", "reviewer_id", "unix_review_time")
+    scored = narrow.join(scores, narrow["reviewer_id"].eqNullSafe(scores["_rid"]))
+    order = [F.col("reviewer_score").desc_nulls_last(), F.col("unix_review_time").desc_nulls_last(),
+             F.col("reviewer_id").asc_nulls_last()]
+    place = F.rank().over(Window.partitionBy("asin").orderBy(*order))
+    wanted = scored.withColumn("_place", place).where(F.col("_place") <= k).select(
+        F.col("asin").alias("_asin"), "_rid", F.col("unix_review_time").alias("_time"),
+        "reviewer_score").distinct()
+    full = reviews.join(wanted, reviews["asin"].eqNullSafe(wanted["_asin"])
+                        & reviews["reviewer_id"].eqNullSafe(wanted["_rid"])
+                        & reviews["unix_review_time"].eqNullSafe(wanted["_time"]))
+    return first_per_key(full.drop("_asin", "_rid", "_time"), ["asin"], [order[0], *ties], k)
+
+
+def top_scored_reviews(reviews: DataFrame, reviewer_scores: DataFrame, k: int = 10) -> DataFrame:
+    """``top_reviews_per_product`` from reviews that carry no score yet."""
+    rows = _split(reviews).select(*SPLIT_COLUMNS)
+    return best_by_trust(rows, reviewer_scores, k, R.recency_order(rows.columns)).select(*TOP_COLUMNS)
 
 
 def product_profiles(products: DataFrame, serving: DataFrame, k: int = 10) -> DataFrame:
@@ -143,7 +176,12 @@ def product_profiles(products: DataFrame, serving: DataFrame, k: int = 10) -> Da
     row with null rank. Columns: asin, display_title, avg_rating,
     weighted_rating, rank, reviewer_id, reviewer_name, summary, review_text, overall.
     """
-    top = top_reviews_per_product(serving, k).where(F.col("asin").isNotNull())
+    return product_pages(products, top_reviews_per_product(serving, k))
+
+
+def product_pages(products: DataFrame, top: DataFrame) -> DataFrame:
+    """Every product page, from products and their top reviews; columns as ``product_profiles``."""
+    top = top.where(F.col("asin").isNotNull())
     title = F.when(F.col("title").isNull() | (F.col("title") == ""), F.lit("Product")) \
              .otherwise(F.col("title"))
     pages = products.select("asin", title.alias("display_title"), "avg_rating", "weighted_rating")
@@ -159,7 +197,7 @@ def reviewer_profiles(reviewers: DataFrame, serving: DataFrame, k: int = 10) ->
     reviewer_id, reviewer_name, score, histogram, rank, asin, summary,
     review_text, overall.
     """
-    recent = _top_k(serving, ["reviewer_id"], R.recency_order(serving.columns), k).select(
+    recent = first_per_key(serving, ["reviewer_id"], R.recency_order(serving.columns), k).select(
         F.col("reviewer_id").alias("_rid"), "rank", "asin", "summary", "review_text", "overall")
     joined = reviewers.join(recent, reviewers["reviewer_id"].eqNullSafe(recent["_rid"]), "left")
     return joined.select("reviewer_id", "reviewer_name", "score", "histogram", "rank", "asin",

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratewise.operators import (breakdowns, crawl, distributions, lookups, quality, scoring,
-                                serving, shifts)
+                                serving, shifts, studies)
 from ratewise.plans import breakdown_job, incremental, publish, scoring_job
 from ratewise.session import checkpoint_root, scratch_dir
 from ratewise.sources import catalog as catalog_src
@@ -250,6 +250,28 @@ def category_extremes(spark: SparkSession, root: str) -> DataFrame:
     return breakdowns.extreme_groups(groups, "category")
 
 
+def category_leaders(spark: SparkSession, root: str) -> DataFrame:
+    """Each category's ten best products by weighted rating, with their place by plain rating."""
+    return breakdowns.category_leaders(_catalog(spark, root), _product_scores(spark, root))
+
+
+# Studies of trust weighting
+
+def habitual_rater_check(spark: SparkSession, root: str) -> DataFrame:
+    """Whether reviewers of falling products rate other products high as well."""
+    return studies.habitual_rater_check(_reviews(spark, root))
+
+
+def rating_forecast_test(spark: SparkSession, root: str) -> DataFrame:
+    """How well plain and weighted ratings foresee later reviews."""
+    return studies.rating_forecast_test(_reviews(spark, root))
+
+
+def highlight_choice_comparison(spark: SparkSession, root: str) -> DataFrame:
+    """Stars of reviews highlighted by votes and by author trust, beside those of all."""
+    return studies.highlight_choice_comparison(_reviews(spark, root))
+
+
 # Text interchange
 
 def _kept(df: DataFrame) -> DataFrame:
@@ -428,13 +450,15 @@ def serving_reviews_collapsed(spark: SparkSession, root: str) -> DataFrame:
 
 def top_reviews_per_product(spark: SparkSession, root: str) -> DataFrame:
     """For every product, the reviews by its ten most trusted authors."""
-    return serving.top_reviews_per_product(_serving_reviews(spark, root))
+    reviews = _reviews(spark, root)
+    return serving.top_scored_reviews(reviews, scoring.reviewer_scores(reviews))
 
 
 def product_profiles(spark: SparkSession, root: str) -> DataFrame:
     """Every product page: title, both ratings and top reviews."""
     tables = _Serving(spark, root)
-    return serving.product_profiles(tables.products_table(), tables.reviews_table())
+    return serving.product_pages(tables.products_table(),
+                                 serving.top_scored_reviews(tables.reviews, tables.scores))
 
 
 def reviewer_profiles(spark: SparkSession, root: str) -> DataFrame:
