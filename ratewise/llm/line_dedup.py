@@ -3,12 +3,14 @@
 Lines are compared by their words, lower-cased and without punctuation. Equal
 ones are grouped first. Two others are near if they differ by at most one edit
 (a word inserted, dropped or replaced) for every five words of the longer one.
-Cut the longer one into one segment more than the edits allowed, and some segment
-is in the other line unchanged, at a place shifted by few words. So every line is
-found by its segments among the runs of words of all others, and no near pair is
-missed. Lines that meet are verified by edit distance. Connected groups then keep
-the occurrence with the least document id and line number. Lines without any word
-always stay.
+An edit changes two pairs of neighbouring words at most, so near lines have most pairs in common.
+Put the pairs of every line in one order that is the same for all lines: then two near lines share one
+already among the first few. Each line is sent only with those, and no near line is missed. The
+order begins with pairs of rare words, as a sample of the texts has them, so few other lines
+meet; it decides about the work, not about the result. Of every line, 64 bits tell whether an even or odd
+number of its words falls into each of 64 slots. An edit changes two bits at most, which rules out most
+lines that meet by chance. The others are verified by edit distance. Connected groups then keep the occurrence with the least document id and line number. Lines
+without any word always stay.
 """
 
 from __future__ import annotations
@@ -32,60 +34,60 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # Near lines have at most one edit for so many words of the longer one: a similarity of 0.8.
 WORDS_PER_EDIT = 5
-# Segments are compared by so many words at most.
-LONGEST_RUN = 4
-
 # Lines of one tile that one task compares with as many others.
 BLOCK_LINES = 2000
 # Slots in which the words of lines are counted, to rule out most pairs quickly.
 SLOTS = 256
 
 
-# What tasks exchange about a run of words: its hash, whose lowest bit marks segments,
-# its line, its place there and the line's number of words.
-RUN = np.dtype([("hash", "<u4"), ("line", "<i8"), ("place", "<u2"), ("count", "<u2")])
-MOST = (1 << 16) - 1
-# Runs are dealt into so many parts by other bits of their hash.
-PARTS = 1024
-# Up to so many runs of one hash are compared by place before their lines meet.
-FEW = 32
-
-
-def segment_words(count: np.ndarray) -> np.ndarray:
-    """How many words of each segment are compared, in lines of ``count`` words."""
-    return np.minimum(count // (count // WORDS_PER_EDIT + 1), LONGEST_RUN)
-
-
-def _sought_runs() -> np.ndarray:
-    """Whether a line of so many words (row) can have a segment of so many words (column) in it."""
-    sought = np.zeros((LONGEST_RUN * WORDS_PER_EDIT, LONGEST_RUN + 1), dtype=bool)
-    for count in range(len(sought)):
-        longer = np.arange(count, count + count // (WORDS_PER_EDIT - 1) + 1)
-        sought[count, segment_words(longer[longer >= WORDS_PER_EDIT])] = True
-    return sought
-
-
-def word_runs(line: np.ndarray, count: np.ndarray, first: np.ndarray, hashes: np.ndarray
-              ) -> tuple[np.ndarray, np.ndarray]:
-    """Part number and ``RUN`` of every run of words by which lines can meet."""
-    owner = np.repeat(np.arange(len(line)), count)
-    sought, parts, found = _sought_runs(), [], []
-    for size in range(2, LONGEST_RUN + 1):
-        run, at = words.shingles(hashes, owner, size)
-        chosen = sought[np.minimum(count[owner[at]], len(sought) - 1), size]
-        run, at = run[chosen], at[chosen]
-        n, place = count[owner[at]], at - first[owner[at]]
-        segments = n // WORDS_PER_EDIT + 1
-        nearest = -(-place * segments // n)
-        is_segment = ((segment_words(n) == size) & (n >= WORDS_PER_EDIT) & (nearest < segments)
-                      & (nearest * n // segments == place))
-        rows = np.empty(len(run), dtype=RUN)
-        rows["hash"] = (run & np.uint64(0xFFFFFFFE)) | is_segment
-        rows["line"] = line[owner[at]].view(np.int64)
-        rows["place"], rows["count"] = np.minimum(place, MOST), np.minimum(n, MOST)
-        parts.append((run >> np.uint64(32)).astype(np.int64) % PARTS)
-        found.append(rows)
-    return np.concatenate(parts), np.concatenate(found)
+# What tasks exchange about a pair of words: its hash, and its line with the line's bits and number of words.
+PAIR = np.dtype([("hash", "<u4"), ("line", "<i8"), ("bits", "<u8"), ("count", "u1")])
+# About so many texts tell how frequent words and pairs are, if they occur so many times.
+SAMPLE_TEXTS, FREQUENT = 5000, 3
+
+
+def pairs_sent(count: np.ndarray) -> np.ndarray:
+    """How many of its first pairs a line of ``count`` words needs to meet every near one.
+
+    A line of n words has up to n // 5 edits to a shorter one or one as long, and each changes two of its pairs.
+    A longer one has one more edit at most, if n is one short of the next five; adding a word breaks
+    up one pair. Lines of fewer than four words have no near ones.
+    """
+    edits = count // WORDS_PER_EDIT
+    return np.where(count < WORDS_PER_EDIT - 1, 0,
+                    2 * edits + (count % WORDS_PER_EDIT == WORDS_PER_EDIT - 1) + 1)
+
+
+def _ranks(found: np.ndarray, frequent: np.ndarray, rank: np.ndarray) -> np.ndarray:
+    """The rank of each hash, 0 for one that isn't frequent."""
+    if not len(frequent):
+        return np.zeros(len(found), dtype=np.int64)
+    place = np.minimum(np.searchsorted(frequent, found), len(frequent) - 1)
+    return np.where(frequent[place] == found, rank[place], 0)
+
+
+def first_pairs(count: np.ndarray, hashes: np.ndarray, frequent: np.ndarray, rank: np.ndarray
+                ) -> tuple[np.ndarray, np.ndarray]:
+    """Line number and hash of the pairs of words that each line is sent with.
+
+    ``frequent`` (ascending) are hashes of words and pairs; those with a high ``rank`` come last.
+    """
+    owner = np.repeat(np.arange(len(count)), count)
+    pair, at = words.shingles(hashes, owner, 2)
+    owner, single = owner[at], _ranks(hashes, frequent, rank)
+    # By its words or, for a phrase that is common for itself, as a pair.
+    both = np.maximum(single[at] + single[np.minimum(at + 1, len(single) - 1)], _ranks(pair, frequent, rank))
+    key = (np.minimum(both, 255).astype(np.uint64) << np.uint64(56)) | (pair >> np.uint64(8))
+    order = np.lexsort((key, owner))
+    owner, key = owner[order], key[order]
+    # A pair that occurs again in its line counts as another one.
+    new = np.ones(len(key), dtype=bool)
+    new[1:] = (key[1:] != key[:-1]) | (owner[1:] != owner[:-1])
+    index = np.arange(len(key))
+    again = index - np.maximum.accumulate(np.where(new, index, 0))
+    place = index - np.searchsorted(owner, owner)
+    chosen = place < pairs_sent(count)[owner]
+    return owner[chosen], words.mix(key[chosen] + words.mix(again[chosen].astype(np.uint64)))
 
 
 def _worded_lines(texts: words.Texts) -> tuple[np.ndarray, ...]:
@@ -119,60 +121,109 @@ def _hash_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                  pa.array(line.view(np.int64))], names=["id", "number", "line"])
 
 
-def _deal_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The runs of words of all lines, packed into one value for each part."""
+def _count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for _, texts in words.runs(batch.column(0), lower=True):
-            _, _, count, first, line, hashes = _worded_lines(texts)
-            if len(line):
-                part, rows = word_runs(line, count, first, hashes)
+            _, _, count, _, _, hashes = _worded_lines(texts)
+            pair, _ = words.shingles(hashes, np.repeat(np.arange(len(count)), count), 2)
+            for found, single in ((pair, False), (hashes, True)):
+                found, n = np.unique(found, return_counts=True)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(found.view(np.int64)), pa.array(np.full(len(n), single)), pa.array(n)],
+                    names=["hash", "single", "n"])
+
+
+def frequent_pairs(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes, ascending, of words and pairs that a sample of the texts has often, and their ranks.
+
+    A rank is six times the logarithm of the number; a pair's is what its words would have if
+    it were as frequent by chance.
+    """
+    one_in = max(1, docs.count() // SAMPLE_TEXTS)
+    counts = (docs.where(F.pmod(F.xxhash64("id"), F.lit(one_in)) == 0).select("text")
+              .mapInArrow(_count_pairs, "hash long, single boolean, n long")
+              .groupBy("hash", "single").agg(F.sum("n").alias("n")))
+    # At most two thirds of the words of SAMPLE_TEXTS texts, and in practice far fewer.
+    found = counts.where(F.col("n") >= FREQUENT).toArrow()
+    hashes = found.column("hash").to_numpy().view(np.uint64)
+    single, n = found.column("single").to_numpy(), found.column("n").to_numpy()
+    rank = 6 * (np.log2(n) + np.where(single, 0, np.log2(max(1, n[single].sum()))))
+    order = np.argsort(hashes)
+    return hashes[order], rank[order].astype(np.int64)
+
+
+def _deal_pairs(docs: DataFrame, parts: int) -> DataFrame:
+    """The first pairs of all lines, packed into one value for each part."""
+    frequent, rank = frequent_pairs(docs)
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, texts in words.runs(batch.column(0), lower=True):
+                _, _, count, _, line, hashes = _worded_lines(texts)
+                # Only one copy of each line of the run.
+                kept = np.zeros(len(line), dtype=bool)
+                kept[np.unique(line, return_index=True)[1]] = True
+                owner, pair = first_pairs(count[kept], hashes[np.repeat(kept, count)], frequent, rank)
+                rows = np.empty(len(pair), dtype=PAIR)
+                rows["hash"] = pair & np.uint64(0xFFFFFFFF)
+                rows["line"] = line[kept][owner].view(np.int64)
+                rows["bits"] = word_parity(count, hashes)[kept][owner]
+                rows["count"] = np.minimum(count[kept], 255)[owner]
+                part = ((pair >> np.uint64(32)) % np.uint64(parts)).astype(np.int64)
                 order = np.argsort(part, kind="stable")
                 part, rows = part[order], rows[order]
-                own, start = np.unique(part, return_index=True)
+                number, start = np.unique(part, return_index=True)
                 ends = np.append(start[1:], len(rows))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(own), pa.array([rows[a:b].tobytes() for a, b in zip(start, ends)], pa.binary())],
-                    names=["part", "runs"])
+                    [pa.array(number), pa.array([rows[a:b].tobytes() for a, b in zip(start, ends)], pa.binary())],
+                    names=["part", "pairs"])
+
+    return docs.select("text").mapInArrow(deal, "part long, pairs binary")
+
+
+def word_parity(count: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """For each line, which of 64 slots hold an odd number of its words."""
+    first = np.concatenate(([0], np.cumsum(count)[:-1])).astype(np.int64)
+    return np.bitwise_xor.reduceat(np.uint64(1) << (hashes >> np.uint64(58)), first) if len(count) else hashes
+
+
+def alike(one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """Whether lines may be near by number of words and bits. 255 stands for all larger numbers."""
+    low, high = np.sort([one["count"], other["count"]], axis=0).astype(np.int64)
+    edits = high // WORDS_PER_EDIT
+    return (high == 255) | ((high - low <= edits)
+                            & (np.bitwise_count(one["bits"] ^ other["bits"]) <= 2 * edits))
 
 
 def meeting_lines(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Tile and line for all lines that share a segment; ``rows`` are the ``RUN`` s of a part.
+    """Tile and line for all lines that share a pair and may be near another one there.
 
-    The same lines have the same tile wherever they meet.
+    ``rows`` are the ``PAIR`` s of a part. The same lines have the same tile wherever they meet.
     """
-    def starts(*columns: np.ndarray) -> np.ndarray:
-        new = np.ones(len(columns[0]), dtype=bool)
-        new[1:] = np.any([c[1:] != c[:-1] for c in columns], axis=0)
+    def starts(*names: str) -> np.ndarray:
+        new = np.ones(len(rows), dtype=bool)
+        new[1:] = np.any([rows[n][1:] != rows[n][:-1] for n in names], axis=0)
         return new
 
     rows = rows[np.argsort(rows["hash"], kind="stable")]
-    new = starts(rows["hash"] >> 1)
+    new = starts("hash")
     rows = rows[~(new & np.append(new[1:], True))]
-    rows = rows[np.lexsort((rows["place"], rows["line"], rows["hash"] >> 1))]
-    rows = rows[starts(rows["hash"] >> 1, rows["line"], rows["place"])]
-    run, line = rows["hash"] >> 1, rows["line"]
-    segment = (rows["hash"] & 1).astype(bool)
-    place, count = rows["place"].astype(np.int64), rows["count"].astype(np.int64)
-    group = np.cumsum(starts(run)) - 1
-    size = np.bincount(group) if len(group) else np.zeros(0, dtype=np.int64)
-    meets = size[group] > FEW
-    for step in range(1, FEW):
-        low = np.flatnonzero((group[step:] == group[:-step]) & (size[group[step:]] <= FEW))
-        if not len(low):
+    rows = rows[np.lexsort((rows["line"], rows["hash"]))]
+    rows = rows[starts("hash", "line")]
+    group = np.cumsum(starts("hash")) - 1
+    size = np.bincount(group)[group] if len(group) else group
+    # Larger groups meet in blocks, where their bits are compared.
+    meets, open_ = size > BLOCK_LINES, np.flatnonzero(size <= BLOCK_LINES)
+    for step in range(1, BLOCK_LINES):
+        open_ = open_[open_ + step < len(rows)]
+        open_ = open_[group[open_] == group[open_ + step]]
+        if not len(open_):
             break
-        high = low + step
-        # Words before the run and after it need as many edits at least as their numbers differ by.
-        shift, longer = place[high] - place[low], np.maximum(count[low], count[high])
-        edits = np.abs(shift) + np.abs(count[high] - count[low] - shift)
-        cut = (segment[low] & (count[low] == longer)) | (segment[high] & (count[high] == longer))
-        near = (line[low] != line[high]) & cut & (edits <= longer // WORDS_PER_EDIT) | (
-            (line[low] != line[high]) & (longer == MOST))
-        meets[low[near]] = meets[high[near]] = True
-    group, line = group[meets], line[meets]
-    once = starts(group, line)
-    group, line = group[once], line[once]
-    first = np.flatnonzero(starts(group))
-    if not len(first):
+        near = open_[alike(rows[open_], rows[open_ + step])]
+        meets[near] = meets[near + step] = True
+    rows = rows[meets]
+    line, first = rows["line"], np.flatnonzero(starts("hash"))
+    if not len(line):
         return line, line
     sizes = np.diff(np.append(first, len(line)))
     tile = np.repeat(np.add.reduceat(words.mix(line.view(np.uint64)), first), sizes).view(np.int64)
@@ -182,8 +233,8 @@ def meeting_lines(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def _meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for pieces in groups(batches, 1):
-        data = b"".join(value for piece in pieces for value in piece.column("runs").to_pylist())
-        tile, line = meeting_lines(np.frombuffer(data, dtype=RUN))
+        data = b"".join(value for piece in pieces for value in piece.column("pairs").to_pylist())
+        tile, line = meeting_lines(np.frombuffer(data, dtype=PAIR))
         yield pa.RecordBatch.from_arrays([pa.array(tile), pa.array(line)], names=["tile", "line"])
 
 
@@ -276,13 +327,27 @@ def _link(group: pa.RecordBatch) -> list[tuple[int, int]]:
     return links
 
 
+def _verified(shared: DataFrame, read: DataFrame) -> DataFrame:
+    """Links ``a``-``b`` between near lines of each tile; ``read`` has the words of the lines."""
+    # A tile with many lines is cut into blocks, and every two blocks meet in one task.
+    blocks = F.ceil(F.col("members") / BLOCK_LINES).cast("int")
+    sizes = shared.groupBy("tile").agg(F.count("*").alias("members")).where("members > 1")
+    rows = (shared.join(sizes, "tile")
+            .withColumn("own", F.pmod(F.xxhash64("line"), blocks).cast("int"))
+            .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
+            .select("tile", "line", "own", F.least("own", "other").alias("first"),
+                    F.greatest("own", "other").alias("second")).join(read, "line"))
+    keys = ["tile", "first", "second"]
+    return links_by_group(rows.select(*keys, "own", "line", "words"), keys, _link)
+
+
 def repeated_lines(docs: DataFrame, work_dir: str) -> DataFrame:
     """``id`` and ``number`` (from 0) of every line to remove from ``id``-``text`` rows."""
     kind = docs.schema["id"].dataType.simpleString()
     docs = docs.where("id IS NOT NULL")
     lines = stored(docs.mapInArrow(_hash_lines, f"id {kind}, number long, line long"), f"{work_dir}/lines")
-    runs = docs.select("text").mapInArrow(_deal_runs, "part long, runs binary")
-    shared = stored(runs.repartition("part").sortWithinPartitions("part").mapInArrow(
+    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    shared = stored(_deal_pairs(docs, 4 * parts).repartition("part").sortWithinPartitions("part").mapInArrow(
         _meet, "tile long, line long").distinct(), f"{work_dir}/shared")
 
     occurrences = lines.groupBy("line").agg(
@@ -293,15 +358,17 @@ def repeated_lines(docs: DataFrame, work_dir: str) -> DataFrame:
     read = stored(docs.join(wanted, "id").select("text", "wanted").mapInArrow(
         _read_lines, "line long, words array<long>").dropDuplicates(["line"]), f"{work_dir}/words")
 
-    # A tile with many lines is cut into blocks, and every two blocks meet in one task.
-    blocks = F.ceil(F.col("members") / BLOCK_LINES).cast("int")
-    rows = (shared.join(shared.groupBy("tile").agg(F.count("*").alias("members")), "tile")
-            .withColumn("own", F.pmod(F.xxhash64("line"), blocks).cast("int"))
-            .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
-            .select("tile", "line", "own", F.least("own", "other").alias("first"),
-                    F.greatest("own", "other").alias("second")).join(read, "line"))
-    keys = ["tile", "first", "second"]
-    links = links_by_group(rows.select(*keys, "own", "line", "words"), keys, _link)
+    # Near copies of a line meet in many tiles. The largest tile of each line links most of them.
+    # After that, only tiles with lines of several groups can hold a link that matters.
+    sizes = shared.groupBy("tile").agg(F.count("*").alias("members"))
+    largest = shared.join(sizes, "tile").groupBy("line").agg(
+        F.max(F.struct("members", "tile")).alias("t")).select("t.tile", "line")
+    found = stored(_verified(largest, read), f"{work_dir}/links-of-largest")
+    known = stored(connected_components(found, f"{work_dir}/first-groups"), f"{work_dir}/first")
+    groups_met = shared.join(known.withColumnRenamed("node", "line"), "line", "left").groupBy("tile").agg(
+        F.min(F.coalesce("component", "line")).alias("a"), F.max(F.coalesce("component", "line")).alias("b"))
+    rest = shared.join(groups_met.where("a != b").select("tile"), "tile")
+    links = _verified(rest, read).unionByName(known.select(F.col("node").alias("a"), F.col("component").alias("b")))
     groups = connected_components(links, f"{work_dir}/groups")
 
     grouped = occurrences.join(groups.withColumnRenamed("node", "line"), "line", "left").where(

@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 
 import corpus_pipeline
-from ratewise.llm import jaccard_join, line_dedup, repeated_bytes, source_mix
+from ratewise.llm import jaccard_join, line_dedup, repeated_bytes, source_mix, words
 from ratewise.llm.components import connected_components
 from tests.llm.rows import documents, lower, odd_texts, prose, split_words
 
@@ -198,3 +198,24 @@ def test_mix_meets_targets_and_reruns_agree(spark, work):
         assert all(r.taken in (0, r.size, 2 * r.size) for r in own)
     empty = source_mix.mix_sources(docs.limit(0), work + "/3")
     assert empty.count() == 0
+
+
+def test_lines_are_sent_with_enough_pairs():
+    """Made-up lines as near as can be share a first pair, and may be alike by their bits."""
+    draw, sizes = random.Random(9), range(4, 40)
+    vocabulary = [int(x) for x in words.mix(np.arange(1, 400, dtype=np.uint64))]
+    for n in [n for n in sizes for _ in range(30)]:
+        one = draw.choices(vocabulary, k=n)
+        other = list(one)
+        for _ in range(n // 5):
+            place = draw.randrange(len(other))
+            kind = draw.choice(["drop", "replace"])
+            other[place:place + 1] = [] if kind == "drop" else [draw.choice(vocabulary)]
+        count = np.array([len(one), len(other)])
+        hashes = np.array(one + other, dtype=np.uint64)
+        none = np.zeros(0, dtype=np.uint64)
+        owner, pair = line_dedup.first_pairs(count, hashes, none, none)
+        assert one == other or n < 5 or set(pair[owner == 0]) & set(pair[owner == 1])
+        bits = np.zeros(2, dtype=line_dedup.PAIR)
+        bits["bits"], bits["count"] = line_dedup.word_parity(count, hashes), count
+        assert line_dedup.alike(bits[:1], bits[1:]).all()
