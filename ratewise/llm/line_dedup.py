@@ -379,22 +379,24 @@ def repeated_lines(docs: DataFrame, work_dir: str) -> DataFrame:
         F.struct("id", "number") != F.col("stays")).select("id", "number")
 
 
-def dedup_lines(docs: DataFrame, work_dir: str, id_col: str = "doc_id",
-                text_col: str = "text") -> DataFrame:
-    """``docs`` with repeated lines taken out of its texts, and ``n_removed_lines``.
+def dedup_lines(docs: DataFrame, work_dir: str, id_col: str = "doc_id", text_col: str = "text",
+                count_col: str = "n_removed_lines") -> DataFrame:
+    """``docs`` with repeated lines taken out of its texts, and their number in ``count_col``.
 
     All rows and columns stay; null texts stay null, and a text can end up empty.
     Rows should have distinct ids; one without an id keeps all its lines.
     """
     found = repeated_lines(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")), work_dir)
-    gone = stored(found.groupBy(F.col("id").alias("_line_id")).agg(F.collect_set("number").alias("_gone")),
+    gone = stored(found.groupBy(F.col("id").alias("_line_id")).agg(
+        F.collect_set("number").alias("_line_numbers")),
                   f"{work_dir}/removed")
-    joined = docs.join(gone, docs[id_col] == F.col("_line_id"), "left")
+    joined = docs.join(gone, docs[id_col] == gone["_line_id"], "left")
+    numbers = gone["_line_numbers"]
     rest = F.array_join(F.filter(F.split(docs[text_col], "\n"), lambda line, i: ~F.array_contains(
-        F.col("_gone"), i.cast("long"))), "\n")
+        numbers, i.cast("long"))), "\n")
     return joined.select(*(
-        F.when(F.col("_gone").isNull(), docs[c]).otherwise(rest).alias(c) if c == text_col else docs[c]
-        for c in docs.columns), F.coalesce(F.size("_gone"), F.lit(0)).alias("n_removed_lines"))
+        F.when(numbers.isNull(), docs[c]).otherwise(rest).alias(c) if c == text_col else docs[c]
+        for c in docs.columns), F.coalesce(F.size(numbers), F.lit(0)).alias(count_col))
 
 
 def documents_without_repeated_lines(spark: SparkSession, root: str) -> DataFrame:

@@ -219,3 +219,18 @@ def test_lines_are_sent_with_enough_pairs():
         bits = np.zeros(2, dtype=line_dedup.PAIR)
         bits["bits"], bits["count"] = line_dedup.word_parity(count, hashes), count
         assert line_dedup.alike(bits[:1], bits[1:]).all()
+
+
+def test_stages_take_repeated_ids_and_any_column_name(spark):
+    texts = [prose(40 + i, 60) for i in range(6)] + [None, ""]
+    rows = [(i, t, None, "a", 0, "x", 1, "y") for i, t in enumerate(texts)]
+    rows += [rows[2], (None, prose(50, 60), None, "a", 0, "x", 1, "y")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long, "
+                                       "n_removed_lines string, copies int, _gone string")
+    deduped = corpus_pipeline.line_dedup(spark, docs, "")
+    assert deduped.columns == docs.columns
+    assert {r.doc_id for r in deduped.collect()} == {None, *range(8)}
+    assert corpus_pipeline.near_copies(spark, docs, "").count() == len(rows)
+    mix = corpus_pipeline.source_mix(spark, docs, "").collect()
+    assert mix and all(r.copies >= 1 for r in mix)
+    assert len([r for r in mix if r.doc_id == 2]) in (0, 2)
