@@ -4,6 +4,9 @@ Each stage takes (spark, docs, root), where ``docs`` has the columns of the
 ``documents`` table (doc_id, text, lang, source, n_chars) and ``root`` is the
 folder of the tables. Every result is written as Parquet and read again for the
 next stage, so a lost executor or a stopped run costs one stage at most.
+
+Further columns stay as they are, whatever their names. Rows that share a doc_id count as one
+document: they stay or go together.
 """
 
 from __future__ import annotations
@@ -29,18 +32,23 @@ def quality_rules(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 def line_dedup(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents without lines that stay elsewhere.
 
-    A document that loses lines and then has no word left goes; all others stay.
+    A document that loses lines and then has no word left goes; all others stay, those with
+    a null or empty text or without a doc_id too.
     """
-    left = dedup_lines(docs, scratch_dir(spark, "line-dedup"))
+    left = dedup_lines(docs, scratch_dir(spark, "line-dedup"), count_col="_lines removed here")
+    lost = F.col("_lines removed here") > 0
     worded = F.col("text").rlike(r"[^\x20\x09-\x0D]")
-    return (left.where((F.col("n_removed_lines") == 0) | worded)
-            .withColumn("n_chars", F.when(F.col("n_removed_lines") == 0, F.col("n_chars"))
+    return (left.where(~lost | worded)
+            .withColumn("n_chars", F.when(~lost, F.col("n_chars"))
                         .otherwise(F.length("text")).cast(docs.schema["n_chars"].dataType))
             .select(docs.columns))
 
 
 def near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """One document of each group of near copies: the one with the least id."""
+    """One document of each group of near copies: the one with the least id.
+
+    Documents without a word or without a doc_id have no copies and stay.
+    """
     work = scratch_dir(spark, "near-copies")
     groups = similar_groups(docs, work)
     copies = stored(groups.where("doc_id != component_id").select("doc_id").distinct(), f"{work}/copies")
@@ -53,10 +61,15 @@ def benchmark_decontamination(spark: SparkSession, docs: DataFrame, root: str) -
 
 
 def source_mix(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """The documents of the mix, with ``copies``, how often each one is taken."""
-    taken = mix_sources(docs, scratch_dir(spark, "source-mix")).where("taken > 0").select(
-        "doc_id", F.expr("CAST(taken DIV size AS INT)").alias("copies"))
-    return docs.join(taken, "doc_id").select(*docs.columns, "copies")
+    """The documents of the mix, with ``copies``, how often each one is taken.
+
+    A column that had this name is replaced. Documents without a word are never taken.
+    """
+    taken = mix_sources(docs, scratch_dir(spark, "source-mix")).where("taken > 0").groupBy(
+        F.col("doc_id").alias("_id")).agg(F.max(F.expr("CAST(taken DIV size AS INT)")).alias("_copies"))
+    own = [docs[c] for c in docs.columns if c != "copies"]
+    return docs.join(taken, docs["doc_id"].eqNullSafe(taken["_id"])).select(
+        *own, taken["_copies"].alias("copies"))
 
 
 STAGES = [
