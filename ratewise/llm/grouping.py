@@ -25,6 +25,41 @@ def stored(frame: DataFrame, path: str) -> DataFrame:
     return frame.sparkSession.read.parquet(path)
 
 
+def repeated_keys(rows: DataFrame, spread: str, once: bool = False) -> DataFrame:
+    """The rows of which the first column's value occurs again, and a few others.
+
+    The first two columns are whole numbers, never null. With ``once``, rows that
+    agree in both count as one, and only these two are returned.
+
+    Most keys of a large table occur once. One shuffle finds the others: ranges of
+    the first two columns and ``spread`` split even a key that a third of all rows
+    have, and neighbours in the sorted rows tell whether a key occurs again. The rows
+    at both ends of a task always stay, as their key may go on in the next range.
+    """
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, held_stays = None, True
+        for batch in batches:
+            if not len(batch):
+                continue
+            batch = pa.concat_batches([held, batch]) if held is not None else batch
+            if once:
+                key, second = (batch.column(i).to_numpy() for i in (0, 1))
+                new = np.concatenate(([True], (key[1:] != key[:-1]) | (second[1:] != second[:-1])))
+                batch = batch.filter(pa.array(new))
+            key = batch.column(0).to_numpy()
+            same = key[1:] == key[:-1]
+            before, after = np.concatenate(([held_stays], same)), np.concatenate((same, [False]))
+            yield batch.slice(0, len(batch) - 1).filter(pa.array((before | after)[:-1]))
+            held, held_stays = batch.slice(len(batch) - 1), bool(before[-1])
+        if held is not None:
+            yield held
+
+    names = rows.columns[:2]
+    near = rows.repartitionByRange(*names, spread).sortWithinPartitions(*names)
+    near = near.select(*names) if once else near
+    return near.mapInArrow(keep, near.schema)
+
+
 def groups(batches: Iterator[pa.RecordBatch], keys: int) -> Iterator[list[pa.RecordBatch]]:
     """The pieces of each run of rows that agree in the first ``keys`` columns."""
     held: list[pa.RecordBatch] = []

@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratewise.llm import words
+from ratewise.llm.grouping import repeated_keys
 from ratewise.session import scratch_dir
 from ratewise.sources.tables import read_table
 
@@ -40,6 +41,12 @@ SIDE = LENGTH - GRAM
 # Different contexts of one anchor that one task compares; a few megabytes.
 TASK_CONTEXTS = 10_000
 
+# Texts hashed at once: their anchors take about a hundred times as much memory.
+RUN_BYTES = 1 << 19
+
+# Rows that one step returns to Spark at once.
+PIECE = 5_000
+
 _PLACE = np.uint64((1 << 24) - 1)
 
 
@@ -115,14 +122,15 @@ def shared_strings(anchor: np.ndarray, before: np.ndarray, contexts: list[bytes]
 
 def _places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for row, texts in words.runs(batch.column(1)):
+        for row, texts in words.runs(batch.column(1), size=RUN_BYTES):
             owner, at, anchor, context = anchors(texts)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0).take(pa.array(owner + row)), pa.array(at), pa.array(anchor),
-                 pa.array(context)], names=["id", "at", "anchor", "context"])
+                [pa.array(anchor), pa.array(context), batch.column(0).take(pa.array(owner + row)),
+                 pa.array(at)], names=["anchor", "context", "id", "at"])
 
 
 def _read_contexts(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    columns = ["anchor", "context", "before", "bytes"]
     for frame in frames:
         rows = []
         for text, wanted in zip(frame["text"], frame["wanted"]):
@@ -130,7 +138,10 @@ def _read_contexts(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for w in wanted:
                 low = max(0, w["at"] - SIDE)
                 rows.append((w["anchor"], w["context"], w["at"] - low, data[low:w["at"] + LENGTH]))
-        yield pd.DataFrame(rows, columns=["anchor", "context", "before", "bytes"])
+                if len(rows) == PIECE:
+                    yield pd.DataFrame(rows, columns=columns)
+                    rows = []
+        yield pd.DataFrame(rows, columns=columns)
 
 
 def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -207,10 +218,9 @@ def remove_repeats(docs: DataFrame, work_dir: str, id_col: str = "doc_id",
 
     narrow = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     kind = narrow.schema["id"].dataType.simpleString()
-    found = kept(narrow.where("id IS NOT NULL").mapInArrow(
-        _places, f"id {kind}, at long, anchor long, context long"), "anchors")
-    again = found.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
-    repeated = kept(found.join(again, "anchor"), "repeated")
+    found = narrow.where("id IS NOT NULL").mapInArrow(
+        _places, f"anchor long, context long, id {kind}, at long")
+    repeated = kept(repeated_keys(found, "id"), "repeated")
 
     contexts = repeated.groupBy("anchor", "context").agg(
         F.count("*").alias("n"), F.min(F.struct("id", "at")).alias("place"))

@@ -153,8 +153,8 @@ def shingle_sets(texts: Texts, k: int, plain: bool = False) -> Iterator[np.ndarr
             yield shingles(own, np.zeros(len(own)), len(own))[0] if len(own) else own
 
 
-def runs(column: pa.Array, lower: bool = False) -> Iterator[tuple[int, Texts]]:
-    """Split a string column into runs of about ``RUN_BYTES``; null reads as empty.
+def runs(column: pa.Array, lower: bool = False, size: int = RUN_BYTES) -> Iterator[tuple[int, Texts]]:
+    """Split a string column into runs of about ``size`` bytes; null reads as empty.
 
     Yields the row at which each run starts, and its texts. Every run has at
     least one whole text.
@@ -167,7 +167,7 @@ def runs(column: pa.Array, lower: bool = False) -> Iterator[tuple[int, Texts]]:
     data = np.frombuffer(data, dtype=np.uint8) if data else np.zeros(0, dtype=np.uint8)
     row = 0
     while row < len(column):
-        past = int(np.searchsorted(offsets, offsets[row] + RUN_BYTES, side="right")) - 1
+        past = int(np.searchsorted(offsets, offsets[row] + size, side="right")) - 1
         past = min(max(past, row + 1), len(column))
         yield row, Texts(data[offsets[row]:offsets[past]],
                          offsets[row:past + 1] - offsets[row], lower)
