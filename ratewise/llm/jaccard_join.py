@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from ratewise.llm import words
 from ratewise.llm.components import connected_components
-from ratewise.llm.grouping import links_by_group, lists, stored
+from ratewise.llm.grouping import links_by_group, lists, repeated_keys, stored
 from ratewise.session import scratch_dir
 from ratewise.sources.tables import read_table
 
@@ -278,16 +278,24 @@ def _across_groups(shared: DataFrame, groups: DataFrame, sets: DataFrame, percen
 
 def _shared_tiles(signed: DataFrame, work_dir: str) -> DataFrame:
     """``tile``, its ``least`` node and each ``node`` in it, for tiles of several sets."""
-    in_tiles = signed.select("node", F.explode("tiles").alias("tile"))
-    # Nearly all tiles have one text. Counting them moves no nodes, and the few others,
-    # written first, show Spark their size before the join.
-    several = stored(in_tiles.groupBy("tile").count().where("count > 1").select("tile"), work_dir)
-    members = in_tiles.join(several, "tile").distinct()
+    in_tiles = signed.select(F.explode("tiles").alias("tile"), "node",
+                             F.pmod(F.hash("id"), F.lit(256)).alias("spread"))
+    # Nearly all tiles have one set, so little is left to group and join.
+    members = stored(repeated_keys(in_tiles, "spread", once=True), work_dir).distinct()
     least = members.groupBy("tile").agg(F.min("node").alias("least"), F.max("node").alias("most")
                                         ).where("least < most").select("tile", "least")
     return members.join(least, "tile")
 
 
+def _merged(groups: DataFrame, links: DataFrame, work_dir: str) -> DataFrame:
+    """Which components of ``groups`` further ``links`` join: ``component`` and ``merged``."""
+    for end in ("a", "b"):
+        named = groups.select(F.col("node").alias(end), "component")
+        links = links.join(named, end, "left").withColumn(end, F.coalesce("component", end)).drop("component")
+    return connected_components(links, work_dir).select(
+        F.col("node").alias("component"), F.col("component").alias("merged"))
+
+
 def _one_text_each(docs: DataFrame, signed: DataFrame, shared: DataFrame, work_dir: str) -> DataFrame:
     """One text for each set that shares a tile."""
     wanted = stored(signed.join(shared.select("node").distinct(), "node", "left_semi")
@@ -319,10 +327,11 @@ def similar_groups(docs: DataFrame, work_dir: str, shingle_words: int = 5, perce
     groups = connected_components(links, f"{work_dir}/groups")
     more = stored(_across_groups(shared, groups, sets, percent, f"{work_dir}/across"),
                   f"{work_dir}/more-links")
-    groups = connected_components(links.unionByName(more), f"{work_dir}/all-groups")
+    merged = _merged(groups, more, f"{work_dir}/merged")
 
-    placed = signed.join(groups, "node", "left").select(
-        "id", "n", F.coalesce("component", "node").alias("component"))
+    placed = signed.join(groups, "node", "left").withColumn(
+        "component", F.coalesce("component", "node")).join(merged, "component", "left").select(
+        "id", "n", F.coalesce("merged", "component").alias("component"))
     smallest = placed.where("component IS NOT NULL").groupBy("component").agg(F.min("id").alias("least"))
     return placed.join(smallest, "component", "left").select(
         F.col("id").alias(id_col), F.col("n").alias("n_shingles"),
