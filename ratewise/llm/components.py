@@ -12,20 +12,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ratewise.llm.grouping import stored
+
 
 def connected_components(links: DataFrame, work_dir: str) -> DataFrame:
     """``node`` and ``component`` (its least node) for each node of ``a``-``b`` links.
 
     Links of a node with itself, and those with a null end, are left out.
     """
-    spark = links.sparkSession
     pairs = links.where("a != b").select(F.greatest("a", "b").alias("high"),
                                          F.least("a", "b").alias("low")).distinct()
     state = None
     for turn in range(1_000_000):
-        path = f"{work_dir}/{turn}"
-        pairs.write.parquet(path)
-        pairs = spark.read.parquet(path)
+        pairs = stored(pairs, f"{work_dir}/{turn}")
         count, digest = pairs.agg(F.count("*"), F.sum(
             F.xxhash64("high", "low").cast("decimal(38,0)"))).first()
         if (count, digest) == state or not count:

@@ -16,12 +16,24 @@ from pyspark.sql import DataFrame
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
+# Spark's setting to remove the shuffle files of a query when it ends.
+_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 def stored(frame: DataFrame, path: str) -> DataFrame:
     """``frame`` written to ``path`` and read again.
 
     This cuts the lineage, and shows Spark the size of the table when it plans a join.
+    Nothing reads the shuffle files after that, so Spark removes them at once, instead of keeping
+    those of all steps until the driver next collects garbage.
     """
-    frame.write.parquet(path)
+    conf = frame.sparkSession.conf
+    before = conf.get(_CLEANUP, "false")
+    conf.set(_CLEANUP, "true")
+    try:
+        frame.write.parquet(path)
+    finally:
+        conf.set(_CLEANUP, before)
     return frame.sparkSession.read.parquet(path)
 
 
