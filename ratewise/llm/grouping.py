@@ -92,14 +92,43 @@ def groups(batches: Iterator[pa.RecordBatch], keys: int) -> Iterator[list[pa.Rec
         yield held
 
 
+def key_starts(batch: pa.RecordBatch, keys: int) -> np.ndarray:
+    """Whether each row differs from the one before in the first ``keys`` columns."""
+    new = np.ones(len(batch), dtype=bool)
+    columns = [batch.column(i).to_numpy(zero_copy_only=False) for i in range(keys)]
+    new[1:] = np.any([c[1:] != c[:-1] for c in columns], axis=0)
+    return new
+
+
+def whole_groups(batches: Iterator[pa.RecordBatch], keys: int) -> Iterator[pa.RecordBatch]:
+    """The same rows, in batches that never end within a run of the first ``keys`` columns."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        if not len(batch):
+            continue
+        last = held[-1].slice(len(held[-1]) - 1) if held else batch.slice(0, 1)
+        starts = np.flatnonzero(key_starts(pa.concat_batches([last, batch]), keys)[1:])
+        starts = starts if held else starts[starts > 0]
+        if len(starts):
+            yield pa.concat_batches([*held, batch.slice(0, starts[-1])])
+            held, batch = [], batch.slice(starts[-1])
+        held.append(batch)
+    if held:
+        yield pa.concat_batches(held)
+
+
 def links_by_group(rows: DataFrame, keys: list[str],
-                   link: Callable[[pa.RecordBatch], list[tuple[int, int]]]) -> DataFrame:
+                   link: Callable[[pa.RecordBatch], list[tuple[int, int]]],
+                   possible: Callable[[pa.RecordBatch], np.ndarray] | None = None) -> DataFrame:
     """All pairs ``a``, ``b`` that ``link`` finds in each group of rows.
 
-    ``keys`` are whole numbers and come first in ``rows``.
+    ``keys`` are whole numbers and come first in ``rows``. ``possible`` looks at many whole
+    groups at once and tells which of their rows can have a link at all.
     """
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found: list[tuple[int, int]] = []
+        if possible is not None:
+            batches = (batch.filter(pa.array(possible(batch))) for batch in whole_groups(batches, len(keys)))
         for pieces in groups(batches, len(keys)):
             group = pieces[0] if len(pieces) == 1 else pa.concat_batches(pieces)
             found += link(group)

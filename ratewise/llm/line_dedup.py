@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from ratewise.llm import words
 from ratewise.llm.components import connected_components
-from ratewise.llm.grouping import groups, links_by_group, lists, stored
+from ratewise.llm.grouping import groups, key_starts, links_by_group, lists, stored
 from ratewise.session import scratch_dir
 from ratewise.sources.tables import read_table
 
@@ -254,18 +254,38 @@ def _read_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                          pa.list_(pa.int64()))], names=["line", "words"])
 
 
-def edit_distances(one: np.ndarray, others: np.ndarray, counts: np.ndarray | None = None) -> np.ndarray:
+def edit_distances(one: np.ndarray, others: np.ndarray, counts: np.ndarray | None = None,
+                   most: np.ndarray | None = None) -> np.ndarray:
     """Word insertions, deletions and replacements from one line to each of ``others``.
 
     Of each row of ``others``, the first ``counts`` values are words (all by default).
+    A distance above ``most`` may come back as any other number above it.
+    A column of the usual table is kept as two whole numbers, whose bits tell where it
+    rises and falls by one, so a word of the other line takes a few operations (Myers' algorithm).
     """
-    place = np.arange(others.shape[1] + 1)
-    row = np.tile(place, (len(others), 1))
-    for i, word in enumerate(one, start=1):
-        new = np.minimum(row[:, 1:] + 1, row[:, :-1] + (others != word))
-        new = np.concatenate([np.full((len(others), 1), i), new], axis=1)
-        row = np.minimum.accumulate(new - place, axis=1) + place
-    return row[:, -1] if counts is None else row[np.arange(len(others)), counts]
+    counts = np.full(len(others), others.shape[1]) if counts is None else counts
+    if not len(one):
+        return np.array(counts)
+    most = np.full(len(others), len(one) + others.shape[1]) if most is None else most
+    places: dict[int, int] = {}
+    for i, word in enumerate(one.tolist()):
+        places[word] = places.get(word, 0) | 1 << i
+    full, last = (1 << len(one)) - 1, len(one) - 1
+    found = []
+    for other, count, limit in zip(others, counts.tolist(), most.tolist()):
+        # The distance if all words to come were equal.
+        rises, falls, distance = full, 0, len(one) - count
+        for word in other[:count].tolist():
+            same = places.get(word, 0)
+            level = ((same & rises) + rises ^ rises) | same
+            up, down = falls | full & ~(level | rises), rises & level
+            distance += 1 + (up >> last) - (down >> last)
+            if distance > limit:
+                break
+            up, down = (up << 1 | 1) & full, down << 1 & full
+            rises, falls = down | full & ~(same | falls | up), up & (same | falls)
+        found.append(distance)
+    return np.array(found, dtype=np.int64)
 
 
 def _near(one: np.ndarray, others: np.ndarray, counts: np.ndarray | None = None) -> np.ndarray:
@@ -284,7 +304,7 @@ def _near(one: np.ndarray, others: np.ndarray, counts: np.ndarray | None = None)
         strange = np.isin(others[rest], one, invert=True) & words_only
         rest = rest[strange.sum(axis=1) <= most[rest]]
         if len(rest):
-            near[rest] = edit_distances(one, others[rest], counts[rest]) <= most[rest]
+            near[rest] = edit_distances(one, others[rest], counts[rest], most[rest]) <= most[rest]
     return near
 
 
@@ -296,28 +316,66 @@ def _word_counts(lines: list[np.ndarray]) -> np.ndarray:
         len(lines), SLOTS).astype(np.int32)
 
 
+def _parities(count: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Which slots hold an odd number of each line's words, for four ways to deal words to 64 slots."""
+    return np.stack([word_parity(count, hashes << np.uint64(6 * i)) for i in range(4)], axis=1)
+
+
+def _may_link(rows: pa.RecordBatch) -> np.ndarray:
+    """Which lines may be near one of another component in their tile, by length and parities."""
+    column = rows.column("words")
+    length = column.value_lengths().to_numpy()
+    parity = _parities(length, column.flatten().to_numpy().view(np.uint64))
+    own, component = rows.column("own").to_numpy(), rows.column("component").to_numpy()
+    across = rows.column("first").to_numpy() != rows.column("second").to_numpy()
+    group = np.cumsum(key_starts(rows, 3))
+    meets, one = np.zeros(len(rows), dtype=bool), np.arange(len(rows))
+    for step in range(1, len(rows)):
+        one = one[:np.searchsorted(one, len(rows) - step)]
+        one = one[group[one] == group[one + step]]
+        if not len(one):
+            break
+        a = one[(component[one] != component[one + step]) & ~(across[one] & (own[one] == own[one + step]))]
+        most = np.maximum(length[a], length[a + step]) // WORDS_PER_EDIT
+        fits = np.abs(length[a] - length[a + step]) <= most
+        a, most = a[fits], most[fits]
+        a = a[np.bitwise_count(parity[a] ^ parity[a + step]).max(axis=1, initial=0) <= 2 * most]
+        meets[a] = meets[a + step] = True
+    return meets
+
+
 def _link(group: pa.RecordBatch) -> list[tuple[int, int]]:
-    """Similar lines within one tile, or across two blocks of it, as joining links."""
+    """Similar lines within one tile, or across two blocks of it, as links that join components."""
     across = group.column("first")[0].as_py() != group.column("second")[0].as_py()
-    own, line = group.column("own").to_numpy(), group.column("line").to_numpy()
     lines = lists(group.column("words"))
-    order = np.argsort([len(found) for found in lines], kind="stable")
-    own, line, lines = own[order], line[order], [lines[i] for i in order]
     length = np.array([len(found) for found in lines])
-    # A line can be near those up to this one, which are longer by few enough words.
+    order = np.argsort(length, kind="stable")
+    own, line, component = (group.column(c).to_numpy()[order] for c in ("own", "line", "component"))
+    lines, length = [lines[i] for i in order], length[order]
+    # A line can be near those from ``first`` up to ``last``, which are shorter or longer by few enough words.
     last = np.searchsorted(length, length + length // (WORDS_PER_EDIT - 1), side="right")
-    slots = _word_counts(lines)
-    joined = np.arange(len(lines))
+    first = np.searchsorted(last, np.arange(len(lines)), side="right")
+    joined = np.unique(component, return_inverse=True)[1]
+    parity, slots = _parities(length, np.concatenate(lines).view(np.uint64)), None
+    left = np.ones(len(lines), dtype=bool)
     links = []
-    for i in range(len(lines) - 1):
-        rest = np.arange(i + 1, last[i])
-        rest = rest[joined[rest] != joined[i]]
+    # A pair of two components has an end outside the largest one.
+    for i in np.flatnonzero(joined != np.bincount(joined).argmax()):
+        left[i] = False
+        rest = np.arange(first[i], last[i])
+        rest = rest[left[rest] & (joined[rest] != joined[i])]
         if across:
             rest = rest[own[rest] != own[i]]
         # An edit takes a word from one slot at most and adds one to another.
-        rest = rest[np.abs(slots[rest] - slots[i]).sum(axis=1) <= 2 * (length[rest] // WORDS_PER_EDIT)]
+        most = 2 * (np.maximum(length[rest], length[i]) // WORDS_PER_EDIT)
+        rest = rest[np.bitwise_count(parity[rest] ^ parity[i]).max(axis=1, initial=0) <= most]
+        if not len(rest):
+            continue
+        slots = _word_counts(lines) if slots is None else slots
+        most = 2 * (np.maximum(length[rest], length[i]) // WORDS_PER_EDIT)
+        rest = rest[np.abs(slots[rest] - slots[i]).sum(axis=1) <= most]
         if len(rest):
-            others = np.zeros((len(rest), length[rest[-1]]), dtype=np.int64)
+            others = np.zeros((len(rest), length[rest].max()), dtype=np.int64)
             for row, j in zip(others, rest):
                 row[:length[j]] = lines[j]
             for j in rest[_near(lines[i], others, length[rest])]:
@@ -328,17 +386,20 @@ def _link(group: pa.RecordBatch) -> list[tuple[int, int]]:
 
 
 def _verified(shared: DataFrame, read: DataFrame) -> DataFrame:
-    """Links ``a``-``b`` between near lines of each tile; ``read`` has the words of the lines."""
+    """Links ``a``-``b`` between near lines of different components in each tile.
+
+    ``read`` has the words of the lines.
+    """
     # A tile with many lines is cut into blocks, and every two blocks meet in one task.
     blocks = F.ceil(F.col("members") / BLOCK_LINES).cast("int")
     sizes = shared.groupBy("tile").agg(F.count("*").alias("members")).where("members > 1")
     rows = (shared.join(sizes, "tile")
             .withColumn("own", F.pmod(F.xxhash64("line"), blocks).cast("int"))
             .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
-            .select("tile", "line", "own", F.least("own", "other").alias("first"),
+            .select("tile", "line", "component", "own", F.least("own", "other").alias("first"),
                     F.greatest("own", "other").alias("second")).join(read, "line"))
     keys = ["tile", "first", "second"]
-    return links_by_group(rows.select(*keys, "own", "line", "words"), keys, _link)
+    return links_by_group(rows.select(*keys, "own", "line", "component", "words"), keys, _link, _may_link)
 
 
 def repeated_lines(docs: DataFrame, work_dir: str) -> DataFrame:
@@ -362,12 +423,13 @@ def repeated_lines(docs: DataFrame, work_dir: str) -> DataFrame:
     # After that, only tiles with lines of several groups can hold a link that matters.
     sizes = shared.groupBy("tile").agg(F.count("*").alias("members"))
     largest = shared.join(sizes, "tile").groupBy("line").agg(
-        F.max(F.struct("members", "tile")).alias("t")).select("t.tile", "line")
+        F.max(F.struct("members", "tile")).alias("t")).select("t.tile", "line", F.col("line").alias("component"))
     found = stored(_verified(largest, read), f"{work_dir}/links-of-largest")
     known = stored(connected_components(found, f"{work_dir}/first-groups"), f"{work_dir}/first")
-    groups_met = shared.join(known.withColumnRenamed("node", "line"), "line", "left").groupBy("tile").agg(
-        F.min(F.coalesce("component", "line")).alias("a"), F.max(F.coalesce("component", "line")).alias("b"))
-    rest = shared.join(groups_met.where("a != b").select("tile"), "tile")
+    placed = stored(shared.join(known.withColumnRenamed("node", "line"), "line", "left").select(
+        "tile", "line", F.coalesce("component", "line").alias("component")), f"{work_dir}/placed")
+    mixed = placed.groupBy("tile").agg(F.min("component").alias("a"), F.max("component").alias("b"))
+    rest = placed.join(mixed.where("a != b").select("tile"), "tile")
     links = _verified(rest, read).unionByName(known.select(F.col("node").alias("a"), F.col("component").alias("b")))
     groups = connected_components(links, f"{work_dir}/groups")
 

@@ -134,6 +134,16 @@ def edits(one, other) -> int:
     return row[-1]
 
 
+def test_edit_distances_match_the_textbook():
+    draw = random.Random(8)
+    for longest in [8] * 300 + [90] * 20:
+        one, other = ([draw.randrange(5) for _ in range(draw.randint(0, longest))] for _ in range(2))
+        distance, most = edits(one, other), draw.randint(0, longest)
+        ends = np.array(one, dtype=np.int64), np.array([other], dtype=np.int64)
+        assert line_dedup.edit_distances(*ends)[0] == distance
+        assert (line_dedup.edit_distances(*ends, most=np.array([most]))[0] <= most) == (distance <= most)
+
+
 def test_near_lines_of_other_lengths():
     draw = random.Random(4)
     one = [draw.randrange(9) for _ in range(20)]
