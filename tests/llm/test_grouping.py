@@ -5,7 +5,9 @@ from __future__ import annotations
 import random
 from collections import Counter
 
-from ratewise.llm.grouping import repeated_keys
+import pyarrow as pa
+
+from ratewise.llm.grouping import repeated_keys, whole_groups
 
 
 def test_repeated_keys_all_stay(spark):
@@ -23,3 +25,16 @@ def test_repeated_keys_all_stay(spark):
     found = {tuple(r) for r in repeated_keys(table, "id", once=True).collect()}
     assert {p for p in pairs if kinds[p[0]] > 1} <= found <= pairs
     assert repeated_keys(table.limit(0), "id").count() == 0
+
+
+def test_groups_stay_whole():
+    draw = random.Random(5)
+    keys = sorted((draw.randrange(4), draw.randrange(3)) for _ in range(60))
+    rows = pa.RecordBatch.from_arrays([pa.array([k[i] for k in keys]) for i in (0, 1)], names=["a", "b"])
+    for size in (1, 2, 7, 60):
+        pieces = [rows.slice(i, size) for i in range(0, 60, size)]
+        found = [[tuple(r.values()) for r in batch.to_pylist()]
+                 for batch in whole_groups(iter([rows.slice(0, 0), *pieces]), 2)]
+        assert sum(found, []) == keys
+        assert all(one[-1] != two[0] for one, two in zip(found, found[1:]))
+    assert list(whole_groups(iter([]), 2)) == []
