@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from ratewise.llm import words
 from ratewise.llm.components import connected_components
-from ratewise.llm.grouping import groups, key_starts, links_by_group, lists, stored
+from ratewise.llm.grouping import groups, key_starts, links_by_group, lists, stored, whole_groups
 from ratewise.session import scratch_dir
 from ratewise.sources.tables import read_table
 
@@ -239,19 +239,25 @@ def _meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _read_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The words of the wanted lines of each text."""
+    """The words of the wanted lines of each text, with their number and parities."""
     for batch in batches:
         for row, texts in words.runs(batch.column(0), lower=True):
             owner, _, count, first, line, hashes = _worded_lines(texts)
-            wanted = batch.column(1).slice(row, texts.n).to_pylist()
-            found = {}
-            for i, (text, h) in enumerate(zip(owner, line.view(np.int64))):
-                found.setdefault((int(text), int(h)), i)
-            picked = [(h, found[text, h]) for text, hs in enumerate(wanted) for h in hs]
+            line = line.view(np.int64)
+            column = batch.column(1).slice(row, texts.n)
+            wanted, found = column.to_pylist(), {}
+            for i in np.flatnonzero(np.isin(line, column.flatten().to_numpy())).tolist():
+                found.setdefault((int(owner[i]), int(line[i])), i)
+            picked = np.array([found[text, h] for text, hs in enumerate(wanted) for h in hs], dtype=np.int64)
+            ends = np.concatenate(([0], np.cumsum(count[picked])))
+            own = hashes[np.arange(ends[-1]) + np.repeat(first[picked] - ends[:-1], count[picked])]
+            parity = _parities(count[picked], own).view(np.int64)
             yield pa.RecordBatch.from_arrays([
-                pa.array([h for h, _ in picked], pa.int64()),
-                pa.array([hashes[first[i]:first[i] + count[i]].view(np.int64) for _, i in picked],
-                         pa.list_(pa.int64()))], names=["line", "words"])
+                pa.array(line[picked]), pa.array(count[picked].astype(np.int64)),
+                pa.ListArray.from_arrays(pa.array(np.arange(0, parity.size + 1, 8, dtype=np.int32)),
+                                         pa.array(parity.ravel())),
+                pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(own.view(np.int64)))],
+                names=["line", "length", "parity", "words"])
 
 
 def edit_distances(one: np.ndarray, others: np.ndarray, counts: np.ndarray | None = None,
@@ -317,15 +323,24 @@ def _word_counts(lines: list[np.ndarray]) -> np.ndarray:
 
 
 def _parities(count: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    """Which slots hold an odd number of each line's words, for four ways to deal words to 64 slots."""
-    return np.stack([word_parity(count, hashes << np.uint64(6 * i)) for i in range(4)], axis=1)
+    """For each line, which of 512 slots hold an odd number of its words, in eight numbers."""
+    if not len(count):
+        return np.zeros((0, 8), dtype=np.uint64)
+    first = np.concatenate(([0], np.cumsum(count)[:-1])).astype(np.int64)
+    bit, number = np.uint64(1) << ((hashes >> np.uint64(32)) & np.uint64(63)), (hashes >> np.uint64(38)) & np.uint64(7)
+    return np.stack([np.bitwise_xor.reduceat(np.where(number == i, bit, np.uint64(0)), first)
+                     for i in range(8)], axis=1)
+
+
+def _odd_slots(one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """In how many slots the parities of lines differ. An edit changes two at most."""
+    return np.bitwise_count(one ^ other).sum(axis=1, dtype=np.int64)
 
 
 def _may_link(rows: pa.RecordBatch) -> np.ndarray:
     """Which lines may be near one of another component in their tile, by length and parities."""
-    column = rows.column("words")
-    length = column.value_lengths().to_numpy()
-    parity = _parities(length, column.flatten().to_numpy().view(np.uint64))
+    length = rows.column("length").to_numpy()
+    parity = rows.column("parity").flatten().to_numpy().view(np.uint64).reshape(len(rows), 8)
     own, component = rows.column("own").to_numpy(), rows.column("component").to_numpy()
     across = rows.column("first").to_numpy() != rows.column("second").to_numpy()
     group = np.cumsum(key_starts(rows, 3))
@@ -339,11 +354,17 @@ def _may_link(rows: pa.RecordBatch) -> np.ndarray:
         most = np.maximum(length[a], length[a + step]) // WORDS_PER_EDIT
         fits = np.abs(length[a] - length[a + step]) <= most
         a, most = a[fits], most[fits]
-        a = a[np.bitwise_count(parity[a] ^ parity[a + step]).max(axis=1, initial=0) <= 2 * most]
+        a = a[_odd_slots(parity[a], parity[a + step]) <= 2 * most]
         meets[a] = meets[a + step] = True
     return meets
 
 
+def _possible(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows that may have a link in their tile, without what told so."""
+    for batch in whole_groups(batches, 3):
+        yield batch.filter(pa.array(_may_link(batch))).select(range(6))
+
+
 def _link(group: pa.RecordBatch) -> list[tuple[int, int]]:
     """Similar lines within one tile, or across two blocks of it, as links that join components."""
     across = group.column("first")[0].as_py() != group.column("second")[0].as_py()
@@ -368,7 +389,7 @@ def _link(group: pa.RecordBatch) -> list[tuple[int, int]]:
             rest = rest[own[rest] != own[i]]
         # An edit takes a word from one slot at most and adds one to another.
         most = 2 * (np.maximum(length[rest], length[i]) // WORDS_PER_EDIT)
-        rest = rest[np.bitwise_count(parity[rest] ^ parity[i]).max(axis=1, initial=0) <= most]
+        rest = rest[_odd_slots(parity[rest], parity[i]) <= most]
         if not len(rest):
             continue
         slots = _word_counts(lines) if slots is None else slots
@@ -388,7 +409,8 @@ def _link(group: pa.RecordBatch) -> list[tuple[int, int]]:
 def _verified(shared: DataFrame, read: DataFrame) -> DataFrame:
     """Links ``a``-``b`` between near lines of different components in each tile.
 
-    ``read`` has the words of the lines.
+    ``read`` has the words of the lines. Most lines meet by chance, in many tiles each, so
+    lengths and parities are compared first, and only lines that pass are sent with their words.
     """
     # A tile with many lines is cut into blocks, and every two blocks meet in one task.
     blocks = F.ceil(F.col("members") / BLOCK_LINES).cast("int")
@@ -397,9 +419,15 @@ def _verified(shared: DataFrame, read: DataFrame) -> DataFrame:
             .withColumn("own", F.pmod(F.xxhash64("line"), blocks).cast("int"))
             .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
             .select("tile", "line", "component", "own", F.least("own", "other").alias("first"),
-                    F.greatest("own", "other").alias("second")).join(read, "line"))
+                    F.greatest("own", "other").alias("second")))
     keys = ["tile", "first", "second"]
-    return links_by_group(rows.select(*keys, "own", "line", "component", "words"), keys, _link, _may_link)
+    places = rows.select(*keys, "own", "line", "component")
+    # Documents that share an id may have a line read twice.
+    possible = (places.join(read.select("line", "length", "parity").dropDuplicates(["line"]), "line")
+                .select(*places.columns, "length", "parity")
+                .repartition(*keys).sortWithinPartitions(*keys).mapInArrow(_possible, places.schema))
+    read = read.select("line", "words").dropDuplicates(["line"])
+    return links_by_group(possible.join(read, "line").select(*places.columns, "words"), keys, _link)
 
 
 def repeated_lines(docs: DataFrame, work_dir: str) -> DataFrame:
@@ -417,7 +445,8 @@ def repeated_lines(docs: DataFrame, work_dir: str) -> DataFrame:
                     .groupBy(F.col("place.id").alias("id")).agg(F.collect_list("line").alias("wanted")),
                     f"{work_dir}/wanted")
     read = stored(docs.join(wanted, "id").select("text", "wanted").mapInArrow(
-        _read_lines, "line long, words array<long>").dropDuplicates(["line"]), f"{work_dir}/words")
+        _read_lines, "line long, length long, parity array<long>, words array<long>"),
+                  f"{work_dir}/words")
 
     # Near copies of a line meet in many tiles. The largest tile of each line links most of them.
     # After that, only tiles with lines of several groups can hold a link that matters.

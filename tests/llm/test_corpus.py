@@ -244,3 +244,16 @@ def test_stages_take_repeated_ids_and_any_column_name(spark):
     mix = corpus_pipeline.source_mix(spark, docs, "").collect()
     assert mix and all(r.copies >= 1 for r in mix)
     assert len([r for r in mix if r.doc_id == 2]) in (0, 2)
+
+
+def test_long_lines_are_told_apart_before_their_words_are_sent():
+    draw = np.random.default_rng(5)
+    one = draw.integers(0, 2**63, 75).astype(np.uint64)
+    most = len(one) // line_dedup.WORDS_PER_EDIT
+    near, other = one.copy(), draw.integers(0, 2**63, (200, len(one))).astype(np.uint64)
+    near[:most] = other[0, :most]
+    lines = np.stack([one, near, *other])
+    parity = line_dedup._parities(np.full(len(lines), len(one)), lines.ravel())
+    odd = line_dedup._odd_slots(parity[1:], parity[0])
+    assert odd[0] <= 2 * most
+    assert (odd[1:] > 2 * most).all()
