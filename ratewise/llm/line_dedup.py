@@ -7,8 +7,8 @@ An edit changes two pairs of neighbouring words at most, so near lines have most
 Put the pairs of every line in one order that is the same for all lines: then two near lines share one
 already among the first few. Each line is sent only with those, and no near line is missed. The
 order begins with pairs of rare words, as a sample of the texts has them, so few other lines
-meet; it decides about the work, not about the result. Of every line, 64 bits tell whether an even or odd
-number of its words falls into each of 64 slots. An edit changes two bits at most, which rules out most
+meet; it decides about the work, not about the result. Of every line, 128 bits tell whether an even or odd
+number of its words falls into each of 128 slots. An edit changes two bits at most, which rules out most
 lines that meet by chance. The others are verified by edit distance. Connected groups then keep the occurrence with the least document id and line number. Lines
 without any word always stay.
 """
@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import sys
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -41,9 +42,11 @@ SLOTS = 256
 
 
 # What tasks exchange about a pair of words: its hash, and its line with the line's bits and number of words.
-PAIR = np.dtype([("hash", "<u4"), ("line", "<i8"), ("bits", "<u8"), ("count", "u1")])
+PAIR = np.dtype([("hash", "<u4"), ("line", "<i8"), ("bits", "<u8", 2), ("count", "u1")])
 # About so many texts tell how frequent words and pairs are, if they occur so many times.
 SAMPLE_TEXTS, FREQUENT = 5000, 3
+# The pairs of lines take more space than the texts, so they are dealt in so many turns, each with its own pairs.
+TURNS = 2
 
 
 def pairs_sent(count: np.ndarray) -> np.ndarray:
@@ -152,10 +155,11 @@ def frequent_pairs(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     return hashes[order], rank[order].astype(np.int64)
 
 
-def _deal_pairs(docs: DataFrame, parts: int) -> DataFrame:
-    """The first pairs of all lines, packed into one value for each part."""
-    frequent, rank = frequent_pairs(docs)
+def _deal_pairs(docs: DataFrame, parts: int, turn: int, frequent: np.ndarray, rank: np.ndarray) -> DataFrame:
+    """The first pairs of all lines that have their turn, packed into one value for each part.
 
+    ``frequent`` and ``rank`` are those of ``frequent_pairs``.
+    """
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for _, texts in words.runs(batch.column(0), lower=True):
@@ -164,12 +168,14 @@ def _deal_pairs(docs: DataFrame, parts: int) -> DataFrame:
                 kept = np.zeros(len(line), dtype=bool)
                 kept[np.unique(line, return_index=True)[1]] = True
                 owner, pair = first_pairs(count[kept], hashes[np.repeat(kept, count)], frequent, rank)
+                part = ((pair >> np.uint64(32)) % np.uint64(parts * TURNS)).astype(np.int64)
+                now = part % TURNS == turn
+                owner, pair, part = owner[now], pair[now], part[now]
                 rows = np.empty(len(pair), dtype=PAIR)
                 rows["hash"] = pair & np.uint64(0xFFFFFFFF)
                 rows["line"] = line[kept][owner].view(np.int64)
                 rows["bits"] = word_parity(count, hashes)[kept][owner]
                 rows["count"] = np.minimum(count[kept], 255)[owner]
-                part = ((pair >> np.uint64(32)) % np.uint64(parts)).astype(np.int64)
                 order = np.argsort(part, kind="stable")
                 part, rows = part[order], rows[order]
                 number, start = np.unique(part, return_index=True)
@@ -182,23 +188,32 @@ def _deal_pairs(docs: DataFrame, parts: int) -> DataFrame:
 
 
 def word_parity(count: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    """For each line, which of 64 slots hold an odd number of its words."""
-    first = np.concatenate(([0], np.cumsum(count)[:-1])).astype(np.int64)
-    return np.bitwise_xor.reduceat(np.uint64(1) << (hashes >> np.uint64(58)), first) if len(count) else hashes
+    """For each line, which of 128 slots hold an odd number of its words, in two numbers."""
+    return _parities(count, hashes, 2)
 
 
 def alike(one: np.ndarray, other: np.ndarray) -> np.ndarray:
     """Whether lines may be near by number of words and bits. 255 stands for all larger numbers."""
-    low, high = np.sort([one["count"], other["count"]], axis=0).astype(np.int64)
+    high = np.maximum(one["count"], other["count"]).astype(np.int64)
     edits = high // WORDS_PER_EDIT
-    return (high == 255) | ((high - low <= edits)
-                            & (np.bitwise_count(one["bits"] ^ other["bits"]) <= 2 * edits))
+    return ((high - np.minimum(one["count"], other["count"]) <= edits)
+            & ((high == 255) | (_odd_slots(one["bits"], other["bits"]) <= 2 * edits)))
+
+
+def _roots(parent: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """The root above each of ``at``, which then becomes its parent."""
+    found = parent[at]
+    while len(higher := np.flatnonzero(parent[found] != found)):
+        found[higher] = parent[found[higher]]
+    parent[at] = found
+    return found
 
 
 def meeting_lines(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Tile and line for all lines that share a pair and may be near another one there.
 
-    ``rows`` are the ``PAIR`` s of a part. The same lines have the same tile wherever they meet.
+    ``rows`` are the ``PAIR`` s of a part. Of the lines that share a pair, those that may be near, directly
+    or through others, form a tile. The same lines have the same tile wherever they meet.
     """
     def starts(*names: str) -> np.ndarray:
         new = np.ones(len(rows), dtype=bool)
@@ -212,23 +227,30 @@ def meeting_lines(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     rows = rows[starts("hash", "line")]
     group = np.cumsum(starts("hash")) - 1
     size = np.bincount(group)[group] if len(group) else group
-    # Larger groups meet in blocks, where their bits are compared.
-    meets, open_ = size > BLOCK_LINES, np.flatnonzero(size <= BLOCK_LINES)
+    # Larger groups stay whole and meet in blocks, where their bits are compared.
+    parent = np.where(size > BLOCK_LINES, np.flatnonzero(starts("hash"))[group], np.arange(len(rows)))
+    open_ = np.flatnonzero(size <= BLOCK_LINES)
     for step in range(1, BLOCK_LINES):
         open_ = open_[open_ + step < len(rows)]
         open_ = open_[group[open_] == group[open_ + step]]
         if not len(open_):
             break
-        near = open_[alike(rows[open_], rows[open_ + step])]
-        meets[near] = meets[near + step] = True
-    rows = rows[meets]
-    line, first = rows["line"], np.flatnonzero(starts("hash"))
+        near = open_[_roots(parent, open_) != _roots(parent, open_ + step)]
+        near = near[alike(rows[near], rows[near + step])]
+        while len(near):
+            one, other = _roots(parent, near), _roots(parent, near + step)
+            apart = one != other
+            near, one, other = near[apart], one[apart], other[apart]
+            parent[np.maximum(one, other)] = np.minimum(one, other)
+    root = _roots(parent, np.arange(len(rows)))
+    order = np.argsort(root, kind="stable")
+    order = order[np.bincount(root, minlength=1)[root[order]] > 1]
+    root, line = root[order], rows["line"][order]
     if not len(line):
         return line, line
-    sizes = np.diff(np.append(first, len(line)))
-    tile = np.repeat(np.add.reduceat(words.mix(line.view(np.uint64)), first), sizes).view(np.int64)
-    several = np.repeat(sizes, sizes) > 1
-    return tile[several], line[several]
+    first = np.flatnonzero(np.append(True, root[1:] != root[:-1]))
+    tile = np.add.reduceat(words.mix(line.view(np.uint64)), first)
+    return np.repeat(tile, np.diff(np.append(first, len(line)))).view(np.int64), line
 
 
 def _meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -322,14 +344,15 @@ def _word_counts(lines: list[np.ndarray]) -> np.ndarray:
         len(lines), SLOTS).astype(np.int32)
 
 
-def _parities(count: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    """For each line, which of 512 slots hold an odd number of its words, in eight numbers."""
+def _parities(count: np.ndarray, hashes: np.ndarray, numbers: int = 8) -> np.ndarray:
+    """For each line, which slots hold an odd number of its words: 64 in each of two, four or eight numbers."""
     if not len(count):
-        return np.zeros((0, 8), dtype=np.uint64)
+        return np.zeros((0, numbers), dtype=np.uint64)
     first = np.concatenate(([0], np.cumsum(count)[:-1])).astype(np.int64)
-    bit, number = np.uint64(1) << ((hashes >> np.uint64(32)) & np.uint64(63)), (hashes >> np.uint64(38)) & np.uint64(7)
+    bit = np.uint64(1) << ((hashes >> np.uint64(32)) & np.uint64(63))
+    number = (hashes >> np.uint64(38)) & np.uint64(numbers - 1)
     return np.stack([np.bitwise_xor.reduceat(np.where(number == i, bit, np.uint64(0)), first)
-                     for i in range(8)], axis=1)
+                     for i in range(numbers)], axis=1)
 
 
 def _odd_slots(one: np.ndarray, other: np.ndarray) -> np.ndarray:
@@ -406,11 +429,12 @@ def _link(group: pa.RecordBatch) -> list[tuple[int, int]]:
     return links
 
 
-def _verified(shared: DataFrame, read: DataFrame) -> DataFrame:
+def _verified(shared: DataFrame, read: DataFrame, path: str) -> DataFrame:
     """Links ``a``-``b`` between near lines of different components in each tile.
 
     ``read`` has the words of the lines. Most lines meet by chance, in many tiles each, so
-    lengths and parities are compared first, and only lines that pass are sent with their words.
+    lengths and parities are compared first, and only lines that pass, which are written to ``path``,
+    are sent with their words.
     """
     # A tile with many lines is cut into blocks, and every two blocks meet in one task.
     blocks = F.ceil(F.col("members") / BLOCK_LINES).cast("int")
@@ -423,9 +447,9 @@ def _verified(shared: DataFrame, read: DataFrame) -> DataFrame:
     keys = ["tile", "first", "second"]
     places = rows.select(*keys, "own", "line", "component")
     # Documents that share an id may have a line read twice.
-    possible = (places.join(read.select("line", "length", "parity").dropDuplicates(["line"]), "line")
-                .select(*places.columns, "length", "parity")
-                .repartition(*keys).sortWithinPartitions(*keys).mapInArrow(_possible, places.schema))
+    possible = stored(places.join(read.select("line", "length", "parity").dropDuplicates(["line"]), "line")
+                      .select(*places.columns, "length", "parity")
+                      .repartition(*keys).sortWithinPartitions(*keys).mapInArrow(_possible, places.schema), path)
     read = read.select("line", "words").dropDuplicates(["line"])
     return links_by_group(possible.join(read, "line").select(*places.columns, "words"), keys, _link)
 
@@ -436,8 +460,10 @@ def repeated_lines(docs: DataFrame, work_dir: str) -> DataFrame:
     docs = docs.where("id IS NOT NULL")
     lines = stored(docs.mapInArrow(_hash_lines, f"id {kind}, number long, line long"), f"{work_dir}/lines")
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    shared = stored(_deal_pairs(docs, 4 * parts).repartition("part").sortWithinPartitions("part").mapInArrow(
-        _meet, "tile long, line long").distinct(), f"{work_dir}/shared")
+    frequent, rank = frequent_pairs(docs)
+    met = [stored(_deal_pairs(docs, 4 * parts, turn, frequent, rank).repartition("part").sortWithinPartitions("part")
+                  .mapInArrow(_meet, "tile long, line long"), f"{work_dir}/met/{turn}") for turn in range(TURNS)]
+    shared = stored(reduce(DataFrame.union, met).distinct(), f"{work_dir}/shared")
 
     occurrences = lines.groupBy("line").agg(
         F.count("*").alias("n"), F.min(F.struct("id", "number")).alias("place"))
@@ -453,13 +479,14 @@ def repeated_lines(docs: DataFrame, work_dir: str) -> DataFrame:
     sizes = shared.groupBy("tile").agg(F.count("*").alias("members"))
     largest = shared.join(sizes, "tile").groupBy("line").agg(
         F.max(F.struct("members", "tile")).alias("t")).select("t.tile", "line", F.col("line").alias("component"))
-    found = stored(_verified(largest, read), f"{work_dir}/links-of-largest")
+    found = stored(_verified(largest, read, f"{work_dir}/possible-in-largest"), f"{work_dir}/links-of-largest")
     known = stored(connected_components(found, f"{work_dir}/first-groups"), f"{work_dir}/first")
     placed = stored(shared.join(known.withColumnRenamed("node", "line"), "line", "left").select(
         "tile", "line", F.coalesce("component", "line").alias("component")), f"{work_dir}/placed")
     mixed = placed.groupBy("tile").agg(F.min("component").alias("a"), F.max("component").alias("b"))
     rest = placed.join(mixed.where("a != b").select("tile"), "tile")
-    links = _verified(rest, read).unionByName(known.select(F.col("node").alias("a"), F.col("component").alias("b")))
+    links = _verified(rest, read, f"{work_dir}/possible").unionByName(
+        known.select(F.col("node").alias("a"), F.col("component").alias("b")))
     groups = connected_components(links, f"{work_dir}/groups")
 
     grouped = occurrences.join(groups.withColumnRenamed("node", "line"), "line", "left").where(

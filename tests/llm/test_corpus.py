@@ -231,6 +231,24 @@ def test_lines_are_sent_with_enough_pairs():
         assert line_dedup.alike(bits[:1], bits[1:]).all()
 
 
+def test_only_lines_that_may_be_near_share_a_tile():
+    draw = np.random.default_rng(3)
+    one, other = draw.integers(0, 2**64, (2, 100), dtype=np.uint64)
+    # Four made-up lines with a pair in common: two of them differ in a word, and so do the others.
+    lines = np.stack([one, one, other, other])
+    lines[[1, 3], 50] += np.uint64(1 << 40)
+    rows = np.zeros(4, dtype=line_dedup.PAIR)
+    rows["hash"], rows["line"], rows["count"] = 7, [10, 20, 30, 40], 100
+    rows["bits"] = line_dedup.word_parity(np.full(4, 100), lines.ravel())
+    tile, line = line_dedup.meeting_lines(rows[[2, 0, 3, 1]])
+    tiles = {}
+    for t, found in zip(tile.tolist(), line.tolist()):
+        tiles.setdefault(t, []).append(found)
+    assert sorted(map(sorted, tiles.values())) == [[10, 20], [30, 40]]
+    assert not len(line_dedup.meeting_lines(rows[[0, 2]])[0])
+    assert not len(line_dedup.meeting_lines(rows[:0])[0])
+
+
 def test_stages_take_repeated_ids_and_any_column_name(spark):
     texts = [prose(40 + i, 60) for i in range(6)] + [None, ""]
     rows = [(i, t, None, "a", 0, "x", 1, "y") for i, t in enumerate(texts)]
