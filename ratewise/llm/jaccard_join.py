@@ -20,7 +20,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratewise.llm import words
@@ -36,6 +36,8 @@ BAND_RATIO = 1.5
 # Least number of parts beyond those that must agree. Their number also allows for
 # parts that are empty by chance: up to so many are no tiles, as all sets share them.
 SPARE_PARTS = 2
+# Bits that tell tasks which texts to read again. With more ids than that, some texts are read in vain.
+MOST_SLOTS = 1 << 27
 
 
 def tiles(elements: np.ndarray, percent: int) -> np.ndarray:
@@ -94,6 +96,11 @@ def may_be_similar(n_one: np.ndarray, one: np.ndarray, n_two: np.ndarray, two: n
     return 100 * most >= percent * (n_one + n_two - most)
 
 
+def _node(elements: np.ndarray) -> int:
+    """The hash of a whole set."""
+    return int(words.mix(elements).sum().view(np.int64))
+
+
 def _signatures(docs: DataFrame, size: int, percent: int) -> DataFrame:
     """``id``, ``n``, the hash ``node`` of the whole set (null if empty) and its ``tiles``."""
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -103,8 +110,7 @@ def _signatures(docs: DataFrame, size: int, percent: int) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([
                     batch.column(0).slice(row, texts.n),
                     pa.array([len(s) for s in sets], pa.int64()),
-                    pa.array([int(words.mix(s).sum().view(np.int64)) if len(s) else None
-                              for s in sets], pa.int64()),
+                    pa.array([_node(s) if len(s) else None for s in sets], pa.int64()),
                     pa.array([tiles(s, percent).view(np.int64) for s in sets], pa.list_(pa.int64())),
                 ], names=["id", "n", "node", "tiles"])
 
@@ -112,21 +118,50 @@ def _signatures(docs: DataFrame, size: int, percent: int) -> DataFrame:
     return docs.mapInArrow(sign, f"id {kind}, n long, node long, tiles array<long>")
 
 
-def _elements(docs: DataFrame, size: int) -> DataFrame:
-    """``node``, ``n``, ``bits`` and sorted ``elements`` of the set of each text."""
+def marked_slots(keys: DataFrame) -> tuple[int, np.ndarray]:
+    """How many slots there are for the hashes of ``id``, and a bit for each one that ``keys`` have.
+
+    There are 64 slots or more for each id, as long as they fit into ``MOST_SLOTS``.
+    """
+    slots = min(MOST_SLOTS, 1 << max(15, (64 * keys.count()).bit_length()))
+    slot = slot_of("id", slots) + 1
+    found = keys.groupBy(F.bitmap_bucket_number(slot).alias("bucket")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits")).collect()
+    marked = np.zeros((slots >> 15, 1 << 12), dtype=np.uint8)
+    for bucket, bits in found:
+        marked[bucket - 1] = np.frombuffer(bits, np.uint8)
+    return slots, marked.ravel()
+
+
+def slot_of(column: str, slots: int) -> Column:
+    """The slot of a value's hash, from 0."""
+    return F.pmod(F.xxhash64(column), F.lit(slots))
+
+
+def _elements(docs: DataFrame, wanted: DataFrame, size: int) -> DataFrame:
+    """``node``, ``n``, ``bits`` and sorted ``elements`` of the sets of all texts whose ``id`` is ``wanted``.
+
+    A few other sets come with them. Texts are many times larger than what is wanted of them, so they are
+    picked where they are read, instead of being sent to a join.
+    """
+    slots, marked = marked_slots(wanted)
+
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row, texts in words.runs(batch.column(1), lower=True):
-                sets = list(words.shingle_sets(texts, size))
+            slot = batch.column(0).to_numpy()
+            batch = batch.filter(pa.array((marked[slot >> 3] >> (slot & 7) & 1).astype(bool)))
+            for _, texts in words.runs(batch.column(1), lower=True):
+                sets = [s for s in words.shingle_sets(texts, size) if len(s)]
                 yield pa.RecordBatch.from_arrays([
-                    batch.column(0).slice(row, texts.n),
+                    pa.array([_node(s) for s in sets], pa.int64()),
                     pa.array([len(s) for s in sets], pa.int64()),
                     pa.array([bitmap(s, room=2) for s in sets], pa.binary()),
                     pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64())),
                 ], names=["node", "n", "bits", "elements"])
 
-    return docs.select("node", "text").mapInArrow(
+    found = docs.where("id IS NOT NULL").select(slot_of("id", slots).alias("slot"), "text").mapInArrow(
         read, "node long, n long, bits binary, elements array<long>")
+    return found.dropDuplicates(["node"])
 
 
 def _links(pairs: DataFrame, sets: DataFrame, percent: int, work_dir: str) -> DataFrame:
@@ -296,13 +331,6 @@ def _merged(groups: DataFrame, links: DataFrame, work_dir: str) -> DataFrame:
         F.col("node").alias("component"), F.col("component").alias("merged"))
 
 
-def _one_text_each(docs: DataFrame, signed: DataFrame, shared: DataFrame, work_dir: str) -> DataFrame:
-    """One text for each set that shares a tile."""
-    wanted = stored(signed.join(shared.select("node").distinct(), "node", "left_semi")
-                    .groupBy("node").agg(F.min("id").alias("id")), work_dir)
-    return docs.join(wanted, "id").dropDuplicates(["node"])
-
-
 def similar_groups(docs: DataFrame, work_dir: str, shingle_words: int = 5, percent: int = 80,
                    id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """For every row its id, ``n_shingles`` and ``component_id``.
@@ -319,8 +347,11 @@ def similar_groups(docs: DataFrame, work_dir: str, shingle_words: int = 5, perce
     narrow = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     signed = stored(_signatures(narrow, shingle_words, percent), f"{work_dir}/signatures")
     shared = stored(_shared_tiles(signed, f"{work_dir}/tiles"), f"{work_dir}/shared")
-    texts = _one_text_each(narrow, signed, shared, f"{work_dir}/wanted")
-    sets = stored(_elements(texts, shingle_words), f"{work_dir}/sets")
+    # One text for each set that shares a tile.
+    wanted = stored(signed.join(shared.select("node").distinct(), "node", "left_semi")
+                    .groupBy("node").agg(F.min("id").alias("id")).where("id IS NOT NULL").select("id"),
+                    f"{work_dir}/wanted")
+    sets = stored(_elements(narrow, wanted, shingle_words), f"{work_dir}/sets")
 
     stars = shared.where("node != least").select(F.col("least").alias("a"), F.col("node").alias("b"))
     links = stored(_links(stars.distinct(), sets, percent, f"{work_dir}/stars"), f"{work_dir}/links")

@@ -13,6 +13,7 @@ import corpus_pipeline
 from ratewise.llm import jaccard_join, line_dedup, repeated_bytes, source_mix, words
 from ratewise.llm.components import connected_components
 from tests.llm.rows import documents, lower, odd_texts, prose, split_words
+from tests.test_plans import plan_of
 
 
 @pytest.fixture
@@ -55,6 +56,21 @@ def test_near_copies_match_brute_force(spark, work, size, percent):
         (i, len(s), g) for i, (s, g) in enumerate(zip(sets, expected))]
 
 
+def test_texts_of_similar_sets_are_picked_without_sending_any(spark, work):
+    texts = [prose(i, 30) for i in range(300)]
+    docs = documents(spark, [*texts, None, ""]).selectExpr("CAST(doc_id AS STRING) AS id", "text")
+    docs = docs.unionByName(docs.where("id = '7'")).unionByName(docs.where("id = '9'").selectExpr("NULL AS id", "text"))
+    docs.write.parquet(f"{work}/docs")
+    docs = spark.read.parquet(f"{work}/docs")
+    sets = jaccard_join._elements(docs, docs.where("id IN ('7', '20', '111')").select("id").distinct(), 3)
+    needed = {int(jaccard_join._node(s)) for i in (7, 20, 111) for s in words.shingle_sets(
+        words.Texts(np.frombuffer(texts[i].encode(), np.uint8), np.array([0, len(texts[i])])), 3)}
+    found = [r["node"] for r in sets.select("node").collect()]
+    assert needed <= set(found) and len(found) == len(set(found)) < 30
+    sent = [line for line in plan_of(sets).split("Exchange\n")[1:] if "text" in line.split("\n\n")[0]]
+    assert not sent
+
+
 @pytest.mark.parametrize("task_contexts", [repeated_bytes.TASK_CONTEXTS, 2])
 def test_removed_bytes_match_brute_force(spark, work, monkeypatch, task_contexts):
     monkeypatch.setattr(repeated_bytes, "TASK_CONTEXTS", task_contexts)
