@@ -15,9 +15,8 @@ from tests.llm.rows import documents, lower, odd_texts, prose, split_words
 
 @pytest.fixture
 def small_shares(monkeypatch):
-    """Few frequent words, so that small texts have rare ones as well."""
-    for name, share in (("CONTEXTS", 20), ("DISHES", 150), ("COMMON", 500)):
-        monkeypatch.setattr(pitman_yor, name, share)
+    """Few common words and pairs, so that small texts have rare ones as well."""
+    monkeypatch.setattr(pitman_yor, "COMMON", 500)
 
 
 def sentences(draw, n):
@@ -48,22 +47,53 @@ def test_counts_and_base_score(spark, scratch, small_shares):
 def test_probabilities_add_up(spark, scratch, small_shares):
     texts = sentences(random.Random(2), 80)
     model = pitman_yor.train(documents(spark, texts), f"{scratch}/lm-sum")
-    assert np.allclose((10 ** model.log).sum(axis=1), 1)
-    # Scores of one-word texts, less the end that follows, are a distribution over all words and a new one.
-    vocabulary = sorted({w for t in texts for w in t.split()})
-    rows = pitman_yor.score(documents(spark, [*vocabulary, "unheard-of"]), model,
-                            f"{scratch}/lm-sum-scores").collect()
-    place = {int(h): i for i, h in enumerate(model.hashes)}
-
-    def end_after(word):
+    # Scores of texts that differ in their last word, less the end that follows, are a
+    # distribution over all words and a new one, whatever word comes before.
+    every = [*sorted({w for t in texts for w in t.split()}), "unheard-of"]
+    common, rare = every[every.index("the")], min(every[:-1], key=" ".join(texts).split().count)
+    asked = [f"{start}{w}" for start in ("", f"{common} ", f"{rare} ") for w in every]
+    rows = {asked[r["doc_id"]]: r["score"] for r in pitman_yor.score(
+        documents(spark, asked), model, f"{scratch}/lm-sum-scores").collect()}
+    words = {r["key"]: r for r in model.rare.collect()}
+    rests = {(r["before"], r["word"]): r["rest"] for r in model.others.collect()}
+    assert words and rests
+
+    def number(word):
         hashed = pitman_yor.words.Texts(np.frombuffer(word.encode(), np.uint8), np.array([0, len(word)]))
-        at = place.get(int(pitman_yor.tokens(hashed)[0][0]), len(model.hashes))
-        return model.log[model.context[at], model.dish[place[0]]]
-
-    every = [*vocabulary, "unheard-of"]
-    end = 10 ** model.log[model.context[place[0]], model.dish[place[0]]]
-    assert math.isclose(end + sum(10 ** (r["score"] - end_after(every[r["doc_id"]])) for r in rows),
-                        1, rel_tol=1e-6)
+        return pitman_yor.numbered(pitman_yor.tokens(hashed)[0], model.hashes)[0 if word else -1]
+
+    def after(before, word):
+        """Log probability of a word after another, from the tables of the model."""
+        known = before >= 0 or before in words
+        opens = model.opens[before] if before >= 0 else words[before]["opens"] if known else 0
+        n = model.common[before] if before >= 0 else words[before]["n"] if known else 0
+        base = model.base[word] if word >= 0 else words[word]["base"] if word in words else model.new
+        key = pitman_yor.pair_key(np.array([before]), np.array([word]))[0]
+        at = np.flatnonzero(model.pair_keys == key)
+        gain = model.gains[at[0]] if len(at) else math.log10(
+            1 + rests.get((before, word), 0) / 10 ** (opens + base))
+        return opens + base + gain - math.log10(n + pitman_yor.STRENGTH)
+
+    end = number("")
+    for start in ("", common, rare):
+        before = number(start)
+        lead = after(end, before) if start else 0
+        total = 10 ** after(before, end) + sum(
+            10 ** (rows[f"{start} {w}".strip()] - lead - after(number(w), end)) for w in every)
+        assert math.isclose(total, 1, rel_tol=1e-6)
+
+
+def test_rare_words_are_contexts_and_dishes(spark, scratch, small_shares):
+    """What follows a rare word counts, and so does which rare word follows."""
+    names = prose(11, 3000).split()
+    rare = sorted({f"{a}{b}" for a, b in zip(names, names[1:])})[:400]
+    pairs = list(zip(rare[::2], rare[1::2]))
+    texts = [f"the {a} {b} went on and on" for a, b in pairs for _ in range(2)]
+    model = pitman_yor.train(documents(spark, texts), f"{scratch}/lm-rare")
+    asked = [f"{a} {b}" for a, b in pairs[:50]] + [f"{a} {b}" for (a, _), (_, b) in zip(pairs[:50], pairs[1:51])]
+    scores = {r["doc_id"]: r["score"] for r in pitman_yor.score(
+        documents(spark, asked), model, f"{scratch}/lm-rare-scores").collect()}
+    assert all(scores[i] > scores[i + 50] + 1 for i in range(50))
 
 
 def test_held_out_texts_are_likelier_than_by_single_words(spark, scratch, small_shares):
