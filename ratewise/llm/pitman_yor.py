@@ -137,7 +137,7 @@ class Model:
     Tasks hold count (``common``), ``opens`` and ``base`` of common words: logarithms of the weight of a new table
     in the word's restaurant, and of the word's probability in the parent. ``rare`` has them for all
     other words: key, n, opens, base. Tasks hold the ``gains`` of common pairs, by ``pair_keys`` (ascending).
-    ``others`` has all other pairs: before, word, n, and the customers that the discount leaves (``rest``).
+    ``others`` has all other pairs: before, word, n, turn, and the customers that the discount leaves (``rest``).
     """
 
     rare: DataFrame
@@ -164,6 +164,14 @@ def _before(number: np.ndarray, found: np.ndarray, hashes: np.ndarray) -> np.nda
     return np.concatenate((numbered(np.array([END]), hashes), number[:-1])) if len(found) else number
 
 
+def _turn_pairs(found: np.ndarray, hashes: np.ndarray, turn: int, among: np.ndarray | bool = True
+                ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Place, number of the token before and own number of ``found`` tokens whose pair has its turn."""
+    before = np.concatenate(([END], found[:-1])) if len(found) else found
+    now = np.flatnonzero(((before ^ found) & np.uint64(TURNS - 1) == turn) & among)
+    return now, numbered(before[now], hashes), numbered(found[now], hashes)
+
+
 def pair_key(before: np.ndarray, word: np.ndarray) -> np.ndarray:
     return words.mix(before.view(np.uint64) + words.mix(word.view(np.uint64) + np.uint64(1)))
 
@@ -209,11 +217,7 @@ def _count_pairs(docs: DataFrame, hashes: np.ndarray, turn: int) -> DataFrame:
         held: list[tuple] = []
         for part in batches:
             for _, texts in words.runs(part.column(0), lower=True):
-                found, _ = tokens(texts)
-                word = numbered(found, hashes)
-                before = _before(word, found, hashes)
-                now = (before ^ word) & (TURNS - 1) == turn
-                held.append((before[now], word[now]))
+                held.append(_turn_pairs(tokens(texts)[0], hashes, turn)[1:])
                 if sum(len(h[0]) for h in held) > HELD // 2:
                     yield batch(held)
                     held = []
@@ -254,9 +258,10 @@ def _held(values: np.ndarray, number: np.ndarray, others: np.ndarray) -> np.ndar
 def _tables(pairs: DataFrame, tables: Column) -> DataFrame:
     """``opened`` and ``customers`` of words: tables in their own restaurant, and theirs in all others."""
     none = F.lit(0.0)
-    return pairs.select(F.col("before").alias("key"), tables.alias("opened"), none.alias("customers")).unionAll(
-        pairs.select(F.col("word").alias("key"), none.alias("opened"), tables.alias("customers"))
-    ).groupBy("key").agg(F.sum("opened").alias("opened"), F.sum("customers").alias("customers"))
+    sides = F.array(F.struct(F.col("before").alias("key"), tables.alias("opened"), none.alias("customers")),
+                    F.struct(F.col("word").alias("key"), none.alias("opened"), tables.alias("customers")))
+    return pairs.select(F.inline(sides)).groupBy("key").agg(
+        F.sum("opened").alias("opened"), F.sum("customers").alias("customers"))
 
 
 def _common(tables: DataFrame, n: int) -> np.ndarray:
@@ -268,19 +273,22 @@ def _common(tables: DataFrame, n: int) -> np.ndarray:
 
 
 def _seated(repeated: DataFrame, parent: Parent, state: np.ndarray, samples: int) -> DataFrame:
-    """``before``, ``word``, ``n`` and the mean ``tables`` of ``samples`` seatings, given the tables in ``state``."""
+    """``before``, ``word``, ``n``, ``turn`` and the mean ``tables`` of ``samples`` seatings, given those in ``state``."""
     def sit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            before, word, n, opened, customers = (batch.column(i).to_numpy() for i in range(5))
+        for batch in large_batches(batches, HELD // 16):
+            before, word, n, _, opened, customers = (batch.column(i).to_numpy() for i in range(6))
             pull = ((STRENGTH + DISCOUNT * _held(state[0], before, opened))
                     * parent.base(_held(state[1], word, customers)))
             draw = np.random.default_rng(0)
-            tables = np.mean([seat(n, pull, draw) for _ in range(samples)], axis=0)
-            yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(tables)],
-                                             names=["before", "word", "n", "tables"])
+            # Of two customers, only the second has a choice, so all seatings are one draw.
+            tables = 1 + draw.binomial(samples, pull / (1 - DISCOUNT + pull)) / samples
+            more = np.flatnonzero(n > 2)
+            tables[more] = np.mean([seat(n[more], pull[more], draw) for _ in range(samples)], axis=0)
+            yield pa.RecordBatch.from_arrays([*batch.columns[:4], pa.array(tables)],
+                                             names=["before", "word", "n", "turn", "tables"])
 
-    return repeated.select("before", "word", "n", "opened", "customers").mapInArrow(
-        sit, "before long, word long, n long, tables double")
+    return repeated.select("before", "word", "n", "turn", "opened", "customers").mapInArrow(
+        sit, "before long, word long, n long, turn int, tables double")
 
 
 def text_keys(texts: words.Texts) -> np.ndarray:
@@ -323,7 +331,8 @@ def train(docs: DataFrame, work: str) -> Model:
     hashes, n = hashes[order], n[order]
 
     pairs = reduce(DataFrame.unionByName, [
-        stored(_count_pairs(docs, hashes, turn), f"{work}/pairs/{turn}") for turn in range(TURNS)])
+        stored(_count_pairs(docs, hashes, turn), f"{work}/pairs/{turn}").withColumn("turn", F.lit(turn))
+        for turn in range(TURNS)])
     # Each pair has one table at first. Only a pair that occurs again can have more.
     first = stored(_tables(pairs, F.lit(1.0)), f"{work}/first-tables")
     repeated = stored(_with_words(pairs.where("n > 1"), first, "opened", "customers"), f"{work}/repeated")
@@ -351,10 +360,10 @@ def train(docs: DataFrame, work: str) -> Model:
                   .mapInArrow(rate, "key long, n long, opens double, base double"), f"{work}/rare")
     opens, base = logs(opened, customers)
     rests = pairs.where("n = 1").withColumn("rest", F.lit(1 - DISCOUNT)).unionByName(
-        seated.select("before", "word", "n", (F.col("n") - DISCOUNT * F.col("tables")).alias("rest")))
+        seated.select("before", "word", "n", "turn", (F.col("n") - DISCOUNT * F.col("tables")).alias("rest")))
     # At most COMMON rows. Both words of a common pair are common.
-    held = rests.where(is_common).toArrow()
-    before, word, _, rest = (held.column(i).to_numpy() for i in range(4))
+    held = rests.where(is_common).select("before", "word", "rest").toArrow()
+    before, word, rest = (held.column(i).to_numpy() for i in range(3))
     key = pair_key(before, word)
     order = np.argsort(key)
     return Model(rare, rests.where(~is_common), total["tokens"], total["words"], hashes, n, opens, base,
@@ -373,14 +382,12 @@ def _pair_sums(docs: DataFrame, model: Model, turn: int) -> DataFrame:
         for batch in batches:
             for _, texts in words.runs(batch.column(0), lower=True):
                 found, owner = tokens(texts)
-                word = numbered(found, hashes)
-                before = _before(word, found, hashes)
                 text = text_keys(texts)
                 # Of equal texts, one asks.
                 asks = np.zeros(texts.n, dtype=bool)
                 asks[np.unique(text, return_index=True)[1]] = True
-                now = np.flatnonzero(asks[owner] & ((before ^ word) & (TURNS - 1) == turn))
-                key = pair_key(before[now], word[now])
+                now, before, word = _turn_pairs(found, hashes, turn, asks[owner])
+                key = pair_key(before, word)
                 other = _places(key, pair_keys) == len(pair_keys)
                 key, owner = key[other], owner[now[other]]
                 order = np.lexsort((key, owner))
@@ -417,8 +424,7 @@ def _pair_sums(docs: DataFrame, model: Model, turn: int) -> DataFrame:
                 [pa.array(text[first].view(np.int64)), pa.array(np.add.reduceat(sums, first) if len(first) else sums)],
                 names=["text", "pairs"])
 
-    mine = F.col("before").bitwiseXOR(F.col("word")).bitwiseAND(F.lit(TURNS - 1)) == turn
-    others = _with_words(model.others.where(mine), model.rare, "opens", "base")
+    others = _with_words(model.others.where(F.col("turn") == turn).drop("turn"), model.rare, "opens", "base")
     return (docs.select("text").mapInArrow(ask, schema).unionAll(others.mapInArrow(give, schema))
             .repartition("part").sortWithinPartitions("part").mapInArrow(answer, "text long, pairs double")
             .groupBy("text").agg(F.sum("pairs").alias("pairs")))
